@@ -80,8 +80,14 @@ def top_n_with_rest(
     ``rest_code`` is merged with the remainder, so each period has at most one
     such row.
     """
-    top = top_sectors(cell_df, n, by).select(*by, "sector", F.lit(True).alias("_top"))
-    folded = cell_df.join(top, [*by, "sector"], "left").withColumn(
+    top = top_sectors(cell_df, n, by).select(
+        *[F.col(b).alias(f"_top_{b}") for b in by], F.col("sector").alias("_top_sector"), F.lit(True).alias("_top")
+    )
+    # Grouping columns may be NULL (the nation has no code), so they match null-safely.
+    cond = cell_df["sector"] == top["_top_sector"]
+    for b in by:
+        cond = cond & cell_df[b].eqNullSafe(top[f"_top_{b}"])
+    folded = cell_df.join(top, cond, "left").withColumn(
         "sector", F.when(F.col("_top"), F.col("sector")).otherwise(F.lit(rest_code))
     )
     return folded.groupBy(*by, "period", "sector").agg(F.sum("amount").alias("amount"))
