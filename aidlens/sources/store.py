@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-COMMIT_SCHEMA = "version string, committed_at timestamp, table_schema string, partition_by string"
+COMMIT_SCHEMA = "version string, committed_at timestamp, table_schema string, partition_by string, meta string"
 
 
 def new_version() -> str:
@@ -37,6 +37,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._current: dict | None = None
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -45,27 +46,44 @@ class VersionedTable:
             return None
 
     def current(self) -> dict | None:
-        """The newest commit record, or None before the first publish."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        return row[0].asDict() if row else None
-
-    def publish(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        """Write ``df`` as a new version, then commit it. Returns the version id."""
+        """The newest commit record, or None before the first publish.
+
+        Remembered after the first look; this object's own publishes update it.
+        """
+        if self._current is None:
+            commits = self._commits()
+            if commits is None:
+                return None
+            row = commits.orderBy(F.col("version").desc()).limit(1).collect()
+            self._current = row[0].asDict() if row else None
+        return self._current
+
+    def publish(self, df: DataFrame, partition_by: tuple[str, ...] = (), meta: dict | None = None) -> str:
+        """Write ``df`` as a new version, then commit it with ``meta``. Returns the version id."""
         version = new_version()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path}/versions/{version}")
-        record = (version, json.dumps(df.schema.jsonValue()), ",".join(partition_by))
+        record = (version, json.dumps(df.schema.jsonValue()), ",".join(partition_by), json.dumps(meta or {}))
         commit = self.spark.createDataFrame(
-            [record], "version string, table_schema string, partition_by string"
-        ).select("version", F.current_timestamp().alias("committed_at"), "table_schema", "partition_by")
+            [record], "version string, table_schema string, partition_by string, meta string"
+        ).select("version", F.current_timestamp().alias("committed_at"), "table_schema", "partition_by", "meta")
         commit.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
+        self._current = {
+            "version": version,
+            "committed_at": None,
+            "table_schema": record[1],
+            "partition_by": record[2],
+            "meta": record[3],
+        }
         return version
 
+    def meta(self) -> dict:
+        """Metadata stored with the newest commit ({} before the first publish)."""
+        commit = self.current()
+        return json.loads(commit["meta"]) if commit and commit["meta"] else {}
+
     def read(self, version: str | None = None) -> DataFrame:
         """The newest committed version (or ``version``), with its original schema and column order."""
         commit = self.current() if version is None else self._find(version)
