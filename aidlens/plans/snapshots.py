@@ -295,7 +295,7 @@ SNAPSHOT_UPSERT_SQL = f"{_S}, {_CURRENT} SELECT * FROM current"
 SNAPSHOT_CORRECTIONS_SQL = f"""{_S}
 SELECT programme, office, period, sector, COUNT(*) AS n_versions, COUNT(DISTINCT amount) AS n_amounts,
        MIN(published) AS first_published, MAX(published) AS last_published,
-       arg_max(amount, (published, amount IS NOT NULL, amount)) AS latest_amount
+       arg_max_null(amount, (published, amount IS NOT NULL, amount)) AS latest_amount
 FROM snapshots WHERE period IS NOT NULL AND sector IS NOT NULL
 GROUP BY 1, 2, 3, 4 HAVING COUNT(*) >= 2"""
 

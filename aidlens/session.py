@@ -17,11 +17,19 @@ from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
+# Version of the on-disk layout of written tables; a new layout gets new folders.
+LAYOUT = "v2"
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "aidlens") -> SparkSession:
+
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "aidlens", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local-mode session with the settings the jobs expect (AQE on, UTC, no web UI)."""
+    builder = SparkSession.builder
+    if checkpoint_dir is not None:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -66,4 +74,4 @@ def job_folder(spark: SparkSession, source_dir: str, job: str) -> str:
     again finds what it already committed.
     """
     digest = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/aidlens/{digest}/{job}"
+    return f"{shared_root(spark)}/aidlens/{LAYOUT}/{digest}/{job}"
