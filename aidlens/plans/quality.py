@@ -28,29 +28,16 @@ def _sum0(c: str | Column) -> Column:
 def token_profile(raw: DataFrame, table_name: str, columns: tuple[str, ...]) -> DataFrame:
     """(table_name, column_name, token, n_rows) for real NULLs (token NULL) and exact missing-value tokens.
 
-    One pass with one conditional count per (column, token), no row expansion;
-    the single result row is then turned into one row per count that is not 0.
+    The text columns are unpivoted into (column, value) rows, only NULLs and
+    tokens are kept (a map-side filter), and the survivors are counted with a
+    partially aggregated group-by.
     """
-    cells = []
-    for c in columns:
-        cells.append((c, None, F.count(F.when(F.col(c).isNull(), F.lit(1)))))
-        for tok in MISSING_TOKENS:
-            cells.append((c, tok, F.count(F.when(F.col(c) == F.lit(tok), F.lit(1)))))
-    counts = raw.agg(*[expr.alias(f"n{i}") for i, (_, _, expr) in enumerate(cells)])
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(tok).cast("string").alias("token"),
-                F.col(f"n{i}").alias("n_rows"),
-            )
-            for i, (c, tok, _) in enumerate(cells)
-        ]
+    long = raw.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("token")) for c in columns]))
     )
-    return (
-        counts.select(F.inline(rows))
-        .where(F.col("n_rows") > 0)
-        .select(F.lit(table_name).alias("table_name"), "column_name", "token", "n_rows")
+    hits = long.where(F.col("token").isNull() | F.col("token").isin(*MISSING_TOKENS))
+    return hits.groupBy("column_name", "token").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(table_name).alias("table_name"), "column_name", "token", "n_rows"
     )
 
 
