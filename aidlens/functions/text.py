@@ -57,9 +57,13 @@ def is_plain_number(c: Column) -> Column:
 
 
 def parse_day(c: Column, padded: bool = False) -> Column:
-    """Parse ``yyyy-M-d`` (or strict ``yyyy-MM-dd``) text to a date; NULL when it names no real day."""
-    pattern, fmt = (PADDED_DAY, "yyyy-MM-dd") if padded else (LOOSE_DAY, "yyyy-M-d")
-    return F.when(c.rlike(pattern), F.try_to_date(c, fmt))
+    """Parse ``yyyy-M-d`` (or strict ``yyyy-MM-dd``) text to a date; NULL when it names no real day.
+
+    The pattern fixes the accepted shapes; Spark's built-in text-to-date cast, which
+    accepts exactly these shapes and checks the calendar (no 2020-02-30), does the
+    parsing. It is several times cheaper per row than a pattern-based formatter.
+    """
+    return F.when(c.rlike(PADDED_DAY if padded else LOOSE_DAY), c.try_cast("date"))
 
 
 def to_cents(c: Column) -> Column:
