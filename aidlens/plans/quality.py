@@ -145,6 +145,26 @@ def inconsistent_region_codes(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each raw feed that load as facts or are set aside, per reason.
+
+    One row per (programme, outcome) with outcome ``valid`` or the quarantine
+    reason (``date``, ``amount``, ``count``), and its share of the feed's rows:
+    the figure to watch after each delivery.
+    """
+    cat = Catalog(spark, tables_dir)
+    pay = cat.classified_payments().select(F.lit("payments").alias("programme"), "reason")
+    snap = cat.classified_snapshots().select("programme", "reason")
+    counts = (
+        pay.unionByName(snap)
+        .groupBy("programme", F.coalesce(F.col("reason"), F.lit("valid")).alias("outcome"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    # One row per (programme, outcome): a handful of rows per programme.
+    share = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("programme"))
+    return counts.withColumn("share", share)
+
+
 def _row_fingerprints(columns: list[str]) -> tuple[Column, Column]:
     """Two independent hashes of a whole row; a NULL mask is hashed too, so NULLs in different places differ."""
     mask = sum(
@@ -237,3 +257,9 @@ REDELIVERED_PAYMENT_LINES_SQL = """
 WITH g AS (SELECT id_ligne, date_paiement, reg, dep, code_section, code_naf, montant, nombre, recu_le, COUNT(*) AS c
            FROM fds_payments GROUP BY ALL)
 SELECT id_ligne, SUM(c) AS copies, COUNT(*) = 1 AS identical FROM g GROUP BY id_ligne HAVING SUM(c) > 1"""
+
+QUARANTINE_SUMMARY_SQL = f"""WITH {PAYMENT_FACTS_SQL}, {SNAPSHOT_FACTS_SQL},
+c AS (SELECT 'payments' AS programme, COALESCE(reason, 'valid') AS outcome FROM payments_classified
+      UNION ALL SELECT programme, COALESCE(reason, 'valid') FROM snapshots_classified),
+n AS (SELECT programme, outcome, COUNT(*) AS n_rows FROM c GROUP BY 1, 2)
+SELECT programme, outcome, n_rows, n_rows * 1.0 / SUM(n_rows) OVER (PARTITION BY programme) AS share FROM n"""

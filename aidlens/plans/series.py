@@ -143,17 +143,19 @@ def true_week_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payments_deduplicated_national(spark: SparkSession, tables_dir: str) -> DataFrame:
     """National payments series after keeping one row per payment line (its earliest delivery)."""
     cat = Catalog(spark, tables_dir)
-    return payment_series(first_delivery(cat.payments()), cat.sectors())
+    deduplicated = first_delivery(cat.payments(), keep=("period", "sector", "amount"))
+    return payment_series(deduplicated, cat.sectors())
 
 
-def first_delivery(payments: DataFrame) -> DataFrame:
+def first_delivery(payments: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """One row per ``id_ligne``: the copy with the earliest ``recu_le``.
 
     Copies of a line that tie on arrival are identical, so any one is kept. This
-    is a hash aggregate on the line id (``min_by`` over a struct), which Spark
-    combines map-side; re-deliveries are rare, so almost every key is a single row.
+    is a hash aggregate on the line id (``min_by`` over a struct of the ``keep``
+    columns, all by default); only those columns cross the shuffle, so callers
+    should name the few they use.
     """
-    cols = [c for c in payments.columns if c != "id_ligne"]
+    cols = [c for c in (keep or payments.columns) if c != "id_ligne"]
     best = F.min_by(F.struct(*cols), F.col("recu_le"))
     return payments.groupBy("id_ligne").agg(best.alias("_row")).select("id_ligne", "_row.*")
 

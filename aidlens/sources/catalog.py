@@ -11,16 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.sources import dimensions, ingest
-from aidlens.sources.raw import read_snapshot_feeds, read_table
+from aidlens.sources.raw import read_csv_text, read_snapshot_feeds, read_table
 
 
 class Catalog:
-    def __init__(self, spark: SparkSession, tables_dir: str, anchor_year: int = 2020):
+    """Typed views over the raw tables of ``tables_dir``.
+
+    ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv`` CSV
+    exports with a header, every column read as text and bound by name).
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, anchor_year: int = 2020, fmt: str = "parquet"):
+        if fmt not in ("parquet", "csv"):
+            raise ValueError(f"unknown table format {fmt!r}")
         self.spark = spark
         self.tables_dir = tables_dir
         self.anchor_year = anchor_year
+        self.fmt = fmt
 
     def raw(self, name: str) -> DataFrame:
+        if self.fmt == "csv":
+            return read_csv_text(self.spark, f"{self.tables_dir.rstrip('/')}/{name}.csv", name)
         return read_table(self.spark, self.tables_dir, name)
 
     # dimensions
@@ -46,7 +57,7 @@ class Catalog:
 
     # snapshots
     def raw_snapshots(self) -> DataFrame:
-        return read_snapshot_feeds(self.spark, self.tables_dir)
+        return read_snapshot_feeds(self.raw)
 
     def classified_snapshots(self) -> DataFrame:
         return ingest.classify_snapshots(self.raw_snapshots())

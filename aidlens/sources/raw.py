@@ -7,6 +7,8 @@ Tables are read with a fixed schema so a column is always bound by name.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,10 +80,13 @@ def read_csv_text(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
 
 
-def read_snapshot_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three snapshot feeds as one raw table tagged by ``programme``, office id as ``office``."""
+def read_snapshot_feeds(read: Callable[[str], DataFrame]) -> DataFrame:
+    """The three snapshot feeds as one raw table tagged by ``programme``, office id as ``office``.
+
+    ``read`` returns the raw table of a name (for example ``Catalog.raw``).
+    """
     parts = [
-        read_table(spark, tables_dir, table).select(
+        read(table).select(
             F.lit(programme).alias("programme"),
             F.col(office).alias("office"),
             "date",

@@ -62,7 +62,7 @@ _by_convention(
     [
         "null_token_profile", "orphan_territory_codes", "unlabelled_sector_codes", "sector_label_conflicts",
         "department_label_conflicts", "territory_reconciliation", "inconsistent_region_codes",
-        "redelivered_payment_lines",
+        "redelivered_payment_lines", "quarantine_summary",
     ],
 )
 _by_convention(
