@@ -96,7 +96,12 @@ def department_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def territory_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per region: payments by the facts' own region code against the sum over its departments."""
+    """Per region: payments by the facts' own region code against the sum over its departments.
+
+    One pass: each fact is counted under its region code and under its
+    department code, summed per (kind, code), then joined to a small map that
+    sends a region code and each member department code to their region.
+    """
     cat = Catalog(spark, tables_dir)
     routed = cat.payments().select(
         "amount",
@@ -108,23 +113,24 @@ def territory_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         ),
     )
     sums = routed.where(F.col("code").isNotNull()).groupBy("kind", "code").agg(_sum0("amount").alias("amount"))
-    by_reg = sums.where(F.col("kind") == "reg").select(F.col("code").alias("reg"), F.col("amount").alias("own"))
-    by_dep = sums.where(F.col("kind") == "dep").select(F.col("code").alias("dep"), F.col("amount").alias("dep_amount"))
     members = cat.geography().select("dep", "reg").distinct()
-    via_deps = (
-        members.join(by_dep, "dep", "left")
+    regs = region_codes(cat.departments())
+    to_region = regs.select(F.lit("reg").alias("kind"), F.col("reg").alias("code"), "reg").unionByName(
+        members.select(F.lit("dep").alias("kind"), F.col("dep").alias("code"), "reg")
+    )
+    per_reg = (
+        to_region.join(sums, ["kind", "code"], "left")
         .groupBy("reg")
-        .agg(_sum0("dep_amount").alias("by_deps"))
+        .agg(
+            _sum0(F.when(F.col("kind") == "reg", F.col("amount"))).alias("own"),
+            _sum0(F.when(F.col("kind") == "dep", F.col("amount"))).alias("by_deps"),
+        )
     )
-    regs = region_codes(cat.departments())
-    out = regs.join(by_reg, "reg", "left").join(via_deps, "reg", "left")
-    own = F.coalesce(F.col("own"), F.lit(0))
-    by_deps = F.coalesce(F.col("by_deps"), F.lit(0))
-    return out.select(
+    return per_reg.select(
         "reg",
-        own.cast("double").alias("amount_own_reg"),
-        by_deps.cast("double").alias("amount_by_departments"),
-        (own - by_deps).cast("double").alias("difference"),
+        F.col("own").cast("double").alias("amount_own_reg"),
+        F.col("by_deps").cast("double").alias("amount_by_departments"),
+        (F.col("own") - F.col("by_deps")).cast("double").alias("difference"),
     )
 
 
