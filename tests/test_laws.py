@@ -117,3 +117,15 @@ def test_upsert_in_any_split_gives_one_batch_result(spark, odd_dir):
     expected = current_snapshots(facts)
     got = weekly.read()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_stream_rerun_neither_loses_nor_repeats(spark, odd_dir):
+    from aidlens.plans.snapshots import snapshot_upsert
+    from aidlens.streaming import jobs
+
+    first = jobs.payments_stream_weekly(spark, odd_dir)
+    second = jobs.payments_stream_weekly(spark, odd_dir)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    streamed = jobs.snapshot_stream_upsert(spark, odd_dir)
+    batch = snapshot_upsert(spark, odd_dir)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
