@@ -23,7 +23,7 @@ from aidlens.session import job_folder
 from aidlens.sources.catalog import Catalog
 from aidlens.sources.dimensions import department_codes
 from aidlens.sources.ingest import PAYMENT_FACTS_SQL, SNAPSHOT_FACTS_SQL
-from aidlens.sources.store import VersionedTable
+from aidlens.sources.store import PartitionedTable, VersionedTable
 
 KEY = ("programme", "office", "period", "sector")
 VALUES = ("reg", "dep", "amount", "n_files", "published")
@@ -68,18 +68,40 @@ def empty_current(spark: SparkSession) -> DataFrame:
     )
 
 
-def merge_batch(table: VersionedTable, batch_facts: DataFrame, batch_id: str) -> bool:
+def current_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The stored current-snapshot table, partitioned by programme and period month."""
+    return PartitionedTable(spark, path, ("programme", "_month"))
+
+
+def merge_batch(table: PartitionedTable, batch_facts: DataFrame, batch_id: str, note: str | None = None) -> bool:
     """Merge one batch into the stored table, once: a batch id already merged changes nothing.
 
-    The new state is published as a new version together with the list of merged
-    batch ids, so a stop before the commit leaves the previous state untouched.
-    Returns True when the batch was merged now.
+    Only the (programme, period month) partitions the batch touches are read,
+    merged and written again; the new partitions, the manifest and the merged
+    batch id are committed together, so a stop before the commit leaves the
+    previous state untouched. ``note`` (for example where the batch's rejected
+    rows were written) is kept in the commit under the batch id. Returns True
+    when the batch was merged now.
     """
-    merged = table.meta().get("merged", [])
+    meta = table.meta()
+    merged = meta.get("merged", [])
+    notes = meta.get("notes", {})
     if batch_id in merged:
         return False
-    state = table.read() if merged else empty_current(table.spark)
-    table.publish(merge_current(state, batch_facts), partition_by=("programme",), meta={"merged": [*merged, batch_id]})
+    month = F.trunc("period", "month")
+    keyed = batch_facts.where(F.col("period").isNotNull() & F.col("sector").isNotNull())
+    touched = [tuple(r) for r in keyed.select("programme", month.alias("_month")).distinct().collect()]
+    incoming = current_snapshots(batch_facts)
+    if merged:
+        state = table.read_partitions(touched)
+    else:
+        state = empty_current(table.spark).withColumn("_month", F.trunc("period", "month"))
+    rows = _reduce(state.drop("_month").unionByName(incoming), F.sum("n_versions"))
+    if note is not None:
+        notes = {**notes, batch_id: note}
+    table.replace_partitions(
+        rows.withColumn("_month", month), touched, meta={"merged": [*merged, batch_id], "notes": notes}
+    )
     return True
 
 
@@ -96,10 +118,10 @@ def publication_batches(facts: DataFrame, unit: str = "month", column: str = "pu
 
 def upsert_snapshots(
     facts: DataFrame,
-    table: VersionedTable,
+    table: PartitionedTable,
     unit: str = "month",
     after_batch: Callable[[str], None] | None = None,
-) -> VersionedTable:
+) -> PartitionedTable:
     """Merge ``facts`` into ``table`` one publication period at a time, oldest first.
 
     The typed facts are first written once to a staging table partitioned by
@@ -120,7 +142,7 @@ def upsert_snapshots(
 
 def snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep one current row per office, snapshot date and sector in a stored table, merging month by month."""
-    table = VersionedTable(spark, job_folder(spark, tables_dir, "current_snapshots"))
+    table = current_table(spark, job_folder(spark, tables_dir, "current_snapshots"))
     upsert_snapshots(Catalog(spark, tables_dir).snapshots(), table)
     return table.read().select(*CURRENT_COLUMNS)
 

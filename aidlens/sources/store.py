@@ -99,3 +99,69 @@ class VersionedTable:
             return None
         row = commits.where(F.col("version") == version).limit(1).collect()
         return row[0].asDict() if row else None
+
+
+class PartitionedTable(VersionedTable):
+    """A versioned table whose partitions can be replaced one by one.
+
+    Each publish writes only the partitions it replaces, into a new version
+    folder; the commit's manifest maps every partition to the version holding
+    its current rows. Reading takes each partition from its version, with
+    partition pruning, so a merge that touches a few partitions rewrites only
+    those, and nothing is ever overwritten or deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...]):
+        super().__init__(spark, path)
+        self.partition_by = partition_by
+
+    @staticmethod
+    def _key(values) -> str:
+        return json.dumps([None if v is None else str(v) for v in values])
+
+    def manifest(self) -> dict[str, str]:
+        return self.meta().get("parts", {})
+
+    def replace_partitions(self, df: DataFrame, keys: list[tuple], meta: dict | None = None) -> str:
+        """Publish ``df`` as the new content of partitions ``keys`` (the values it holds); others stay."""
+        keys = [self._key(k) for k in keys]
+        version = new_version()
+        df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.path}/versions/{version}")
+        parts = {**self.manifest(), **{k: version for k in keys}}
+        record = (version, json.dumps(df.schema.jsonValue()), ",".join(self.partition_by), json.dumps({**(meta or {}), "parts": parts}))
+        commit = self.spark.createDataFrame(
+            [record], "version string, table_schema string, partition_by string, meta string"
+        ).select("version", F.current_timestamp().alias("committed_at"), "table_schema", "partition_by", "meta")
+        commit.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
+        self._current = {"version": version, "committed_at": None, "table_schema": record[1],
+                         "partition_by": record[2], "meta": record[3]}
+        return version
+
+    def read_partitions(self, keys: list[tuple] | None = None) -> DataFrame:
+        """Rows of the given partitions (all when ``keys`` is None)."""
+        commit = self.current()
+        if commit is None:
+            raise FileNotFoundError(f"no committed version in {self.path}")
+        schema = StructType.fromJson(json.loads(commit["table_schema"]))
+        wanted = None if keys is None else {self._key(k) for k in keys}
+        by_version: dict[str, list[list]] = {}
+        for key, version in self.manifest().items():
+            if wanted is None or key in wanted:
+                by_version.setdefault(version, []).append(json.loads(key))
+        out = None
+        for version, values in sorted(by_version.items()):
+            cond = F.lit(False)
+            for vals in values:
+                one = F.lit(True)
+                for col, v in zip(self.partition_by, vals):
+                    one = one & (F.col(col).isNull() if v is None else F.col(col).cast("string") == F.lit(v))
+                cond = cond | one
+            part = self.spark.read.schema(schema).parquet(f"{self.path}/versions/{version}").where(cond)
+            part = part.select(*schema.fieldNames())
+            out = part if out is None else out.unionByName(part)
+        if out is None:
+            return self.spark.createDataFrame([], schema)
+        return out
+
+    def read(self, version: str | None = None) -> DataFrame:
+        return self.read_partitions()

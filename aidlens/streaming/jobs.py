@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aidlens.functions.calendar import true_week_start
-from aidlens.plans.snapshots import CURRENT_COLUMNS, empty_current, merge_current
+from aidlens.plans.snapshots import CURRENT_COLUMNS, current_table, empty_current, merge_batch
 from aidlens.session import job_folder
 from aidlens.sources import ingest
 from aidlens.sources.raw import RAW_SCHEMAS, SNAPSHOT_FEEDS
@@ -195,30 +195,21 @@ def snapshot_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the current-snapshot table as publications of the three programmes arrive.
 
     Each micro-batch is typed, its rejected rows are written to a new quarantine
-    folder, and its valid rows are merged into the stored current-snapshot table.
-    The new state and the epoch id are committed together, so a replayed epoch is
-    skipped.
+    folder, and its valid rows are merged into the stored current-snapshot table
+    (only the programme and period months the batch touches are rewritten). The
+    epoch id is committed with the new state, so a replayed epoch is skipped.
     """
     folder = job_folder(spark, tables_dir, "snapshot_stream_upsert")
-    table = VersionedTable(spark, f"{folder}/current")
+    table = current_table(spark, f"{folder}/current")
     classified = ingest.classify_snapshots(snapshot_stream(spark, tables_dir))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        meta = table.meta()
-        if epoch in meta.get("epochs", []):
+        batch_id = f"epoch:{epoch}"
+        if batch_id in table.meta().get("merged", []):
             return
         quarantine_path = f"{folder}/quarantine/{epoch}-{uuid.uuid4().hex[:8]}"
         ingest.snapshot_quarantine(batch).write.mode("errorifexists").parquet(quarantine_path)
-        state = table.read() if meta else empty_current(spark)
-        merged = merge_current(state, ingest.snapshot_facts(batch))
-        table.publish(
-            merged,
-            partition_by=("programme",),
-            meta={
-                "epochs": [*meta.get("epochs", []), epoch],
-                "quarantine": [*meta.get("quarantine", []), quarantine_path],
-            },
-        )
+        merge_batch(table, ingest.snapshot_facts(batch), batch_id, note=quarantine_path)
 
     q = (
         classified.writeStream.foreachBatch(merge)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aidlens.plans import incremental, load, reports, series
 from aidlens.plans.load import stored_payment_facts, stored_payment_quarantine
-from aidlens.plans.snapshots import current_snapshots, merge_batch, upsert_snapshots
+from aidlens.plans.snapshots import current_snapshots, current_table, merge_batch, upsert_snapshots
 from aidlens.sources.catalog import Catalog
 from aidlens.sources.store import VersionedTable
 
@@ -91,7 +91,7 @@ def test_incremental_load_resumes_after_a_stop(spark, odd_dir):
 
 def test_upsert_resumes_and_ignores_a_merged_batch(spark, odd_dir):
     facts = Catalog(spark, odd_dir).snapshots()
-    table = VersionedTable(spark, fresh_folder())
+    table = current_table(spark, fresh_folder())
     merged = []
 
     def stop_on_second(batch_id):
@@ -101,10 +101,10 @@ def test_upsert_resumes_and_ignores_a_merged_batch(spark, odd_dir):
 
     with pytest.raises(Stop):
         upsert_snapshots(facts, table, after_batch=stop_on_second)
-    upsert_snapshots(facts, VersionedTable(spark, table.path))
-    final = VersionedTable(spark, table.path)
+    upsert_snapshots(facts, current_table(spark, table.path))
+    final = current_table(spark, table.path)
     expected = current_snapshots(facts)
-    got = final.read()
+    got = final.read().drop("_month")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     # Merging a batch id already merged changes nothing.
     assert merge_batch(final, facts, merged[0]) is False
@@ -112,10 +112,10 @@ def test_upsert_resumes_and_ignores_a_merged_batch(spark, odd_dir):
 
 def test_upsert_in_any_split_gives_one_batch_result(spark, odd_dir):
     facts = Catalog(spark, odd_dir).snapshots()
-    weekly = VersionedTable(spark, fresh_folder())
+    weekly = current_table(spark, fresh_folder())
     upsert_snapshots(facts, weekly, unit="week")
     expected = current_snapshots(facts)
-    got = weekly.read()
+    got = weekly.read().drop("_month")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
