@@ -76,16 +76,30 @@ def route_to_territories(facts: DataFrame, departments: DataFrame) -> DataFrame:
     return routed.join(dims, cond, "left_semi")
 
 
+def territory_cells(facts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Sums per (by..., reg, dep, period, sector): the finest grain the territories need.
+
+    Summing before routing means each fact is hashed once; the routing then
+    triples only these cells, whose number is bounded by territories x periods
+    x sectors. Rows without a period or sector never reach a series and are
+    dropped here; NULL amounts stay NULL so an all-NULL cell still sums to 0 later.
+    """
+    keyed = facts.where(F.col("period").isNotNull() & F.col("sector").isNotNull())
+    return keyed.groupBy(*by, "reg", "dep", "period", "sector").agg(F.sum("amount").alias("amount"))
+
+
 def all_territories(
     payments: DataFrame, snapshots: DataFrame, departments: DataFrame, sector_dim: DataFrame
 ) -> DataFrame:
     """The report of every territory: (level, code, programme, period, sector, sector_label, value)."""
-    pay = payment_series(route_to_territories(payments, departments), sector_dim, by=("level", "code"))
+    pay_cells = territory_cells(payments)
+    pay = payment_series(route_to_territories(pay_cells, departments), sector_dim, by=("level", "code"))
     pay = pay.select(
         "level", "code", F.lit("payments").alias("programme"), "period", "sector", "sector_label",
         F.col("amount").alias("value"),
     )
-    snap = snapshot_series(route_to_territories(snapshots, departments), sector_dim, by=("programme", "level", "code"))
+    snap_cells = territory_cells(snapshots, by=("programme",))
+    snap = snapshot_series(route_to_territories(snap_cells, departments), sector_dim, by=("programme", "level", "code"))
     unlabelled_dropped = (F.col("level") == "departemental") & F.col("programme").isin(*DROP_UNLABELLED_AT_DEPARTMENT)
     snap = snap.where(~unlabelled_dropped | F.col("sector_label").isNotNull()).select(
         "level", "code", "programme", "period", "sector", "sector_label", F.col("delta").alias("value")
