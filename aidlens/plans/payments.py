@@ -161,11 +161,19 @@ def average_payment_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def monthly_territory_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly totals for the nation, each region code and each department code found in the facts."""
-    facts = Catalog(spark, tables_dir).payments().withColumn("month", month_start(F.col("paid_on")))
-    routed = facts.select(
+    """Monthly totals for the nation, each region code and each department code found in the facts.
+
+    Facts are first summed per (month, reg, dep), then each of those small cells
+    is routed to its three levels and summed again.
+    """
+    facts = Catalog(spark, tables_dir).payments()
+    fine = facts.groupBy(month_start(F.col("paid_on")).alias("month"), "reg", "dep").agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_lines")
+    )
+    routed = fine.select(
         "month",
         "amount",
+        "n_lines",
         F.inline(
             F.array(
                 F.struct(F.lit("national").alias("level"), F.lit(None).cast("string").alias("code")),
@@ -175,7 +183,7 @@ def monthly_territory_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         ),
     ).where((F.col("level") == "national") | F.col("code").isNotNull())
     return routed.groupBy("level", "code", "month").agg(
-        _sum0("amount").cast("double").alias("amount"), F.count(F.lit(1)).alias("n_lines")
+        _sum0("amount").cast("double").alias("amount"), F.sum("n_lines").alias("n_lines")
     )
 
 

@@ -98,12 +98,14 @@ def department_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
 def territory_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region: payments by the facts' own region code against the sum over its departments.
 
-    One pass: each fact is counted under its region code and under its
-    department code, summed per (kind, code), then joined to a small map that
-    sends a region code and each member department code to their region.
+    One pass: facts are summed per (reg, dep), each sum is counted under its
+    region code and under its department code, summed per (kind, code), then
+    joined to a small map that sends a region code and each member department
+    code to their region.
     """
     cat = Catalog(spark, tables_dir)
-    routed = cat.payments().select(
+    fine = cat.payments().groupBy("reg", "dep").agg(F.sum("amount").alias("amount"))
+    routed = fine.select(
         "amount",
         F.inline(
             F.array(
