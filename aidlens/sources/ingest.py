@@ -78,31 +78,33 @@ def _number_reason(text: Column, typed: Column, reason: str) -> Column:
 
 
 def classify_payments(raw: DataFrame, anchor_year: int = 2020) -> DataFrame:
-    """Raw payment lines with their typed columns (prefixed ``t_``) and a ``reason`` (NULL = valid)."""
-    day = null_tokens("date_paiement")
-    montant = null_tokens("montant")
-    nombre = null_tokens("nombre")
-    paid_on = parse_day(day)
-    amount = to_cents(montant)
-    n_payments = nombre.try_cast("double")
+    """Raw payment lines with their typed columns (prefixed ``t_``) and a ``reason`` (NULL = valid).
+
+    Missing-value tokens are mapped once into helper columns (prefixed ``c_``),
+    which the parsing steps then refer to; this keeps the expressions small for
+    the analyzer and lets each value be cleaned once per row.
+    """
+    cleaned = raw.select(
+        "*",
+        null_tokens("date_paiement").alias("c_day"),
+        null_tokens("montant").alias("c_amount"),
+        null_tokens("nombre").alias("c_count"),
+    )
+    typed = cleaned.select(
+        "*",
+        parse_day(F.col("c_day")).alias("t_paid_on"),
+        to_cents(F.col("c_amount")).alias("t_amount"),
+        F.col("c_count").try_cast("double").alias("t_n_payments"),
+    )
     reason = F.coalesce(
-        F.when(paid_on.isNull(), F.lit("date")),
-        _number_reason(montant, amount, "amount"),
-        _number_reason(nombre, n_payments, "count"),
+        F.when(F.col("t_paid_on").isNull(), F.lit("date")),
+        _number_reason(F.col("c_amount"), F.col("t_amount"), "amount"),
+        _number_reason(F.col("c_count"), F.col("t_n_payments"), "count"),
     )
     week = iso_week(F.col("t_paid_on"))
-    return (
-        raw.withColumns(
-            {
-                "t_paid_on": paid_on,
-                "t_amount": amount,
-                "t_n_payments": n_payments,
-                "reason": reason,
-            }
-        )
-        .withColumn("t_week", week)
-        .withColumn("t_period", anchored_monday(F.col("t_week"), anchor_year))
-    )
+    return typed.select(
+        "*", reason.alias("reason"), week.alias("t_week"), anchored_monday(week, anchor_year).alias("t_period")
+    ).drop("c_day", "c_amount", "c_count")
 
 
 def payment_facts(classified: DataFrame) -> DataFrame:
@@ -134,20 +136,24 @@ def valid_payments(raw: DataFrame, anchor_year: int = 2020) -> DataFrame:
 
 def classify_snapshots(raw: DataFrame) -> DataFrame:
     """Raw snapshot rows (``read_snapshot_feeds``) with typed columns and a ``reason``."""
-    day = null_tokens("date")
-    montant = null_tokens("montant")
-    nombre = null_tokens("nombre")
-    period = parse_day(day, padded=True)
-    amount = to_cents(montant)
-    n_files = nombre.try_cast("double")
-    reason = F.coalesce(
-        F.when(day.isNotNull() & period.isNull(), F.lit("date")),
-        _number_reason(montant, amount, "amount"),
-        _number_reason(nombre, n_files, "count"),
+    cleaned = raw.select(
+        "*",
+        null_tokens("date").alias("c_day"),
+        null_tokens("montant").alias("c_amount"),
+        null_tokens("nombre").alias("c_count"),
+    )
+    typed = cleaned.select(
+        "*",
+        parse_day(F.col("c_day"), padded=True).alias("t_period"),
+        to_cents(F.col("c_amount")).alias("t_amount"),
+        F.col("c_count").try_cast("double").alias("t_n_files"),
     )
-    return raw.withColumns(
-        {"t_period": period, "t_amount": amount, "t_n_files": n_files, "reason": reason}
+    reason = F.coalesce(
+        F.when(F.col("c_day").isNotNull() & F.col("t_period").isNull(), F.lit("date")),
+        _number_reason(F.col("c_amount"), F.col("t_amount"), "amount"),
+        _number_reason(F.col("c_count"), F.col("t_n_files"), "count"),
     )
+    return typed.select("*", reason.alias("reason")).drop("c_day", "c_amount", "c_count")
 
 
 def snapshot_facts(classified: DataFrame) -> DataFrame:
