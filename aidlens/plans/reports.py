@@ -1,15 +1,17 @@
 """Reports: all four programme series for one territory, or for every territory at once.
 
 ``all_territories`` computes the 1 + regions + departments territories in one
-job instead of one job per territory: each fact is routed to its three
-territories (nation, its own region code, its own department code), facts of
-codes that are not selectable are dropped by a join with the small territory
-dimension, and the series steps run with (programme, level, code) as extra
-grouping columns. Only the first aggregation sees fact-sized data.
-"""
+job instead of one job per territory: facts are summed per (reg, dep, period,
+sector), each of those cells is routed to its three territories (nation, its own
+region code, its own department code), cells of codes that are not selectable
+are dropped by a join with the small territory dimension, and the series steps
+run with (programme, level, code) as extra grouping columns. Only the first
+aggregation sees fact-sized data."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,9 +56,9 @@ def territory_report_of(cat: Catalog, level: str, code: str | None) -> DataFrame
 
 
 def route_to_territories(facts: DataFrame, departments: DataFrame) -> DataFrame:
-    """Each fact once per selectable territory it belongs to, as extra (level, code) columns.
+    """Each row (a fact or a pre-summed cell) once per selectable territory it belongs to, as (level, code).
 
-    The nation takes every fact; a region or department takes the facts whose own
+    The nation takes every row; a region or department takes the rows whose own
     code equals it, if the code is selectable. The territory dimension is bounded
     by the department file, so the planner broadcasts it and the filter runs
     map-side, before any shuffle.
@@ -142,29 +144,45 @@ def chart_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_charts(report, export_table(spark, tables_dir))
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, tables_dir: str, after_step: Callable[[str], None] | None = None
+) -> DataFrame:
     """The whole refresh, from raw tables to published chart folders; safe to run again after a stop.
 
     Steps: geography and sectors, typed payments and snapshots with their
     quarantines, the all-territories report computed from the written tables,
     then the chart export. Each step publishes a new version only once it is
-    complete, so a stopped run leaves the previous tables in place.
+    complete, so a stopped run leaves the previous tables in place. ``after_step``
+    is called with each step's name once it is published.
     """
+
+    def done(step: str) -> None:
+        if after_step is not None:
+            after_step(step)
+
     cat = Catalog(spark, tables_dir)
     geo = VersionedTable(spark, job_folder(spark, tables_dir, "geography"))
     geo.publish(cat.geography())
+    done("geography")
     sec = VersionedTable(spark, job_folder(spark, tables_dir, "sectors"))
     sec.publish(cat.sectors())
+    done("sectors")
     deps = VersionedTable(spark, job_folder(spark, tables_dir, "departments"))
     deps.publish(cat.departments().select("dep", "reg", "libelle"))
+    done("departments")
     pay = load_payments(cat.classified_payments(), payments_table(spark, tables_dir))
+    done("payments")
     snap = load_snapshots(cat.classified_snapshots(), snapshots_table(spark, tables_dir))
+    done("snapshots")
     report = all_territories(
         stored_payment_facts(pay.read()), stored_snapshot_facts(snap.read()), deps.read(), sec.read()
     )
     table = report_table(spark, tables_dir)
     table.publish(report)
-    return export_charts(table.read(), export_table(spark, tables_dir))
+    done("report")
+    out = export_charts(table.read(), export_table(spark, tables_dir))
+    done("export")
+    return out
 
 
 # Reference SQL (DuckDB) of the all-territories report over the raw tables.

@@ -129,3 +129,20 @@ def test_stream_rerun_neither_loses_nor_repeats(spark, odd_dir):
     streamed = jobs.snapshot_stream_upsert(spark, odd_dir)
     batch = snapshot_upsert(spark, odd_dir)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_refresh_stopped_midway_then_rerun_gives_the_same_tables(spark, small_dir):
+    from aidlens.plans.load import payments_table
+
+    def stop_after_payments(step):
+        if step == "payments":
+            raise Stop(step)
+
+    with pytest.raises(Stop):
+        reports.dashboard_refresh(spark, small_dir, after_step=stop_after_payments)
+    rerun = reports.dashboard_refresh(spark, small_dir)
+    clean = reports.all_territories_report(spark, small_dir)
+    assert rerun.exceptAll(clean).count() == 0 and clean.exceptAll(rerun).count() == 0
+    facts = stored_payment_facts(payments_table(spark, small_dir).read())
+    expected = Catalog(spark, small_dir).payments()
+    assert facts.exceptAll(expected).count() == 0 and expected.exceptAll(facts).count() == 0
