@@ -109,6 +109,42 @@ def all_territories(
     return pay.unionByName(snap)
 
 
+def remainder_share(report: DataFrame) -> DataFrame:
+    """Per (level, code, programme): how much of the drawn value the remainder row ``Z`` holds.
+
+    Each (period, sector) counts once even when its sector carries two labels.
+    Values are whole cents, so they are summed exactly as decimals.
+    """
+    cents = F.col("value").cast("decimal(38,2)")
+    cells = report.groupBy("level", "code", "programme", "period", "sector").agg(F.max(cents).alias("value"))
+    per = cells.groupBy("level", "code", "programme").agg(
+        F.sum("value").alias("total"),
+        F.coalesce(F.sum(F.when(F.col("sector") == "Z", F.col("value"))), F.lit(0).cast("decimal(38,2)")).alias(
+            "remainder"
+        ),
+        F.count_distinct("period").alias("n_periods"),
+    )
+    share = F.when(F.col("total") != 0, F.col("remainder").cast("double") / F.col("total").cast("double"))
+    return per.select(
+        "level",
+        "code",
+        "programme",
+        F.col("total").cast("double").alias("total"),
+        F.col("remainder").cast("double").alias("remainder"),
+        share.alias("remainder_share"),
+        "n_periods",
+    )
+
+
+def remainder_share_by_territory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each territory's and programme's charted money that falls in the remainder row.
+
+    A high share means the five largest sectors leave much of the money out of view.
+    """
+    cat = Catalog(spark, tables_dir)
+    return remainder_share(all_territories(cat.payments(), cat.snapshots(), cat.departments(), cat.sectors()))
+
+
 def territory_report(
     spark: SparkSession, tables_dir: str, level: str = "departemental", code: str | None = "64"
 ) -> DataFrame:
@@ -233,3 +269,13 @@ WHERE NOT (level = 'departemental' AND programme IN ('loans', 'deferrals') AND s
 
 TERRITORY_REPORT_SQL = f"""SELECT programme, period, sector, sector_label, value FROM ({ALL_TERRITORIES_REPORT_SQL})
 WHERE level = 'departemental' AND code = '64'"""
+
+REMAINDER_SHARE_BY_TERRITORY_SQL = f"""WITH r AS ({ALL_TERRITORIES_REPORT_SQL}),
+c AS (SELECT level, code, programme, period, sector, MAX(CAST(value AS DECIMAL(38,2))) AS value FROM r
+      GROUP BY 1, 2, 3, 4, 5),
+p AS (SELECT level, code, programme, SUM(value) AS total,
+             COALESCE(SUM(value) FILTER (WHERE sector = 'Z'), 0) AS remainder, COUNT(DISTINCT period) AS n_periods
+      FROM c GROUP BY 1, 2, 3)
+SELECT level, code, programme, CAST(total AS DOUBLE) AS total, CAST(remainder AS DOUBLE) AS remainder,
+       CASE WHEN total <> 0 THEN CAST(remainder AS DOUBLE) / CAST(total AS DOUBLE) END AS remainder_share, n_periods
+FROM p"""

@@ -147,6 +147,19 @@ def snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read().select(*CURRENT_COLUMNS)
 
 
+def snapshot_publication_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after each snapshot date its rows were published, per programme and date."""
+    facts = Catalog(spark, tables_dir).snapshots().where(F.col("period").isNotNull())
+    delay = F.datediff(F.to_date("published"), F.col("period"))
+    return facts.groupBy("programme", "period").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min(delay).cast("int").alias("min_delay_days"),
+        F.avg(delay).alias("avg_delay_days"),
+        F.max(delay).cast("int").alias("max_delay_days"),
+        F.count(F.when(delay > 3, F.lit(1))).alias("n_late"),
+    )
+
+
 def snapshot_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot keys published more than once, and what the latest publication says."""
     facts = Catalog(spark, tables_dir).snapshots().where(F.col("period").isNotNull() & F.col("sector").isNotNull())
@@ -388,3 +401,11 @@ r AS (SELECT programme, sector,
              CAST(row_number() OVER (PARTITION BY programme ORDER BY by_latest IS NULL, by_latest DESC, sector) AS INTEGER) AS rank_by_latest
       FROM per)
 SELECT *, (rank_by_sum <= 5) <> (rank_by_latest <= 5) AS in_top5_changed FROM r"""
+
+SNAPSHOT_PUBLICATION_DELAY_SQL = f"""{_S},
+d AS (SELECT programme, period, date_diff('day', period, CAST(published AS DATE)) AS delay FROM snapshots
+      WHERE period IS NOT NULL)
+SELECT programme, period, COUNT(*) AS n_rows, CAST(MIN(delay) AS INTEGER) AS min_delay_days,
+       AVG(delay) AS avg_delay_days, CAST(MAX(delay) AS INTEGER) AS max_delay_days,
+       COUNT(*) FILTER (WHERE delay > 3) AS n_late
+FROM d GROUP BY 1, 2"""

@@ -29,6 +29,7 @@ CASES = {
     "payments_stream_weekly": (streaming.payments_stream_weekly, streaming.PAYMENTS_STREAM_WEEKLY_SQL),
     "payments_stream_late_cutoff": (streaming.payments_stream_late_cutoff, streaming.PAYMENTS_STREAM_LATE_CUTOFF_SQL),
     "snapshot_stream_upsert": (streaming.snapshot_stream_upsert, snapshots.SNAPSHOT_UPSERT_SQL),
+    "remainder_share_by_territory": (reports.remainder_share_by_territory, reports.REMAINDER_SHARE_BY_TERRITORY_SQL),
 }
 
 
@@ -68,7 +69,7 @@ _by_convention(
 _by_convention(
     snapshots,
     [
-        "snapshot_upsert", "snapshot_corrections", "office_level_increments", "gap_filled_stock", "stock_decreases",
+        "snapshot_upsert", "snapshot_corrections", "snapshot_publication_delay", "office_level_increments", "gap_filled_stock", "stock_decreases",
         "latest_stock_by_department", "programme_totals_by_department", "snapshot_series_all_sectors",
         "ranking_method_comparison",
     ],
