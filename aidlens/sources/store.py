@@ -79,6 +79,11 @@ class VersionedTable:
         }
         return version
 
+    def current_path(self) -> str | None:
+        """Folder of the newest committed version (what an outside reader, such as a chart tool, opens)."""
+        commit = self.current()
+        return None if commit is None else f"{self.path}/versions/{commit['version']}"
+
     def meta(self) -> dict:
         """Metadata stored with the newest commit ({} before the first publish)."""
         commit = self.current()
