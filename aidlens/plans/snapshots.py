@@ -44,16 +44,26 @@ def _reduce(rows: DataFrame, versions: Column) -> DataFrame:
     )
 
 
-def current_snapshots(facts: DataFrame) -> DataFrame:
+def current_snapshots(facts: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
     """One current row per (programme, office, period, sector) of typed snapshot facts.
 
     Rows with a NULL period or sector have no key and are left out. ``n_versions``
     counts the input rows of the key.
+
+    ``cluster_by`` (a subset of the key) hash-partitions the facts by those
+    columns first; the aggregate then needs no shuffle of its own, and later
+    steps partitioned the same way (per-office windows) reuse the partitioning.
     """
     keyed = facts.where(F.col("period").isNotNull() & F.col("sector").isNotNull())
+    if cluster_by:
+        keyed = keyed.repartition(*cluster_by)
     return _reduce(keyed, F.count(F.lit(1)))
 
 
+# Per-office views partition by these columns; an (office, sector) has at most one row per snapshot date.
+OFFICE_SERIES = ("programme", "office", "sector")
+
+
 def merge_current(state: DataFrame, batch_facts: DataFrame) -> DataFrame:
     """The current-snapshot table after merging a batch of typed facts into ``state``."""
     incoming = current_snapshots(batch_facts)
@@ -176,7 +186,7 @@ def snapshot_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _current_with_amount(cat: Catalog) -> DataFrame:
-    return current_snapshots(cat.snapshots()).where(F.col("amount").isNotNull())
+    return current_snapshots(cat.snapshots(), cluster_by=OFFICE_SERIES).where(F.col("amount").isNotNull())
 
 
 def office_increments(current: DataFrame) -> DataFrame:

@@ -30,3 +30,10 @@ def test_national_series_reads_only_needed_columns(spark, small_dir):
 def test_per_office_windows_are_partitioned(spark, small_dir):
     text = plan(snapshots.office_level_increments(spark, small_dir))
     assert "Window" in text and "SinglePartition" not in text
+
+
+def test_office_views_shuffle_snapshot_facts_once(spark, small_dir):
+    df = snapshots.stock_decreases(spark, small_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning") == 1
