@@ -171,9 +171,14 @@ def snapshot_publication_delay(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def snapshot_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot keys published more than once, and what the latest publication says."""
+    """Snapshot keys published more than once, and what the latest publication says.
+
+    Facts are clustered by (programme, office) once; the distinct count and the
+    latest-version aggregate both run within that partitioning without further
+    shuffles (an office publishes a bounded number of rows).
+    """
     facts = Catalog(spark, tables_dir).snapshots().where(F.col("period").isNotNull() & F.col("sector").isNotNull())
-    agg = facts.groupBy(*KEY).agg(
+    agg = facts.repartition("programme", "office").groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.count_distinct("amount").alias("n_amounts"),
         F.min("published").alias("first_published"),
