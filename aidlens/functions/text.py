@@ -45,9 +45,18 @@ PADDED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MONEY_TYPE = "decimal(18,2)"
 
 
+_TOKEN_SQL = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in MISSING_TOKENS)
+
+
 def null_tokens(c: Column | str) -> Column:
-    """The value, or NULL when it is one of ``MISSING_TOKENS``."""
-    c = F.col(c) if isinstance(c, str) else c
+    """The value, or NULL when it is one of ``MISSING_TOKENS``.
+
+    For a column name the expression is built from one SQL string (one call to
+    the JVM instead of one per token); Catalyst plans the same set lookup.
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} NOT IN ({_TOKEN_SQL}) THEN {name} END")
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
