@@ -3,11 +3,14 @@
     python -m aidlens payments_national /data/aid/raw --show 20
     spark-submit --py-files aidlens.zip aidlens/__main__.py dashboard_refresh /data/aid/raw
     python -m aidlens all_territories_report /data/aid/raw --out /data/aid/exports/report-2021-10-01
+    python -m aidlens payments_national /data/aid/csv-exports --csv
 
 The session comes from the environment (``spark-submit`` settings or
 ``spark-defaults.conf``); set ``spark.checkpoint.dir`` to a shared folder. With
 ``--out`` the result is written as Parquet to a new folder (an existing folder
-is an error, nothing is replaced); otherwise its row count is printed.
+is an error, nothing is replaced); otherwise its row count is printed. With
+``--csv`` the folder holds CSV exports (``<table>.csv``), which are first landed
+as Parquet tables in a new folder under the shared folder.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from aidlens.jobs import JOBS
+from aidlens.session import job_folder
+from aidlens.sources.raw import land_csv_exports
+from aidlens.sources.store import new_version
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -26,10 +32,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", help="folder holding the raw tables")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument(
+        "--csv", action="store_true", help="tables_dir holds CSV exports; land them as Parquet first"
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"aidlens-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables_dir)
+    tables_dir = args.tables_dir
+    if args.csv:
+        landed = f"{job_folder(spark, tables_dir, 'landed')}/{new_version()}"
+        tables_dir = land_csv_exports(spark, tables_dir, landed)
+    result = JOBS[args.job](spark, tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -103,3 +103,16 @@ def read_snapshot_feeds(read: Callable[[str], DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def land_csv_exports(spark: SparkSession, csv_dir: str, out_dir: str, names: tuple[str, ...] | None = None) -> str:
+    """Write the CSV exports ``<name>.csv`` of ``csv_dir`` as the Parquet tables ``<name>.parquet`` of ``out_dir``.
+
+    Every column is read as text and bound by name (``read_csv_text``), then cast
+    to the table's fixed schema, so the jobs run on ``out_dir`` unchanged.
+    ``out_dir`` must not exist yet; nothing is replaced. Returns ``out_dir``.
+    """
+    for name in names or tuple(RAW_SCHEMAS):
+        table = read_csv_text(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name)
+        table.write.mode("errorifexists").parquet(table_path(out_dir, name))
+    return out_dir

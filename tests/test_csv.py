@@ -51,3 +51,22 @@ def test_csv_tables_give_the_same_series(spark):
     ])
     labels = {r.reg: r.reg_label for r in cat.geography().collect()}
     assert labels["11"] == "Île-de-France"
+
+
+def test_landed_csv_exports_run_every_payment_job(spark):
+    from aidlens.plans import series
+    from aidlens.sources.raw import land_csv_exports
+
+    csv_dir = make_tables()
+    out = land_csv_exports(
+        spark, csv_dir, os.path.join(tempfile.mkdtemp(prefix="aidlens-landed-"), "tables"),
+        names=("geo_departments", "geo_regions", "naf_sectors", "fds_payments"),
+    )
+    assert spark.read.parquet(os.path.join(out, "fds_payments.parquet")).schema["id_ligne"].dataType.simpleString() == "bigint"
+    got = sorted(tuple(r) for r in series.payments_department(spark, out, code="75").collect())
+    assert got == sorted([
+        (dt.date(2019, 12, 30), "A", "Farming", 7.0),
+        (dt.date(2020, 4, 6), "A", "Farming", 100.0),
+        (dt.date(2020, 4, 13), "B", "Mining", 90.0),
+        (dt.date(2020, 4, 13), "H", "Transport", 0.0),
+    ])
