@@ -38,6 +38,9 @@ def local_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Partitioned writes here hold a few partitions per task (status, programme):
+        # write them concurrently instead of sorting each task's rows first.
+        .config("spark.sql.maxConcurrentOutputFileWriters", "4")
         .getOrCreate()
     )
 

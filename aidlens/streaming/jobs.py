@@ -154,8 +154,10 @@ def payments_stream_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFra
     """Weekly totals per sector that close 35 days after the week starts; later lines are counted apart.
 
     Each micro-batch is reduced to (week, sector) partial sums and merged into a
-    stored table, once per epoch. ``closed`` tells whether the stream has moved
-    past the week's closing time, i.e. its on-time totals are final.
+    stored table, once per epoch. The stored table keeps the latest arrival time
+    seen, so ``closed_weeks`` of it gives the weeks whose on-time totals are
+    final (the stream has passed their closing time); later lines only add to
+    ``n_late`` and ``late_amount``.
     """
     folder = job_folder(spark, tables_dir, "payments_stream_late_cutoff")
     table = VersionedTable(spark, f"{folder}/weeks")
