@@ -39,7 +39,10 @@ def _preference() -> Column:
 
 def _reduce(rows: DataFrame, versions: Column) -> DataFrame:
     best = F.max_by(F.struct(*VALUES), _preference())
-    return rows.groupBy(*KEY).agg(best.alias("_best"), versions.alias("n_versions")).select(
+    # Grouping in (programme, office, sector, period) order: the sort-based aggregate then
+    # emits rows in the order the per-office windows need, so they sort nothing again.
+    grouping = ("programme", "office", "sector", "period")
+    return rows.groupBy(*grouping).agg(best.alias("_best"), versions.alias("n_versions")).select(
         *KEY, *[F.col(f"_best.{c}").alias(c) for c in VALUES], "n_versions"
     )
 
