@@ -150,6 +150,14 @@ def closed_weeks(weeks: DataFrame, close_after_days: int = CLOSE_AFTER_DAYS) ->
     return weeks.withColumn("_now", now).where(F.col("_now") >= closes).drop("_now")
 
 
+def emitted_weeks(spark: SparkSession, table: VersionedTable) -> DataFrame | None:
+    """The (week_start, sector, amount, n_lines) rows emitted so far, each week once."""
+    paths = sorted(table.meta().get("emitted_paths", {}).values())
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
+
+
 def payments_stream_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly totals per sector that close 35 days after the week starts; later lines are counted apart.
 
@@ -157,7 +165,8 @@ def payments_stream_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFra
     stored table, once per epoch. The stored table keeps the latest arrival time
     seen, so ``closed_weeks`` of it gives the weeks whose on-time totals are
     final (the stream has passed their closing time); later lines only add to
-    ``n_late`` and ``late_amount``.
+    ``n_late`` and ``late_amount``. Each week is emitted once, when it closes:
+    its on-time totals are appended to a new folder named in the commit.
     """
     folder = job_folder(spark, tables_dir, "payments_stream_late_cutoff")
     table = VersionedTable(spark, f"{folder}/weeks")
@@ -170,7 +179,20 @@ def payments_stream_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFra
             return
         state = table.read() if meta else empty
         merged = _merge_cutoff(state, cutoff_parts(batch))
-        table.publish(merged, meta={"epochs": [*meta.get("epochs", []), epoch]})
+        # Weeks that closed with this batch are emitted once, with their final on-time totals.
+        emitted = set(meta.get("emitted", []))
+        closed = closed_weeks(merged).select("week_start").distinct().collect()
+        newly = sorted(r["week_start"].isoformat() for r in closed if r["week_start"].isoformat() not in emitted)
+        paths = dict(meta.get("emitted_paths", {}))
+        if newly:
+            path = f"{folder}/emitted/{epoch}-{uuid.uuid4().hex[:8]}"
+            out = merged.where(F.col("week_start").cast("string").isin(*newly))
+            out.select("week_start", "sector", "amount", "n_lines").write.mode("errorifexists").parquet(path)
+            paths[str(epoch)] = path
+        table.publish(
+            merged,
+            meta={"epochs": [*meta.get("epochs", []), epoch], "emitted": sorted(emitted | set(newly)), "emitted_paths": paths},
+        )
 
     q = (
         facts.writeStream.foreachBatch(merge)

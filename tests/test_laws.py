@@ -146,3 +146,21 @@ def test_refresh_stopped_midway_then_rerun_gives_the_same_tables(spark, small_di
     facts = stored_payment_facts(payments_table(spark, small_dir).read())
     expected = Catalog(spark, small_dir).payments()
     assert facts.exceptAll(expected).count() == 0 and expected.exceptAll(facts).count() == 0
+
+
+def test_late_cutoff_emits_each_closed_week_once(spark, odd_dir):
+    from aidlens.session import job_folder
+    from aidlens.sources.store import VersionedTable
+    from aidlens.streaming import jobs
+
+    result = jobs.payments_stream_late_cutoff(spark, odd_dir)
+    table = VersionedTable(spark, f"{job_folder(spark, odd_dir, 'payments_stream_late_cutoff')}/weeks")
+    emitted = jobs.emitted_weeks(spark, table)
+    closed = jobs.closed_weeks(table.read()).select("week_start", "sector", "amount", "n_lines")
+    assert emitted is not None
+    assert emitted.groupBy("week_start", "sector").count().where("count > 1").count() == 0
+    got = {(r.week_start, r.sector): (float(r.amount), r.n_lines) for r in emitted.collect()}
+    want = {(r.week_start, r.sector): (float(r.amount), r.n_lines) for r in closed.collect()}
+    assert got == want
+    on_time = {(r.week_start, r.sector): (r.amount, r.n_lines) for r in result.collect()}
+    assert all(on_time[k] == v for k, v in got.items())
