@@ -29,7 +29,7 @@ JOBS: dict[str, Job] = _collect(
     (series, ("payments_national", "loans_national", "deferrals_national", "grants_national", "payments_region",
               "loans_region", "deferrals_region", "grants_region", "payments_department", "loans_department",
               "deferrals_department", "grants_department", "true_week_payments", "payments_deduplicated_national")),
-    (payments, ("week_bucket", "payments_weekly_all_sectors", "department_sector_matrix",
+    (payments, ("week_bucket", "payments_weekly_all_sectors", "department_sector_matrix", "payments_by_activity_week",
                 "cumulative_weekly_payments", "week_over_week_change", "sector_share_by_week",
                 "average_payment_by_sector", "monthly_territory_rollup", "late_arrivals_by_week",
                 "reversals_by_week", "first_payment_week", "sector_year_comparison", "top_sectors_by_department",

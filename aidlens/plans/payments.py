@@ -87,6 +87,23 @@ def payments_weekly_all_sectors(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def payments_by_activity_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly national payments per activity code within each sector: the drill-down below a sector series.
+
+    Facts without a sector or an activity code are left out; the activity label
+    comes from the classification (NULL when the code is unknown there).
+    """
+    cat = Catalog(spark, tables_dir)
+    facts = cat.payments().where(F.col("sector").isNotNull() & F.col("code_naf").isNotNull())
+    weekly = facts.groupBy("period", "sector", "code_naf").agg(
+        _sum0("amount").alias("amount"), F.count(F.lit(1)).alias("n_lines")
+    )
+    labels = cat.raw("naf_sectors").select("code_naf", F.col("libelle_naf").alias("activity_label"))
+    return weekly.join(labels, "code_naf", "left").select(
+        "period", "sector", "code_naf", "activity_label", F.col("amount").cast("double").alias("amount"), "n_lines"
+    )
+
+
 def department_sector_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total payments per (department, sector) over the whole period; NULL codes are groups of their own."""
     return (
@@ -434,6 +451,12 @@ SELECT w.period, w.sector, l.sector_label, CAST(w.amount AS DOUBLE) AS amount, C
 FROM (SELECT period, sector, COALESCE(SUM(amount), 0) AS amount, COALESCE(SUM(n_payments), 0) AS n_payments, COUNT(*) AS n_lines
       FROM payments WHERE sector IS NOT NULL GROUP BY 1, 2) w LEFT JOIN labels l ON w.sector = l.sector"""
 
+PAYMENTS_BY_ACTIVITY_WEEK_SQL = f"""{_P}
+SELECT w.period, w.sector, w.code_naf, n.libelle_naf AS activity_label, CAST(w.amount AS DOUBLE) AS amount, w.n_lines
+FROM (SELECT period, sector, code_naf, COALESCE(SUM(amount), 0) AS amount, COUNT(*) AS n_lines FROM payments
+      WHERE sector IS NOT NULL AND code_naf IS NOT NULL GROUP BY 1, 2, 3) w
+LEFT JOIN naf_sectors n ON w.code_naf = n.code_naf"""
+
 DEPARTMENT_SECTOR_MATRIX_SQL = f"""{_P}
 SELECT dep, sector, CAST(COALESCE(SUM(amount), 0) AS DOUBLE) AS amount,
        CAST(COALESCE(SUM(n_payments), 0) AS DOUBLE) AS n_payments, COUNT(*) AS n_lines

@@ -50,7 +50,7 @@ _by_convention(
 _by_convention(
     payments,
     [
-        "week_bucket", "payments_weekly_all_sectors", "department_sector_matrix", "cumulative_weekly_payments",
+        "week_bucket", "payments_weekly_all_sectors", "department_sector_matrix", "payments_by_activity_week", "cumulative_weekly_payments",
         "week_over_week_change", "sector_share_by_week", "average_payment_by_sector", "monthly_territory_rollup",
         "late_arrivals_by_week", "reversals_by_week", "first_payment_week", "sector_year_comparison",
         "top_sectors_by_department", "top_departments_per_sector", "department_rank_in_region",
