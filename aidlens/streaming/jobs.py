@@ -31,10 +31,14 @@ CLOSE_AFTER_DAYS = 35
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Stream the extract files ``<name>*.parquet`` of ``tables_dir`` with the table's fixed schema."""
+    """Stream the extract files ``<name>*.parquet`` of ``tables_dir`` with the table's fixed schema.
+
+    Each extract file (for example one daily delivery) is one micro-batch, oldest first.
+    """
     return (
         spark.readStream.schema(RAW_SCHEMAS[name])
         .option("basePath", tables_dir)
+        .option("maxFilesPerTrigger", 1)
         .parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
     )
 
@@ -238,7 +242,6 @@ def snapshot_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = (
         classified.writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{folder}/checkpoints/current")
-        .option("maxFilesPerTrigger", 1)
         .trigger(availableNow=True)
         .start()
     )
