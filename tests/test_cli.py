@@ -15,3 +15,24 @@ def test_cli_writes_result(spark, small_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="aidlens-cli-"), "result")
     assert main(["payments_national", small_dir, "--out", out]) == 0
     assert spark.read.parquet(out).count() == JOBS["payments_national"](spark, small_dir).count()
+
+
+def test_existing_output_folders_are_never_replaced(spark, small_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from aidlens.sources.raw import land_csv_exports
+
+    out = os.path.join(tempfile.mkdtemp(prefix="aidlens-cli-"), "result")
+    assert main(["sector_load", small_dir, "--out", out]) == 0
+    before = sorted(os.listdir(out))
+    with pytest.raises(AnalysisException):
+        main(["sector_load", small_dir, "--out", out])
+    assert sorted(os.listdir(out)) == before
+    from .test_csv import make_tables
+
+    csv_dir = make_tables()
+    landed = os.path.join(tempfile.mkdtemp(prefix="aidlens-landed-"), "tables")
+    land_csv_exports(spark, csv_dir, landed, names=("naf_sectors",))
+    with pytest.raises(AnalysisException):
+        land_csv_exports(spark, csv_dir, landed, names=("naf_sectors",))
