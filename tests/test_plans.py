@@ -37,3 +37,15 @@ def test_office_views_shuffle_snapshot_facts_once(spark, small_dir):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("Exchange hashpartitioning") == 1
+
+
+def test_all_territories_reads_each_fact_table_once(spark, small_dir):
+    from aidlens.sources.catalog import Catalog
+
+    cat = Catalog(spark, small_dir)
+    df = reports.all_territories(cat.payments(), cat.snapshots(), cat.departments(), cat.sectors())
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    for table in ("fds_payments", "pge_snapshots", "report_snapshots", "cpsti_snapshots"):
+        scans = [line for line in final.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+        assert len(scans) == 1, (table, len(scans))
