@@ -22,19 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.llm.automaton import MergeRules, TokenPaths
-from aidlens.llm.texts import read_documents, slices
+from aidlens.llm.texts import WHITE, read_documents, slices, spaced_parts
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# Unicode's white space, as the split pattern's \s takes it.
-WHITE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 # The words that a byte-level vocabulary is merged within.
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 )
-# A word never reaches over a space that other text follows, so texts are cut there first.
-CUT = regex.compile(rf" (?=[^{WHITE}])")
-LOOSE_SPACE = regex.compile(rf" (?:[{WHITE}]|\Z)")
 
 
 def byte_letters() -> dict[str, int]:
@@ -82,7 +77,7 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        first, *rest = CUT.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+        first, rest = spaced_parts(text)
         if len(self.words) > self.words.most:
             self.words.clear()
         if len(self.recent) > 50_000:
@@ -96,14 +91,14 @@ class Codec:
 
 
 class KnownWords(dict):
-    """Ids of parts that follow a space, encoded once. Long parts aren't kept."""
+    """Ids of the parts of texts, encoded once. Long parts aren't kept."""
 
     def __init__(self, codec: Codec, most: int):
         super().__init__()
         self.codec, self.most = codec, most
 
     def __missing__(self, part: str) -> bytes:
-        ids = self.codec.encode_part(" " + part)
+        ids = self.codec.encode_part(part if part[:1] == "\n" else " " + part)
         if len(part) < 64:
             self[part] = ids
         return ids

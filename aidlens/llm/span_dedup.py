@@ -14,12 +14,13 @@ before it is shuffled, and no pairs of places are made.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ WINDOW = 35  # words that must occur elsewhere in the same order
 ANCHOR = 6  # words of an anchor
 BASE = 0x9E3779B97F4A7C15  # odd multiplier of the rolling hash
 MIX = np.uint64(0xD6E8FEB86659FD93)
-WORD = regex.compile(rb"[^\x20\x09-\x0D]+")
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 class WordHashes(dict):
@@ -43,11 +44,13 @@ class WordHashes(dict):
             self[word] = value
         return value
 
-    def of(self, text: bytes) -> np.ndarray:
+    def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the words of all texts in a row, and the number of words of each text."""
         if len(self) > 300_000:
             self.clear()
-        words = text.split()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        words = [text.split() for text in texts]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        return np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.uint64, int(sizes.sum())), sizes
 
 
 @lru_cache(maxsize=2)
@@ -59,7 +62,7 @@ def powers(base: int, doublings: int) -> np.ndarray:
 
 
 class Rolling:
-    """Hashes of the word sequences of one document, from sums of word hashes times powers."""
+    """Hashes of the word sequences of some texts, from sums of word hashes times powers."""
 
     def __init__(self, words: np.ndarray):
         doublings = max(16, int(len(words)).bit_length())
@@ -74,88 +77,94 @@ class Rolling:
         return value ^ (value >> np.uint64(29))
 
 
-def smallest_of_next(values: np.ndarray, width: int) -> np.ndarray:
-    """For each place that has ``width`` values from there on, the smallest of them."""
+def extreme_of_next(values: np.ndarray, width: int, extreme: np.ufunc = np.minimum) -> np.ndarray:
+    """For each place that has ``width`` values from there on, the smallest (or largest) of them."""
     done = 1
     while done < width:
         step = min(done, width - done)
-        values = np.minimum(values[:-step], values[step:])
+        values = extreme(values[:-step], values[step:])
         done += step
     return values
 
 
-def blocks(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """(first window, number of windows, anchor, content, may repeat itself) of each block of a document."""
-    rolling = Rolling(words)
-    begin = np.arange(len(words) - ANCHOR + 1)
+def blocks(words: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The blocks of texts whose words stand in a row.
+
+    Returns the text of each block, its first window counted from the start of that text, its
+    number of windows, anchor and content, and whether a window may occur twice inside it.
+    """
+    rolling, begin, reach = Rolling(words), np.arange(len(words) - ANCHOR + 1), window - ANCHOR + 1
     anchors = rolling.at(begin, begin + ANCHOR)
-    least = smallest_of_next(anchors, window - ANCHOR + 1)
-    first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    last = np.append(first[1:], len(least))
+    least = extreme_of_next(anchors, reach)
+    text = np.repeat(np.arange(len(sizes)), np.maximum(sizes - window + 1, 0))
+    starts = np.cumsum(sizes) - sizes
+    before = np.cumsum(np.maximum(sizes - window + 1, 0)) - np.maximum(sizes - window + 1, 0)
+    place = np.arange(len(text)) + (starts - before)[text]  # first word of each window inside one text
+    value = least[place]
+    new = np.concatenate(([True], (value[1:] != value[:-1]) | (text[1:] != text[:-1])))
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(place))
     if (last - first).max() > window:  # words that repeat keep one anchor for long
-        first = np.concatenate([np.arange(a, b, window) for a, b in zip(first.tolist(), last.tolist(), strict=True)])
-        last = np.append(first[1:], len(least))
-    ordered = np.sort(anchors)
-    again = ordered[1:][ordered[1:] == ordered[:-1]]
-    loops = np.isin(least[first], again) if len(again) else np.zeros(len(first), bool)
-    return first, last - first, least[first], rolling.at(first, last + window - 1), loops
+        nth = np.arange(len(place)) - np.repeat(first, last - first)
+        first = np.flatnonzero(nth % window == 0)
+        last = np.append(first[1:], len(place))
+    # An anchor that stands twice within reach may bring the same window twice.
+    chosen = np.flatnonzero(extreme_of_next(least, reach, np.maximum) == anchors[reach - 1 : len(least)]) + reach - 1
+    chosen = np.concatenate((np.arange(reach - 1), chosen, np.arange(max(len(least), reach - 1), len(anchors))))
+    chosen = chosen[np.argsort(anchors[chosen], kind="stable")]
+    twice = (anchors[chosen[1:]] == anchors[chosen[:-1]]) & (chosen[1:] - chosen[:-1] < 2 * window)
+    again = np.unique(anchors[chosen[1:][twice]])
+    begin, end = place[first], place[last - 1] + window
+    return text[first], begin - starts[text[first]], last - first, value[first], rolling.at(begin, end), np.isin(value[first], again)
 
 
 def index(docs: DataFrame, window: int) -> DataFrame:
-    """The blocks of all documents: (row_key__, first, windows, anchor, content, loops)."""
+    """The blocks of all documents: (a, b, first, windows, anchor, content, loops); a and b are the row's key."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in slices(batches):
-            rows, found = [], []
-            for row, text in enumerate(utf8(batch.column("text"))):
-                words = hashes.of(text)
-                if len(words) >= window:
-                    found.append(blocks(words, window))
-                    rows.append(np.full(len(found[-1][0]), row))
-            if rows:
-                first, windows, anchor, content, loops = map(np.concatenate, zip(*found, strict=True))
-                columns = [first.astype(np.int32), windows.astype(np.int32), anchor.view(np.int64), content.view(np.int64), loops]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(KEY).take(pa.array(np.concatenate(rows))), *map(pa.array, columns)],
-                    [KEY, "first", "windows", "anchor", "content", "loops"],
-                )
-
-    return docs.select(KEY, "text").mapInArrow(
-        cut, f"{KEY} struct<a: long, b: long>, first int, windows int, anchor long, content long, loops boolean"
-    )
+        for batch in slices(batches, most=4 << 20):
+            words, sizes = hashes.of(utf8(batch.column("text")))
+            if not len(sizes) or sizes.max() < window:
+                continue
+            row, first, windows, anchor, content, loops = blocks(words, sizes, window)
+            own = [batch.column(name).take(pa.array(row)) for name in ("a", "b")]
+            columns = [first.astype(np.int32), windows.astype(np.int32), anchor.view(np.int64), content.view(np.int64), loops]
+            yield pa.RecordBatch.from_arrays([*own, *map(pa.array, columns)], ["a", "b", "first", "windows", "anchor", "content", "loops"])
+
+    keys = docs.select(f"{KEY}.a", f"{KEY}.b", "text")
+    return keys.mapInArrow(cut, "a long, b long, first int, windows int, anchor long, content long, loops boolean")
 
 
 def boundary_windows(parsed: DataFrame, window: int) -> DataFrame:
-    """The windows of the blocks to look into: (row_key__, first, anchor, content)."""
+    """The windows of the blocks to look into: (a, b, first, anchor, content)."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in slices(batches):
-            for row, text in enumerate(utf8(batch.column("text"))):
-                found = [block for block in batch.column("found")[row].as_py() or [] if block["look"]]
-                if not found:
-                    continue
-                rolling = Rolling(hashes.of(text))
-                first = np.concatenate([np.arange(block["first"], block["first"] + block["windows"]) for block in found])
-                anchor = np.repeat([block["anchor"] for block in found], [block["windows"] for block in found])
-                columns = [first.astype(np.int32), anchor, rolling.at(first, first + window).view(np.int64)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(KEY).take(pa.array(np.full(len(first), row))), *map(pa.array, columns)],
-                    [KEY, "first", "anchor", "content"],
-                )
-
-    return parsed.mapInArrow(look, f"{KEY} struct<a: long, b: long>, first int, anchor long, content long")
-
-
-def spans(batch: pa.RecordBatch, row: int, n_words: int, window: int) -> np.ndarray:
-    """(start, stop) in words of what the factors of a document cover, joined where they touch."""
+        for batch in slices(batches, most=4 << 20):
+            words, sizes = hashes.of(utf8(batch.column("text")))
+            rolling, starts = Rolling(words), np.cumsum(sizes) - sizes
+            found = batch.column("look")
+            row = np.repeat(np.arange(batch.num_rows), found.value_lengths().to_numpy())
+            first, windows, anchor = (found.flatten().field(name).to_numpy() for name in ("first", "windows", "anchor"))
+            block = np.repeat(np.arange(len(first)), windows)
+            place = first[block] + np.arange(len(block)) - (np.cumsum(windows) - windows)[block]
+            begin = place + starts[row[block]]
+            own = [batch.column(name).take(pa.array(row[block])) for name in ("a", "b")]
+            columns = [place.astype(np.int32), anchor[block], rolling.at(begin, begin + window).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([*own, *map(pa.array, columns)], ["a", "b", "first", "anchor", "content"])
+
+    asked = parsed.where(F.size("look") > 0).select(f"{KEY}.a", f"{KEY}.b", "text", "look")
+    return asked.mapInArrow(look, "a long, b long, first int, anchor long, content long")
+
+
+def spans(factors: list[dict], boundary: list[int], n_words: int, window: int) -> np.ndarray:
+    """(start, stop) in words of what factors and single windows cover, joined where they touch."""
     edges = np.zeros(n_words + 1, np.int64)
-    for block in batch.column("found")[row].as_py() or []:
-        if block["repeats"]:
-            edges[block["first"]] += 1
-            edges[block["first"] + block["windows"] + window - 1] -= 1
-    for first in batch.column("boundary")[row].as_py() or []:
+    for block in factors:
+        edges[block["first"]] += 1
+        edges[block["first"] + block["windows"] + window - 1] -= 1
+    for first in boundary:
         edges[first] += 1
         edges[first + window] -= 1
     covered = np.concatenate(([False], np.cumsum(edges[:-1]) > 0, [False]))
@@ -182,52 +191,55 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -
     """
     keyed = docs.select("doc_id", row_key().alias(KEY), "text")
     rows = index(keyed, window)
+    # The column ``odd`` repeats one bit of a key: with it, Spark can split the rows of a frequent key.
+    odd = (F.col("anchor") % 2).alias("odd")
     # An anchor that stands in one place only can't be in a repeated window.
     anchors = (
         rows.groupBy("anchor")
         .agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"), F.max("loops").alias("loop"))
         .where("n > 1 or loop")
-        .select("anchor", F.xxhash64("anchor").alias("spread"), (F.col("mixed") | F.col("loop")).alias("mixed"))
+        .select("anchor", odd, (F.col("mixed") | F.col("loop")).alias("mixed"))
     )
-    place = F.xxhash64(KEY, "first").alias("place")
-    # The column ``spread`` repeats a key as a hash, which lets Spark split the rows of a frequent one.
-    shared = stored(spark, rows.withColumn("spread", F.xxhash64("anchor")).join(anchors, ["anchor", "spread"]).select("*", place))
-    contents = shared.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min("place").alias("one"))
+    shared = stored(spark, rows.drop("loops").select("*", odd).join(anchors, ["anchor", "odd"]).drop("odd"))
+    place = F.xxhash64("a", "b", "first")
+    contents = shared.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("one")).select("*", odd)
+    key = F.struct("a", "b").alias(KEY)
     found = (
-        shared.drop("spread")
-        .withColumn("spread", F.xxhash64("content"))
-        .join(contents.withColumn("spread", F.xxhash64("content")), ["anchor", "content", "spread"])
+        shared.select("*", odd, place.alias("place"))
+        .join(contents, ["anchor", "content", "odd"])
         # One copy of each block is enough to look up windows in.
-        .withColumn("look", F.col("mixed") & ((F.col("n") == 1) | (F.col("place") == F.col("one"))))
-        .withColumn("repeats", F.col("n") > 1)
-        .where("repeats or look")
-        .groupBy(KEY)
-        .agg(F.collect_set(F.struct("first", "windows", "anchor", "repeats", "look")).alias("found"))
+        .withColumn("ask", F.col("mixed") & ((F.col("n") == 1) | (F.col("place") == F.col("one"))))
+        .where("n > 1 or ask")
+        .groupBy(key)
+        .agg(
+            F.collect_set(F.when(F.col("n") > 1, F.struct("first", "windows"))).alias("factors"),
+            F.collect_set(F.when(F.col("ask"), F.struct("first", "windows", "anchor"))).alias("look"),
+        )
     )
-    parsed = keyed.join(found, KEY, "left")
-    windows = stored(spark, boundary_windows(parsed, window))
-    again = windows.groupBy("anchor", "content").count().where("count > 1").select("anchor", "content", F.xxhash64("content").alias("spread"))
+    found = stored(spark, found)
+    windows = stored(spark, boundary_windows(keyed.join(found.drop("factors"), KEY), window))
+    again = windows.groupBy("anchor", "content").count().where("count > 1").select("anchor", "content", odd)
     boundary = (
-        windows.withColumn("spread", F.xxhash64("content"))
-        .join(again, ["anchor", "content", "spread"])
-        .groupBy(KEY)
-        .agg(F.collect_set("first").alias("boundary"))
+        windows.select("*", odd).join(again, ["anchor", "content", "odd"]).groupBy(key).agg(F.collect_set("first").alias("boundary"))
     )
+    covers = found.select(KEY, "factors").join(boundary, KEY, "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, counts, gone = batch.column("text").cast(pa.binary()).to_pylist(), [], []
+            factors, boundary = batch.column("factors").to_pylist(), batch.column("boundary").to_pylist()
             for row, text in enumerate(texts):
                 counts.append(len((text or b"").split()))
-                removed = spans(batch, row, counts[-1], window)
-                gone.append(int((removed[:, 1] - removed[:, 0]).sum()))
-                if gone[-1]:
+                gone.append(0)
+                if factors[row] or boundary[row]:
+                    removed = spans(factors[row] or [], boundary[row] or [], counts[-1], window)
+                    gone[-1] = int((removed[:, 1] - removed[:, 0]).sum())
                     texts[row] = without(text, removed)
             columns = [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(gone, pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column(KEY), *columns], ["doc_id", KEY, "text", "n_words", "n_removed"])
 
     schema = f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, {KEY} struct<a: long, b: long>, text string, n_words long, n_removed long"
-    return parsed.join(boundary, KEY, "left").mapInArrow(cut, schema)
+    return keyed.join(covers, KEY, "left").mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,6 +13,11 @@ from pyspark.sql.window import Window
 # What bytes.split() and `[\x20\x09-\x0D]` both take for white space.
 BLANKS = b" \t\n\x0b\x0c\r"
 
+# Unicode's white space, as tokenizers take it.
+WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+CUT = re.compile(f" (?=[^{WHITE}])")
+LOOSE = re.compile(f"[ \n](?:[{WHITE}]|\\Z)")
+
 KEY = "row_key__"
 
 
@@ -65,3 +71,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             held += size
         if batch.num_rows > start:
             yield batch.slice(start)
+
+
+def spaced_parts(text: str) -> tuple[str, list[str]]:
+    """Cut a text where byte-level tokenizers always start a new token.
+
+    Returns what comes before the first cut, and the parts after it. A part follows one space,
+    which is left out, or starts with a line break, which is left in.
+    """
+    if LOOSE.search(text):
+        first, *rest = CUT.split(text)
+    else:
+        first, *rest = text.replace("\n", " \n").split(" ")
+    return first, rest
