@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlens.session import shared_root
-
-
-def stored(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """``rows`` written to the shared checkpoint folder, so that later steps start from there."""
-    shared_root(spark)
-    return rows.checkpoint()
+from aidlens.llm.steps import stored
 
 
 def smallest_reachable(spark: SparkSession, links: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlens.llm.components import smallest_reachable, stored
+from aidlens.llm.components import smallest_reachable
+from aidlens.llm.steps import stored
 from aidlens.llm.texts import KEY, read_documents, row_key, slices, utf8
 
 SHINGLE, BITS = 3, 3  # words in a shingle; most bits in which linked fingerprints differ

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlens.llm.components import stored
+from aidlens.llm.steps import written
 from aidlens.llm.texts import KEY, read_documents, row_key, slices, utf8
 
 WINDOW = 35  # words that must occur elsewhere in the same order
@@ -200,7 +200,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -
         .where("n > 1 or loop")
         .select("anchor", odd, (F.col("mixed") | F.col("loop")).alias("mixed"))
     )
-    shared = stored(spark, rows.drop("loops").select("*", odd).join(anchors, ["anchor", "odd"]).drop("odd"))
+    shared = written(spark, rows.drop("loops").select("*", odd).join(anchors, ["anchor", "odd"]).drop("odd"))
     place = F.xxhash64("a", "b", "first")
     contents = shared.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("one")).select("*", odd)
     key = F.struct("a", "b").alias(KEY)
@@ -216,8 +216,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -
             F.collect_set(F.when(F.col("ask"), F.struct("first", "windows", "anchor"))).alias("look"),
         )
     )
-    found = stored(spark, found)
-    windows = stored(spark, boundary_windows(keyed.join(found.drop("factors"), KEY), window))
+    found = written(spark, found)
+    windows = written(spark, boundary_windows(keyed.join(found.drop("factors"), KEY), window))
     again = windows.groupBy("anchor", "content").count().where("count > 1").select("anchor", "content", odd)
     boundary = (
         windows.select("*", odd).join(again, ["anchor", "content", "odd"]).groupBy(key).agg(F.collect_set("first").alias("boundary"))
