@@ -4,13 +4,13 @@ The model reads a text symbol by symbol (the bytes of its words, a blank between
 and predicts each from the longest context that the tree holds. Contexts have variable length:
 one is kept if it is frequent and if what follows it differs clearly from what follows the
 context that is one symbol shorter. Its next-symbol distribution is smoothed with that of the
-next shorter context in the tree. Frequent words are predicted as a whole, too: the model mixes
-both chances, so common words are cheap and new words still get a sensible chance.
+next shorter context in the tree. That spells words out; the model mixes it with the smoothed
+share of the whole word, in which, as in the unigram score, any unseen word counts as seen once.
 
 Sequences of all texts are counted in Spark. The tree that tasks score with is bounded: a
 context needs a fixed share of all symbols, so there can't be more of them than that share
-allows. Words are counted too, for a unigram score to compare with. Frequent words, whose
-number is bounded in the same way, are looked up in the task, all others by a join.
+allows. Frequent words, whose number is bounded in the same way, are looked up in the task, all
+others by a join.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ FOLLOWERS = 4_000_000  # the same for a context with one symbol after it
 DIVERGENCE = 30.0  # least log-likelihood that a context gains over the shorter one, in nats
 WEIGHT = 8.0  # symbols that the shorter context's distribution counts for in smoothing
 FREQUENT = 1 << 21  # a frequent word makes up at least this fraction of all tokens
+SPELLED = 0.3  # weight of the tree in the mixture with whole words
 END, BLANK = b"\n", b" "
 END_WORD = 0  # stands for the end of a text among word hashes
 
@@ -161,21 +162,11 @@ def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
-def mixed(scores: np.ndarray, last: np.ndarray, sizes: np.ndarray, words: np.ndarray, share: float, ending: float) -> np.ndarray:
-    """log10 probability of each word with the blank or end after it, and of the end of a text without words.
-
-    ``scores`` and ``last`` are the chances and the bytes of all symbols, ``words`` the chances of
-    whole words (0 if not frequent), ``share`` the weight of those and ``ending`` the chance that
-    a text ends after a word.
-    """
+def spelled(scores: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """log10 probability of each word with the blank or end after it, and of the end of a text without words."""
+    last = grams & np.uint64(255)
     stops = np.flatnonzero((scores < 0) & ((last == END[0]) | (last == BLANK[0])))
-    spelled = np.diff(np.concatenate(([0.0], np.cumsum(scores)[stops]))) + np.log10(1 - share)
-    whole = np.zeros(len(stops))
-    whole[np.repeat(sizes > 0, np.maximum(sizes, 1))] = words
-    whole *= share * np.where(last[stops] == END[0], ending, 1 - ending)
-    likely = np.flatnonzero(whole)
-    spelled[likely] = np.logaddexp(spelled[likely] * np.log(10), np.log(whole[likely])) / np.log(10)
-    return spelled
+    return np.diff(np.concatenate(([0.0], np.cumsum(scores)[stops])))
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, learns: Column) -> DataFrame:
@@ -190,8 +181,9 @@ def score_texts(spark: SparkSession, docs: DataFrame, learns: Column) -> DataFra
     keyed = docs.select("doc_id", row_key().alias(KEY), "text", learns.alias("learns"))
     counts = written(spark, count(keyed.where("learns")))
     words, sequences = counts.where(F.col("kind") == WORD), counts.where(F.col("kind") == SEQUENCE)
-    tokens, distinct, single = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = sequences.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    scale = float(tokens + distinct + 1)
     # Both tables are bounded by the shares that their rows must have.
     often = words.where(F.col("n") >= max(1, tokens / FREQUENT)).select("item", "n").toArrow()
     nodes = tree(sequences, total).toArrow()
@@ -207,9 +199,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, learns: Column) -> DataFra
         suffixes, hashes = SuffixTree(levels), WordHashes()
         end, known = SuffixTree.find(item, np.array([END_WORD]))
         end_n = float(n[end[0]]) if known[0] else 0.0
-        chances = np.where(item == END_WORD, 0.0, n / max(1.0, n.sum() - end_n))
-        share = min(0.999, (n.sum() - end_n) / max(1, tokens) * (1 - single / max(1, tokens)))
-        ending = min(0.5, end_n / max(1, tokens))
+        end_log = np.log10((end_n + 1) / scale)
         for batch in slices(batches, most=4 << 20):
             texts = utf8(batch.column("text"))
             found, sizes = word_hashes(hashes, texts)
@@ -217,27 +207,35 @@ def score_texts(spark: SparkSession, docs: DataFrame, learns: Column) -> DataFra
             logs = np.where(often, np.log10(n[place] + 1.0), 0.0) if len(n) else np.zeros(len(found))
             rare = np.concatenate(([0], np.cumsum(~often)))[np.concatenate(([0], np.cumsum(sizes)))]
             grams, counted, _ = symbols(texts)
-            scores = np.where(counted, suffixes.score(grams), 0.0)
-            whole = np.where(often, chances[place], 0.0) if len(n) else np.zeros(len(found))
-            scores = mixed(scores, (grams & np.uint64(255)).astype(np.uint8), sizes, whole, share, ending)
+            chance = spelled(np.where(counted, suffixes.score(grams), 0.0), grams)
+            # The end after a last word is a token of its own: its share is taken out of the mixture.
+            chance[np.cumsum(np.maximum(sizes, 1)) - 1] -= end_log
+            chance = chance[np.repeat(sizes > 0, np.maximum(sizes, 1))]
+            scores = np.where(often, np.log10((1 - SPELLED) * 10**logs / scale + SPELLED * 10**chance), 0.0)
+            rest = [pa.array(found[~often]), pa.array(chance[~often].astype(np.float32))]
             columns = {
                 "n_tokens": pa.array(sizes + 1),
                 "often": pa.array(sums(often, sizes).astype(np.int64) + (end_n > 0)),
                 "logs": pa.array(sums(logs, sizes) + np.log10(end_n + 1)),
-                "score": pa.array(sums(scores, np.maximum(sizes, 1))),
-                "rare": pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(found[~often])),
+                "score": pa.array(sums(scores, sizes) + end_log),
+                "rare": pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.StructArray.from_arrays(rest, ["item", "chance"])),
             }
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column(KEY), *columns.values()], ["doc_id", KEY, *columns])
 
-    schema = f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, {KEY} struct<a: long, b: long>, n_tokens long, often long, logs double, score double, rare array<long>"
+    schema = f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, {KEY} struct<a: long, b: long>, n_tokens long, often long, logs double, score double, rare array<struct<item: long, chance: float>>"
     scored = written(spark, keyed.drop("learns").mapInArrow(score, schema))
     # Repeated rows share a key, so their words are looked up once.
     rows = scored.groupBy("doc_id", KEY, "n_tokens", "often", "logs", "score").agg(F.count("*").alias("copies"))
+    whole = (F.coalesce("n", F.lit(0)) + 1.0) / scale
     seldom = (
-        scored.select(f"{KEY}.a", f"{KEY}.b", F.explode("rare").alias("item"))
-        .join(words.where(F.col("n") < max(1, tokens / FREQUENT)).select("item", "n"), "item")
+        scored.select(f"{KEY}.a", f"{KEY}.b", F.inline("rare"))
+        .join(words.where(F.col("n") < max(1, tokens / FREQUENT)).select("item", "n"), "item", "left")
         .groupBy(F.struct("a", "b").alias(KEY))
-        .agg(F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"), F.count("*").alias("more"))
+        .agg(
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("more_logs"),
+            F.count("n").alias("more"),
+            F.sum(F.log10((1 - SPELLED) * whole + SPELLED * F.pow(F.lit(10.0), F.col("chance").cast("double")))).alias("more_score"),
+        )
     )
     return (
         rows.join(seldom, KEY, "left")
@@ -251,9 +249,9 @@ def score_texts(spark: SparkSession, docs: DataFrame, learns: Column) -> DataFra
             (
                 F.col("logs")
                 + F.coalesce(F.col("more_logs") / F.col("copies"), F.lit(0.0))
-                - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))
+                - F.col("n_tokens") * F.log10(F.lit(scale))
             ).alias("base_score"),
-            "score",
+            (F.col("score") + F.coalesce(F.col("more_score") / F.col("copies"), F.lit(0.0))).alias("score"),
         )
     )
 
