@@ -65,7 +65,7 @@ def count(docs: DataFrame) -> DataFrame:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in slices(batches, most=16 << 20):
+        for batch in slices(batches, most=4 << 20):
             texts = utf8(batch.column("text"))
             words, _ = word_hashes(hashes, texts)
             grams, counted, _ = symbols(texts)
@@ -109,7 +109,7 @@ def tree(sequences: DataFrame, total: int) -> DataFrame:
 class SuffixTree:
     """The tree in sorted arrays; it gives log10 probabilities of sequences of symbols."""
 
-    SLOTS = 20
+    SLOTS = 21
 
     def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
         self.levels = []
