@@ -12,11 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlens.llm.texts import KEY, keep_rows, read_documents, row_key, slices, utf8
+from aidlens.llm.texts import KEY, read_documents, row_key, slices, utf8
 
 SAMPLE = 4000  # rows to learn from, at most, drawn evenly from all labelled rows
 SAMPLE_CHARS = 1000  # of each of them, from the start
@@ -24,6 +26,8 @@ BUCKETS, WIDTH = 1 << 15, 16
 LENGTHS = (2, 3, 4)  # bytes of a subword
 LOST, MARGIN = 0.001, 0.4  # share of good texts below the bound for rejection, before it is lowered to this part
 
+LETTER = regex.compile(r"\p{L}")
+
 # Letters keep their value in lower case, bytes of other letters than A-Z too; all else is a gap.
 LETTERS = np.zeros(256, np.uint8)
 LETTERS[ord("a") : ord("z") + 1] = LETTERS[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
@@ -148,8 +152,22 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def in_known_languages(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in a language that their own labels teach; all columns stay."""
-    return keep_rows(docs, identify(docs, train(docs)).where("not rejected"))
+    """The rows of ``docs`` in a language that their own labels teach; all columns stay.
+
+    Texts without a letter go, and so do those that fit no language well.
+    """
+    model = train(docs)
+
+    @F.pandas_udf("boolean")
+    def fits(texts: pd.Series) -> pd.Series:
+        known = np.zeros(len(texts), bool)
+        for start in range(0, len(texts) if model.langs else 0, 500):
+            part = [text or "" for text in texts[start : start + 500]]
+            letters = np.array([LETTER.search(text) is not None for text in part])
+            known[start : start + 500] = letters & (model.fit([text.encode() for text in part]) >= model.bound)
+        return pd.Series(known)
+
+    return docs.where(fits("text"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aidlens.llm.steps import written
 from aidlens.llm.texts import KEY, read_documents, row_key, slices, utf8
@@ -186,10 +187,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -
 
     A word goes if it is in a window of ``window`` words (between white space, unchanged) that
     also starts at another place, in the same document or in another; windows are judged on the
-    input. A null text has no words and stays null; copies of a row repeat each other. Other
-    columns of ``docs`` are left out. Columns: doc_id, row_key__, text, n_words, n_removed.
+    input. A null text has no words and stays null; copies of a row repeat each other. All columns
+    of ``docs`` stay as they were in the struct ``others``, without the text. Columns: others,
+    text, n_words, n_removed.
     """
-    keyed = docs.select("doc_id", row_key().alias(KEY), "text")
+    others = F.struct(*[f"`{name}`" for name in docs.columns if name != "text"]).alias("others")
+    keyed = docs.select(others, row_key().alias(KEY), "text")
     rows = index(keyed, window)
     # The column ``odd`` repeats one bit of a key: with it, Spark can split the rows of a frequent key.
     odd = (F.col("anchor") % 2).alias("odd")
@@ -236,15 +239,21 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -
                     gone[-1] = int((removed[:, 1] - removed[:, 0]).sum())
                     texts[row] = without(text, removed)
             columns = [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(gone, pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column(KEY), *columns], ["doc_id", KEY, "text", "n_words", "n_removed"])
+            yield pa.RecordBatch.from_arrays([batch.column("others"), *columns], ["others", "text", "n_words", "n_removed"])
 
-    schema = f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, {KEY} struct<a: long, b: long>, text string, n_words long, n_removed long"
+    schema = StructType([keyed.schema["others"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
     return keyed.join(covers, KEY, "left").mapInArrow(cut, schema)
 
 
+def without_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` with the same rows and columns, their texts less all passages that occur elsewhere."""
+    left = remove_repeats(spark, docs, window)
+    return left.select(*["text" if name == "text" else f"others.`{name}`" for name in docs.columns])
+
+
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each text of ``documents`` without repeated passages, as a digest of its words."""
     words = F.btrim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     kept = F.sha2(F.encode(F.coalesce(words, F.lit("")), "UTF-8"), 256)
-    left = remove_repeats(spark, read_documents(spark, tables_dir))
-    return left.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+    left = remove_repeats(spark, read_documents(spark, tables_dir).select("doc_id", "text"))
+    return left.select("others.doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
