@@ -114,12 +114,13 @@ class Model:
 def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn from at most ``sample`` rows of ``docs`` that have a text and a ``lang``.
 
-    They are those with the smallest hash of their text, so they come evenly from all rows.
+    They are drawn evenly from all such rows, by a hash of id and text.
     """
-    labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(
-        F.xxhash64("text").alias("hash"), F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang"
-    )
-    rows = labelled.orderBy("hash", "lang").limit(sample).collect()
+    labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    part = min(1.0, 0.9 * sample / max(1, labelled.count()))
+    drawn = labelled.where(F.abs(F.xxhash64("doc_id", "text") % 1_000_000_007) <= part * 1_000_000_007)
+    rows = drawn.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang").limit(sample).collect()
+    rows.sort()
     return Model([row["text"].encode() for row in rows], [row["lang"] for row in rows])
 
 
