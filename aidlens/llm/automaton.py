@@ -144,7 +144,7 @@ class MergeRules:
     def may_follow(self, left: int, right: int) -> bool:
         answer = self.known.get((left, right))
         if answer is None:
-            if len(self.known) > 300_000:
+            if len(self.known) > 600_000:
                 self.known.clear()
             answer = self.known[left, right] = self.resolve(left, right)
         return answer

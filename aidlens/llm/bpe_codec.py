@@ -42,7 +42,7 @@ def byte_letters() -> dict[str, int]:
 class Codec:
     """Encoder and decoder of one vocabulary; ids are little-endian unsigned 32-bit integers."""
 
-    def __init__(self, vocabulary: bytes, most_words: int = 250_000):
+    def __init__(self, vocabulary: bytes, most_words: int = 200_000):
         spec = json.loads(vocabulary)
         letters, ids = byte_letters(), spec["model"]["vocab"]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -80,7 +80,7 @@ class Codec:
         first, rest = spaced_parts(text)
         if len(self.words) > self.words.most:
             self.words.clear()
-        if len(self.recent) > 50_000:
+        if len(self.recent) > 80_000:
             self.recent.clear()
         return self.encode_part(first) + b"".join(map(self.words.__getitem__, rest))
 
