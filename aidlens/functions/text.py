@@ -35,12 +35,12 @@ MISSING_TOKENS = (
 )
 
 # A plain decimal number: optional minus, digits, optional dot followed by digits.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Year-month-day with hyphens; month and day may lack their leading zero.
-LOOSE_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+LOOSE_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Year-month-day with hyphens and zero padding.
-PADDED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PADDED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 MONEY_TYPE = "decimal(18,2)"
 

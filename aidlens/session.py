@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -74,7 +75,9 @@ def job_folder(spark: SparkSession, source_dir: str, job: str) -> str:
     """A stable folder for ``job`` run on the tables of ``source_dir``.
 
     The same inputs always map to the same folder, so a job that is stopped and run
-    again finds what it already committed.
+    again finds what it already committed. A path with a scheme is taken as it is; a plain
+    path counts from the working directory.
     """
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    named = source_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", source_dir) else os.path.abspath(source_dir)
+    digest = hashlib.sha1(named.encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/aidlens/{LAYOUT}/{digest}/{job}"

@@ -58,6 +58,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+REFERENCE_TABLES = ("geo_regions", "geo_departments", "naf_sectors")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw Parquet table of ``tables_dir`` with its fixed schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(tables_dir, name))
@@ -67,9 +70,12 @@ def read_csv_text(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a CSV export with a header, every column as text, and bind its columns by name.
 
     Columns missing from the file come back as NULL; extra columns are ignored.
-    Empty fields read as NULL, which the missing-value rules treat alike.
+    Empty fields read as NULL, which the missing-value rules treat alike. Quotes inside
+    quoted fields are doubled. Only the small reference tables may hold line breaks
+    inside quotes: reading those keeps Spark from splitting a file.
     """
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    options = {"header": True, "encoding": "UTF-8", "escape": '"', "multiLine": name in REFERENCE_TABLES}
+    raw = spark.read.options(**options).csv(path)
     fields = [f.strip().split(" ") for f in RAW_SCHEMAS[name].split(",")]
     present = set(raw.columns)
     return raw.select(
