@@ -9,9 +9,6 @@ to the batch log. A batch counts as loaded only once its record exists, so:
 - a stop before the record leaves an orphan folder nobody reads, and the batch
   is written again (to a new folder) on the next run: nothing is lost or doubled;
 - a batch already recorded is skipped: a rerun never repeats it.
-
-The raw extracts are ordered by arrival, so the per-batch filter on the arrival
-time prunes Parquet row groups by their min/max statistics.
 """
 
 from __future__ import annotations
