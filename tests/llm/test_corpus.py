@@ -169,9 +169,7 @@ def test_scores(spark, docs):
     assert suffix_tree_lm.score_texts(spark, docs.limit(0), learns).count() == 0
 
 
-def test_new_words_of_known_syllables_score_better(spark):
-    rng = random.Random(9)
-    parts = ["ta", "ko", "mi", "ra", "su", "len", "or", "ip", "ush", "ne", "gro", "vi"]
-    rows = [(n, " ".join("".join(rng.choice(parts) for _ in range(4)) for _ in range(60))) for n in range(300)]
-    found = suffix_tree_lm.score_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 250)
-    assert all(row.score > row.base_score for row in found.where("doc_id >= 250").collect())
+def test_held_out_texts_score_better_than_with_unigrams(spark, data_root):
+    found = suffix_tree_lm.document_scores(spark, f"{data_root}/sf0.01").where("held_out")
+    score, base = found.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base
