@@ -1,24 +1,22 @@
-"""Incremental loads: new raw rows typed and appended batch by batch, resumable after a stop.
-
-Input rows are taken in batches of whole calendar days of their arrival time
-(``recu_le`` for payments, ``publie_le`` for snapshots), oldest first. Each
-batch is typed by the ingest rules and written, valid and rejected rows
-together, to its own new folder; then one record naming that folder is appended
-to the batch log. A batch counts as loaded only once its record exists, so:
-
-- a stop before the record leaves an orphan folder nobody reads, and the batch
-  is written again (to a new folder) on the next run: nothing is lost or doubled;
-- a batch already recorded is skipped: a rerun never repeats it.
+"""Incremental loads: new raw rows typed and appended by arrival day, resumable after a stop.
+
+Input rows are taken by the whole calendar day of their arrival time (``recu_le``
+for payments, ``publie_le`` for snapshots). The log keeps, for each loaded day, how
+many rows the input held and the folder that its typed and rejected rows were written to.
+
+- A day that is logged with the same number of rows is skipped: a rerun repeats nothing.
+- A day whose number of rows has changed is written again, whole, to a new folder, which
+  takes the place of the earlier one: a day loaded while half of it had arrived is completed.
+- A day that has left the input since stays loaded.
+- A stop before the log entry leaves an orphan folder that nobody reads; the next run
+  writes those days again.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.plans.load import (
@@ -32,96 +30,81 @@ from aidlens.plans.load import (
 from aidlens.session import job_folder
 from aidlens.sources import ingest
 from aidlens.sources.catalog import Catalog
+from aidlens.sources.store import new_version, read_records
+
+LOG_SCHEMA = "day string, n_rows bigint, version string"
+NO_DAY = "none"  # rows without an arrival time are one "day" of their own
 
-LOG_SCHEMA = "batch_id string, path string"
-DAYS_PER_BATCH = 30
 
+def arrival_day(column: str) -> Column:
+    """The calendar day of an arrival time as text."""
+    return F.coalesce(F.to_date(column).cast("string"), F.lit(NO_DAY))
 
-class BatchLog:
-    """The append-only record of the loaded batches of one incremental table."""
+
+class DayTable:
+    """Typed rows by arrival day, with the log of the days loaded."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def entries(self) -> list[dict]:
-        """(batch_id, path) of every recorded batch."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.folder}/_batches")
-        except AnalysisException:
-            return []
-        return [r.asDict() for r in log.collect()]
-
-    def record(self, batch_id: str, path: str) -> None:
-        row = self.spark.createDataFrame([(batch_id, path)], LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").json(f"{self.folder}/_batches")
-
-
-def arrival_days(raw: DataFrame, column: str) -> list[_dt.date]:
-    """Distinct calendar days of ``column``, oldest first (bounded by the time span, not the row count)."""
-    days = raw.select(F.to_date(column).alias("d")).where(F.col("d").isNotNull()).distinct().orderBy("d")
-    return [r["d"] for r in days.collect()]
-
-
-def day_batches(days: list[_dt.date], days_per_batch: int) -> list[tuple[_dt.date, _dt.date]]:
-    """Consecutive calendar windows of ``days_per_batch`` days holding at least one arrival day."""
-    if not days:
-        return []
-    origin = days[0]
-    windows: dict[int, list[_dt.date]] = {}
-    for d in days:
-        windows.setdefault((d - origin).days // days_per_batch, []).append(d)
-    return [
-        (origin + _dt.timedelta(days=k * days_per_batch), origin + _dt.timedelta(days=(k + 1) * days_per_batch - 1))
-        for k in sorted(windows)
-    ]
+    def log(self) -> list[tuple[str, int, str]]:
+        """(day, n_rows, version) of every load of a day, oldest load first."""
+        records = read_records(self.spark, f"{self.folder}/_days", LOG_SCHEMA)
+        return [] if records is None else sorted(map(tuple, records.collect()), key=lambda entry: entry[2])
+
+    def append(self, rows: DataFrame, arrival: str, counts: dict[str, int], before_log: Callable | None = None) -> None:
+        """Write the days of ``counts`` in one pass, then log them together."""
+        version = new_version()
+        # Rebalancing gives a day few files, and splits a day that is much larger than others.
+        by_day = rows.withColumn("_day", arrival_day(arrival)).hint("rebalance", "_day")
+        by_day.write.mode("errorifexists").partitionBy("_day").parquet(f"{self.folder}/data/{version}")
+        if before_log is not None:
+            before_log(sorted(counts))
+        entries = self.spark.createDataFrame([(day, n, version) for day, n in counts.items()], LOG_SCHEMA)
+        entries.coalesce(1).write.mode("append").json(f"{self.folder}/_days")
+
+    def read(self, schema, loads: list[tuple[str, str]] | None = None) -> DataFrame:
+        """Rows of the newest load of every day, or of the given (day, version) loads."""
+        if loads is None:
+            loads = list({day: version for day, _, version in self.log()}.items())
+        if not loads:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.folder}/data/{version}/_day={day}" for day, version in sorted(loads)]
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def load_incrementally(
     raw: DataFrame,
     arrival: str,
     stage: Callable[[DataFrame], DataFrame],
+    stored_arrival: str,
     folder: str,
-    days_per_batch: int = DAYS_PER_BATCH,
-    after_write: Callable[[str], None] | None = None,
+    days_per_batch: int | None = None,
+    after_write: Callable[[list[str]], None] | None = None,
+    after_batch: Callable[[list[str]], None] | None = None,
 ) -> DataFrame:
-    """Type and append ``raw`` batch by batch into ``folder``; return every loaded row (stored layout).
-
-    Each batch folder is flat Parquet (``status`` is a column), so all recorded
-    folders are read by one scan.
+    """Type and store the days of ``raw`` that are new or changed; return every loaded row (stored layout).
 
-    ``stage`` turns raw rows into the stored layout. ``after_write`` is called
-    with the batch id after its data is written and before it is recorded (a
-    stop there is the worst case a restart must handle).
+    ``stage`` turns raw rows into the stored layout, where the arrival time is called
+    ``stored_arrival``. All open days are written in one pass over the input, or, with
+    ``days_per_batch``, oldest first in passes of so many days, each logged when it is
+    written: a long backlog then resumes where it stopped. ``after_write`` is called with
+    the days of a batch before they are logged, ``after_batch`` after that.
     """
-    spark = raw.sparkSession
-    log = BatchLog(spark, folder)
-    loaded = {e["batch_id"] for e in log.entries()}
-    day = F.to_date(arrival)
-    # Rows without an arrival day would never fall in a day batch; they form one batch of their own.
-    batches: list[tuple[str, F.Column]] = [
-        (f"{first.isoformat()}..{last.isoformat()}", day.between(F.lit(first), F.lit(last)))
-        for first, last in day_batches(arrival_days(raw, arrival), days_per_batch)
-    ]
-    batches.append(("no-arrival-day", day.isNull()))
-    for batch_id, cond in batches:
-        if batch_id in loaded:
-            continue
-        rows = stage(raw.where(cond))
-        path = f"{folder}/data/{batch_id}-{uuid.uuid4().hex[:8]}"
-        rows.write.mode("errorifexists").parquet(path)
-        if after_write is not None:
-            after_write(batch_id)
-        log.record(batch_id, path)
-    return read_loaded(spark, folder, stage(raw.limit(0)).schema)
-
-
-def read_loaded(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Every row of the recorded batches of ``folder``."""
-    paths = sorted({e["path"] for e in BatchLog(spark, folder).entries()})
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+    table = DayTable(raw.sparkSession, folder)
+    loaded = {day: n for day, n, _ in table.log()}
+    # One row per calendar day: bounded by the time span of the input, not by its size.
+    counts = dict(map(tuple, raw.groupBy(arrival_day(arrival)).count().collect()))
+    pending = sorted(day for day, n in counts.items() if loaded.get(day) != n)
+    size = days_per_batch or len(pending) or 1
+    for start in range(0, len(pending), size):
+        days = pending[start : start + size]
+        rows = raw if len(days) == len(counts) else raw.where(arrival_day(arrival).isin(days))
+        table.append(stage(rows), stored_arrival, {day: counts[day] for day in days}, after_write)
+        if after_batch is not None:
+            after_batch(days)
+    return table.read(stage(raw).schema)
 
 
 def incremental_payments(spark: SparkSession, tables_dir: str, folder: str, **kwargs) -> DataFrame:
@@ -130,7 +113,7 @@ def incremental_payments(spark: SparkSession, tables_dir: str, folder: str, **kw
     def stage(df: DataFrame) -> DataFrame:
         return stage_payments(ingest.classify_payments(df, cat.anchor_year))
 
-    return load_incrementally(cat.raw("fds_payments"), "recu_le", stage, folder, **kwargs)
+    return load_incrementally(cat.raw("fds_payments"), "recu_le", stage, "recu_le", folder, **kwargs)
 
 
 def incremental_snapshots(spark: SparkSession, tables_dir: str, folder: str, **kwargs) -> DataFrame:
@@ -139,11 +122,11 @@ def incremental_snapshots(spark: SparkSession, tables_dir: str, folder: str, **k
     def stage(df: DataFrame) -> DataFrame:
         return stage_snapshots(ingest.classify_snapshots(df))
 
-    return load_incrementally(cat.raw_snapshots(), "publie_le", stage, folder, **kwargs)
+    return load_incrementally(cat.raw_snapshots(), "publie_le", stage, "published", folder, **kwargs)
 
 
 def incremental_payments_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load payment lines batch by batch of arrival days, resuming after a stop; return the typed table."""
+    """Load the payment lines of new or changed arrival days, resuming after a stop; return the typed table."""
     stored = incremental_payments(spark, tables_dir, job_folder(spark, tables_dir, "payments_incremental"))
     return stored_payment_facts(stored)
 
@@ -155,7 +138,7 @@ def incremental_payments_quarantine(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def incremental_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load snapshot publications batch by batch of publication days, resuming after a stop."""
+    """Load the snapshots of new or changed publication days, resuming after a stop; return the typed table."""
     stored = incremental_snapshots(spark, tables_dir, job_folder(spark, tables_dir, "snapshots_incremental"))
     return stored_snapshot_facts(stored)
 

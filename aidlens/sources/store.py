@@ -28,6 +28,16 @@ from pyspark.sql.types import StructType
 COMMIT_SCHEMA = "version string, committed_at timestamp, table_schema string, partition_by string, meta string"
 
 
+def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The JSON records under ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def new_version() -> str:
     """A version id that sorts by creation time."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -40,10 +50,7 @@ class VersionedTable:
         self._current: dict | None = None
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/_commits")
-        except AnalysisException:
-            return None
+        return read_records(self.spark, f"{self.path}/_commits", COMMIT_SCHEMA)
 
     def current(self) -> dict | None:
         """The newest commit record, or None before the first publish.

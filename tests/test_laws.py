@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aidlens.plans import incremental, load, reports, series
-from aidlens.plans.load import stored_payment_facts, stored_payment_quarantine
+from aidlens.plans.load import stage_payments, stored_payment_facts, stored_payment_quarantine
 from aidlens.plans.snapshots import current_snapshots, current_table, merge_batch, upsert_snapshots
+from aidlens.sources import ingest
 from aidlens.sources.catalog import Catalog
 from aidlens.sources.store import VersionedTable
 
@@ -68,25 +69,51 @@ class Stop(Exception):
     pass
 
 
+def same_content(got, expected):
+    return got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
 def test_incremental_load_resumes_after_a_stop(spark, odd_dir):
     folder = fresh_folder()
     seen = []
 
-    def stop_on_third(batch_id):
-        seen.append(batch_id)
+    def stop_on_third(days):
+        seen.append(days)
         if len(seen) == 3:
-            raise Stop(batch_id)
+            raise Stop(days)
 
     with pytest.raises(Stop):
         incremental.incremental_payments(spark, odd_dir, folder, days_per_batch=60, after_write=stop_on_third)
-    stored = incremental.incremental_payments(spark, odd_dir, folder, days_per_batch=60)
+    stored = incremental.incremental_payments(spark, odd_dir, folder)
     facts, quarantine = stored_payment_facts(stored), stored_payment_quarantine(stored)
-    expected = Catalog(spark, odd_dir).payments()
-    assert facts.exceptAll(expected).count() == 0 and expected.exceptAll(facts).count() == 0
+    assert same_content(facts, Catalog(spark, odd_dir).payments())
     assert facts.count() + quarantine.count() == Catalog(spark, odd_dir).raw("fds_payments").count()
-    # A third run finds every batch recorded and repeats none.
-    again = incremental.incremental_payments(spark, odd_dir, folder, days_per_batch=60)
-    assert again.count() == stored.count()
+    # Another run finds every day logged and writes none.
+    again = incremental.incremental_payments(spark, odd_dir, folder, after_write=stop_on_third)
+    assert len(seen) == 3 and again.count() == stored.count()
+
+
+def test_incremental_load_follows_an_input_that_changes(spark, odd_dir):
+    raw = Catalog(spark, odd_dir).raw("fds_payments")
+    folder, written = fresh_folder(), []
+
+    def load(rows):
+        def stage(df):
+            return stage_payments(ingest.classify_payments(df))
+
+        return incremental.load_incrementally(rows, "recu_le", stage, "recu_le", folder, after_write=written.append)
+
+    days = sorted(r[0] for r in raw.select(F.to_date("recu_le")).where("recu_le is not null").distinct().collect())
+    middle = days[len(days) // 2]
+    day = F.to_date("recu_le")
+    # First only half of the middle day has arrived; then all days; then the oldest ones have left the input.
+    load(raw.where((day < F.lit(middle)) | ((day == F.lit(middle)) & (F.hour("recu_le") < 12))))
+    full = load(raw)
+    assert full.count() == raw.count()
+    assert same_content(stored_payment_facts(full), Catalog(spark, odd_dir).payments())
+    writes = len(written)
+    later = load(raw.where(day >= F.lit(days[10])))
+    assert len(written) == writes and later.count() == raw.count()
 
 
 def test_upsert_resumes_and_ignores_a_merged_batch(spark, odd_dir):
