@@ -40,7 +40,7 @@ JOBS: dict[str, Job] = _collect(
                "department_label_conflicts", "territory_reconciliation", "inconsistent_region_codes",
                "redelivered_payment_lines", "quarantine_summary")),
     (snapshots, ("snapshot_upsert", "snapshot_corrections", "snapshot_publication_delay", "office_level_increments",
-                 "gap_filled_stock", "stock_decreases", "latest_stock_by_department",
+                 "gap_filled_stock", "office_reporting_gaps", "stock_decreases", "latest_stock_by_department",
                  "programme_totals_by_department", "snapshot_series_all_sectors", "ranking_method_comparison")),
     (approx, ("approx_payment_quantiles", "approx_distinct_offices", "approx_top_departments",
               "arrival_lag_percentiles")),

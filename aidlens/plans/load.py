@@ -153,9 +153,10 @@ def payments_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payments_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type the raw payment lines, write facts and quarantine, return the rejected lines with reasons."""
-    table = load_payments(Catalog(spark, tables_dir).classified_payments(), payments_table(spark, tables_dir))
-    return stored_payment_quarantine(table.read())
+    """Write the payment lines that can't be typed, with reasons, to a table of their own and return it."""
+    table = VersionedTable(spark, job_folder(spark, tables_dir, "payments_quarantine"))
+    table.publish(ingest.payment_quarantine(Catalog(spark, tables_dir).classified_payments()))
+    return table.read()
 
 
 def snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,9 +166,10 @@ def snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type the snapshot feeds and return the rows set aside, with their reason."""
-    table = load_snapshots(Catalog(spark, tables_dir).classified_snapshots(), snapshots_table(spark, tables_dir))
-    return stored_snapshot_quarantine(table.read())
+    """Write the snapshot rows that can't be typed, with reasons, to a table of their own and return it."""
+    table = VersionedTable(spark, job_folder(spark, tables_dir, "snapshot_quarantine"))
+    table.publish(ingest.snapshot_quarantine(Catalog(spark, tables_dir).classified_snapshots()))
+    return table.read()
 
 
 GEOGRAPHY_LOAD_SQL = """

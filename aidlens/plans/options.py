@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aidlens.sources.catalog import Catalog
-from aidlens.sources.dimensions import geography
 
 
 def region_choices(geo: DataFrame) -> DataFrame:
@@ -23,37 +22,35 @@ def region_choices(geo: DataFrame) -> DataFrame:
     )
 
 
-def department_choices(departments: DataFrame) -> DataFrame:
+def department_choices(departments: DataFrame, order: Column) -> DataFrame:
     """(value, label, position) per department code.
 
-    The label is that of the code's first row in file order; the position is the
+    The label is that of the code's first row by ``order``; the position is the
     rank of the code in text order.
     """
-    ordered = departments.select("dep", "libelle", F.monotonically_increasing_id().alias("_row"))
+    ordered = departments.select("dep", "libelle", order.alias("_row"))
     per_dep = ordered.groupBy("dep").agg(F.min_by("libelle", "_row").alias("label"))
     w = Window.orderBy("dep")
     return per_dep.select(F.col("dep").alias("value"), "label", F.row_number().over(w).cast("int").alias("position"))
 
 
-def options(departments: DataFrame, regions: DataFrame, level: str) -> DataFrame:
+def options(cat: Catalog, level: str) -> DataFrame:
     """Choices of one level; levels other than regional and departemental have none."""
     if level == "regional":
-        return region_choices(geography(departments, regions))
+        return region_choices(cat.geography())
     if level == "departemental":
-        return department_choices(departments)
-    return departments.sparkSession.createDataFrame([], "value string, label string, position int")
+        return department_choices(cat.departments(), cat.file_order())
+    return cat.spark.createDataFrame([], "value string, label string, position int")
 
 
 def region_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The regions a user can pick, with label and display order."""
-    cat = Catalog(spark, tables_dir)
-    return options(cat.departments(), cat.regions(), "regional")
+    return options(Catalog(spark, tables_dir), "regional")
 
 
 def department_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The departments a user can pick, with label and display order."""
-    cat = Catalog(spark, tables_dir)
-    return options(cat.departments(), cat.regions(), "departemental")
+    return options(Catalog(spark, tables_dir), "departemental")
 
 
 REGION_OPTIONS_SQL = """

@@ -4,8 +4,8 @@ Each office publishes, per snapshot date and sector, its running total since the
 start. The same (office, date, sector) key can be published again later (a
 correction) or delivered twice (a copy). ``current_snapshots`` keeps one row per
 key: the latest publication, then a non-NULL amount, then the largest amount.
-``upsert_snapshots`` maintains that table incrementally in a stored, versioned
-table, merging one batch of publications at a time.
+``merge_days`` keeps that table up to date in a stored, versioned table from the
+publication days loaded since; ``merge_batch`` does so for a stream.
 
 Per-office views (increments, gap filling, decreases, latest stock) partition by
 (programme, office, sector): many small groups, no hot key.
@@ -13,17 +13,17 @@ Per-office views (increments, gap filling, decreases, latest stock) partition by
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from aidlens.plans.incremental import DayTable, incremental_snapshots
+from aidlens.plans.load import stored_snapshot_facts
 from aidlens.session import job_folder
 from aidlens.sources.catalog import Catalog
 from aidlens.sources.dimensions import department_codes
 from aidlens.sources.ingest import PAYMENT_FACTS_SQL, SNAPSHOT_FACTS_SQL
-from aidlens.sources.store import PartitionedTable, VersionedTable
+from aidlens.sources.store import PartitionedTable
 
 KEY = ("programme", "office", "period", "sector")
 VALUES = ("reg", "dep", "amount", "n_files", "published")
@@ -67,12 +67,6 @@ def current_snapshots(facts: DataFrame, cluster_by: tuple[str, ...] = ()) -> Dat
 OFFICE_SERIES = ("programme", "office", "sector")
 
 
-def merge_current(state: DataFrame, batch_facts: DataFrame) -> DataFrame:
-    """The current-snapshot table after merging a batch of typed facts into ``state``."""
-    incoming = current_snapshots(batch_facts)
-    return _reduce(state.select(*CURRENT_COLUMNS).unionByName(incoming), F.sum("n_versions"))
-
-
 def empty_current(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [],
@@ -86,80 +80,89 @@ def current_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, ("programme", "_month"))
 
 
-def merge_batch(table: PartitionedTable, batch_facts: DataFrame, batch_id: str, note: str | None = None) -> bool:
-    """Merge one batch into the stored table, once: a batch id already merged changes nothing.
+def _with_key(facts: DataFrame) -> DataFrame:
+    """Rows that have a key, with the month of their snapshot date."""
+    keyed = facts.where(F.col("period").isNotNull() & F.col("sector").isNotNull())
+    return keyed.withColumn("_month", F.trunc("period", "month"))
+
+
+def _touched(facts: DataFrame) -> list[tuple]:
+    """The (programme, month) partitions that ``facts`` belong to: bounded by the time span."""
+    return [tuple(row) for row in _with_key(facts).select("programme", "_month").distinct().collect()]
+
+
+def merge_batch(table: PartitionedTable, batch_facts: DataFrame, epoch: int, note: str | None = None) -> bool:
+    """Merge one micro-batch of a stream into the stored table; an epoch merged before changes nothing.
 
-    Only the (programme, period month) partitions the batch touches are read,
-    merged and written again; the new partitions, the manifest and the merged
-    batch id are committed together, so a stop before the commit leaves the
-    previous state untouched. ``note`` (for example where the batch's rejected
-    rows were written) is kept in the commit under the batch id. Returns True
-    when the batch was merged now.
+    Only the partitions the batch touches are read, merged and written again. They are
+    committed together with the epoch, so a stop before the commit leaves the previous state
+    untouched. ``note`` (for example where the rejected rows were written) is kept in the commit.
+    Returns True when the batch was merged now.
     """
-    meta = table.meta()
-    merged = meta.get("merged", [])
-    notes = meta.get("notes", {})
-    if batch_id in merged:
+    if epoch <= table.meta().get("epoch", -1):
         return False
-    month = F.trunc("period", "month")
-    keyed = batch_facts.where(F.col("period").isNotNull() & F.col("sector").isNotNull())
-    touched = [tuple(r) for r in keyed.select("programme", month.alias("_month")).distinct().collect()]
+    touched = _touched(batch_facts)
     incoming = current_snapshots(batch_facts)
-    if merged:
-        state = table.read_partitions(touched)
-    else:
-        state = empty_current(table.spark).withColumn("_month", F.trunc("period", "month"))
-    rows = _reduce(state.drop("_month").unionByName(incoming), F.sum("n_versions"))
-    if note is not None:
-        notes = {**notes, batch_id: note}
-    table.replace_partitions(
-        rows.withColumn("_month", month), touched, meta={"merged": [*merged, batch_id], "notes": notes}
-    )
+    if table.current() is not None:
+        incoming = _reduce(table.read_partitions(touched).drop("_month").unionByName(incoming), F.sum("n_versions"))
+    table.replace_partitions(_with_key(incoming), touched, meta={"epoch": epoch, "note": note})
     return True
 
 
-def publication_batches(facts: DataFrame, unit: str = "month", column: str = "published") -> list[_dt.datetime]:
-    """Start of each publication period (calendar ``unit``) present in ``facts``, oldest first.
+def merge_days(table: PartitionedTable, loaded: DayTable, schema: StructType) -> list[tuple]:
+    """Merge the publication days loaded since the last merge; return the partitions rewritten.
 
-    The list is bounded by the time span of the feeds, not by their size.
-    """
-    starts = facts.select(F.date_trunc(unit, column).alias("b")).distinct().orderBy("b")
-    if "_batch" in facts.columns:
-        starts = facts.select(F.col("_batch").alias("b")).distinct().orderBy("b")
-    return [r["b"] for r in starts.collect()]
-
-
-def upsert_snapshots(
-    facts: DataFrame,
-    table: PartitionedTable,
-    unit: str = "month",
-    after_batch: Callable[[str], None] | None = None,
-) -> PartitionedTable:
-    """Merge ``facts`` into ``table`` one publication period at a time, oldest first.
-
-    The typed facts are first written once to a staging table partitioned by
-    publication period, so each batch reads only its own partition. Batches
-    already merged (after a stop) are skipped, so running again resumes from the
-    last merged batch. ``after_batch`` is called with each merged batch id.
+    Each (programme, month) that such a day touches is built again from all its loaded rows.
+    So the result doesn't depend on how the days were split or ordered, and a day that was
+    loaded again because it had grown counts once. The newest load merged is committed with the
+    partitions: a stopped merge starts again from there, and without new loads nothing is written.
     """
-    staging = VersionedTable(table.spark, f"{table.path}/_staging")
-    staging.publish(facts.withColumn("_batch", F.date_trunc(unit, "published")), partition_by=("_batch",))
-    staged = staging.read()
-    for start in publication_batches(staged, unit):
-        batch_id = f"{unit}:{start.isoformat()}"
-        batch = staged.where(F.col("_batch") == F.lit(start)).drop("_batch")
-        if merge_batch(table, batch, batch_id) and after_batch is not None:
-            after_batch(batch_id)
-    return table
+    log = loaded.log()
+    merged = table.meta().get("merged_until", "")
+    days = {day for day, _, version in log if version > merged}
+    if not days:
+        return []
+    # Earlier loads of these days too: a row that has left its day must leave the table.
+    touched = _touched(stored_snapshot_facts(loaded.read(schema, [(day, at) for day, _, at in log if day in days])))
+    facts = _with_key(stored_snapshot_facts(loaded.read(schema)))
+    wanted = F.lit(False)
+    for programme in sorted({programme for programme, _ in touched}):
+        months = sorted(month for name, month in touched if name == programme)
+        # The plain range of dates lets the scan skip row groups.
+        dates = (F.col("period") >= F.lit(months[0])) & (F.col("period") <= F.last_day(F.lit(months[-1])))
+        wanted = wanted | ((F.col("programme") == programme) & dates & F.col("_month").isin(months))
+    rows = _with_key(current_snapshots(facts.where(wanted)))
+    table.replace_partitions(rows, touched, meta={"merged_until": log[-1][2]})
+    return touched
 
 
 def snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep one current row per office, snapshot date and sector in a stored table, merging month by month."""
+    """Keep one current row per office, snapshot date and sector in a stored table.
+
+    New or changed publication days are loaded first, then merged.
+    """
+    loaded = DayTable(spark, job_folder(spark, tables_dir, "snapshots_incremental"))
+    stored = incremental_snapshots(spark, tables_dir, loaded.folder)
     table = current_table(spark, job_folder(spark, tables_dir, "current_snapshots"))
-    upsert_snapshots(Catalog(spark, tables_dir).snapshots(), table)
+    merge_days(table, loaded, stored.schema)
     return table.read().select(*CURRENT_COLUMNS)
 
 
+def office_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many snapshot dates of its programme each office missed between its first and last report."""
+    facts = Catalog(spark, tables_dir).snapshots().where(F.col("period").isNotNull())
+    reports = facts.select("programme", "office", "period").distinct()
+    offices = reports.groupBy("programme", "office").agg(
+        F.min("period").alias("first_period"), F.max("period").alias("last_period"), F.count("*").alias("n_reported")
+    )
+    # One row per programme, holding its dates: Spark sees its size and broadcasts it.
+    dates = facts.groupBy("programme").agg(F.collect_set("period").alias("dates"))
+    due = F.size(F.filter("dates", lambda date: date.between(F.col("first_period"), F.col("last_period"))))
+    return offices.join(dates, "programme").select(
+        "programme", "office", "first_period", "last_period", "n_reported", (due - F.col("n_reported")).alias("n_missed")
+    )
+
+
 def snapshot_publication_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many days after each snapshot date its rows were published, per programme and date."""
     facts = Catalog(spark, tables_dir).snapshots().where(F.col("period").isNotNull())
@@ -212,34 +215,49 @@ def office_level_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gap_filled(current: DataFrame) -> DataFrame:
-    """Each office's value at every snapshot date of its programme between its first and last row.
+    """(programme, period, sector, stock, n_offices, n_carried) with each office's last value carried over gaps.
 
-    The value at a date is the amount of the office's latest row at or before it.
-    Snapshot dates are numbered per programme; each row covers the dates from its
-    own up to the one before its next row, generated with ``sequence``.
+    An office counts from its first to its last row of a sector. Its rows are reduced to what
+    they change on their date (amounts, first and last rows) and summed per sector and date.
+    Running totals over that small table give the stock, also on dates that the sector skipped.
     """
-    calendar = current.select("programme", "period").distinct()
-    calendar = calendar.withColumn("idx", F.row_number().over(Window.partitionBy("programme").orderBy("period")))
-    rows = current.join(calendar, ["programme", "period"])
-    w = Window.partitionBy("programme", "office", "sector").orderBy("idx")
-    rows = rows.withColumn("_upto", F.coalesce(F.lead("idx").over(w) - 1, F.col("idx")))
-    covered = rows.select(
-        "programme", "office", "sector", "amount", F.col("idx").alias("own_idx"),
-        F.explode(F.sequence(F.col("idx"), F.col("_upto"))).alias("idx"),
+    series = Window.partitionBy(*OFFICE_SERIES).orderBy("period")
+    rows = current.select(
+        "programme", "sector", "period", "amount",
+        F.lag("amount").over(series).alias("before"),
+        F.lead("period").over(series).isNull().alias("last"),
     )
-    return covered.join(calendar, ["programme", "idx"]).select(
-        "programme", "office", "sector", "period", "amount", (F.col("idx") > F.col("own_idx")).alias("carried")
+    changes = rows.groupBy("programme", "sector", "period").agg(
+        F.sum(F.col("amount") - F.coalesce("before", F.lit(0))).alias("change"),
+        F.coalesce(F.sum(F.when(F.col("last"), F.col("amount"))), F.lit(0)).alias("ended"),
+        F.count_if(F.col("before").isNull()).alias("n_first"),
+        F.count_if(F.col("last")).alias("n_last"),
+        F.count("*").alias("n_rows"),
     )
+    running = Window.partitionBy("programme", "sector").orderBy("period")
+    totals = changes.select(
+        "*",
+        F.sum(F.col("change") - F.col("ended")).over(running).alias("left"),
+        F.sum(F.col("n_first") - F.col("n_last")).over(running).alias("n_left"),
+        F.lead("period").over(running).alias("next"),
+        F.collect_set("period").over(Window.partitionBy("programme")).alias("dates"),
+    )
+    skipped = F.filter("dates", lambda date: (date > F.col("period")) & (date < F.col("next")))
+    dated = totals.withColumn("date", F.explode(F.concat(F.array("period"), skipped)))
+    own = F.col("date") == F.col("period")
+    return dated.select(
+        "programme",
+        F.col("date").alias("period"),
+        "sector",
+        (F.col("left") + F.when(own, F.col("ended")).otherwise(0)).cast("double").alias("stock"),
+        (F.col("n_left") + F.when(own, F.col("n_last")).otherwise(0)).alias("n_offices"),
+        (F.col("n_left") + F.when(own, F.col("n_last") - F.col("n_rows")).otherwise(0)).alias("n_carried"),
+    ).where(F.col("n_offices") > 0)
 
 
 def gap_filled_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """National running totals per sector with each office's last value carried over skipped snapshots."""
-    filled = gap_filled(_current_with_amount(Catalog(spark, tables_dir)))
-    return filled.groupBy("programme", "period", "sector").agg(
-        F.sum("amount").cast("double").alias("stock"),
-        F.count(F.lit(1)).alias("n_offices"),
-        F.count(F.when(F.col("carried"), F.lit(1))).alias("n_carried"),
-    )
+    return gap_filled(_current_with_amount(Catalog(spark, tables_dir)))
 
 
 def stock_decreases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,3 +445,12 @@ SELECT programme, period, COUNT(*) AS n_rows, CAST(MIN(delay) AS INTEGER) AS min
        AVG(delay) AS avg_delay_days, CAST(MAX(delay) AS INTEGER) AS max_delay_days,
        COUNT(*) FILTER (WHERE delay > 3) AS n_late
 FROM d GROUP BY 1, 2"""
+
+OFFICE_REPORTING_GAPS_SQL = f"""{_S},
+reported AS (SELECT DISTINCT programme, office, period FROM snapshots WHERE period IS NOT NULL),
+dates AS (SELECT DISTINCT programme, period FROM reported),
+offices AS (SELECT programme, office, MIN(period) AS first_period, MAX(period) AS last_period, COUNT(*) AS n_reported
+            FROM reported GROUP BY 1, 2)
+SELECT o.programme, o.office, first_period, last_period, n_reported, COUNT(*) - n_reported AS n_missed
+FROM offices o JOIN dates d ON d.programme = o.programme AND d.period BETWEEN first_period AND last_period
+GROUP BY 1, 2, 3, 4, 5"""

@@ -7,7 +7,7 @@ push filters and column pruning down into the Parquet scans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.sources import dimensions, ingest
@@ -34,6 +34,12 @@ class Catalog:
             return read_csv_text(self.spark, f"{self.tables_dir.rstrip('/')}/{name}.csv", name)
         return read_table(self.spark, self.tables_dir, name)
 
+    def file_order(self) -> Column:
+        """Sorts the rows of a small raw table as its files hold them."""
+        if self.fmt == "csv":  # one file, read in one piece
+            return F.monotonically_increasing_id()
+        return F.struct("_metadata.file_name", "_metadata.row_index")
+
     # dimensions
     def departments(self) -> DataFrame:
         return self.raw("geo_departments")

@@ -138,7 +138,9 @@ class PartitionedTable(VersionedTable):
         """Publish ``df`` as the new content of partitions ``keys`` (the values it holds); others stay."""
         keys = [self._key(k) for k in keys]
         version = new_version()
-        df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.path}/versions/{version}")
+        # Rebalanced first, so that a partition gets few files.
+        by_partition = df.hint("rebalance", *self.partition_by)
+        by_partition.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.path}/versions/{version}")
         parts = {**self.manifest(), **{k: version for k in keys}}
         record = (version, json.dumps(df.schema.jsonValue()), ",".join(self.partition_by), json.dumps({**(meta or {}), "parts": parts}))
         commit = self.spark.createDataFrame(

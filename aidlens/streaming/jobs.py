@@ -4,7 +4,7 @@ Sources are the raw extract folders, read as file streams: every new file
 (for example one daily extract) is picked up once. Rows are typed by the same
 column expressions as the batch ingest. Progress lives in each query's
 checkpoint folder under the shared folder, so a restarted query neither loses
-nor repeats input; sinks that merge into stored tables record the epochs they
+nor repeats input; sinks that merge into stored tables record the last epoch they
 merged and skip an epoch replayed after a stop.
 
 ``run_available`` processes everything available now and stops (the
@@ -28,25 +28,26 @@ from aidlens.sources.raw import RAW_SCHEMAS, SNAPSHOT_FEEDS
 from aidlens.sources.store import VersionedTable
 
 CLOSE_AFTER_DAYS = 35
+BATCH_BYTES = 64 << 30  # input files that one micro-batch takes, by their size
 
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the extract files ``<name>*.parquet`` of ``tables_dir`` with the table's fixed schema.
 
-    Each extract file (for example one daily delivery) is one micro-batch, oldest first.
+    A micro-batch takes files, oldest first, up to ``batch_bytes`` and at least one.
     """
     return (
         spark.readStream.schema(RAW_SCHEMAS[name])
         .option("basePath", tables_dir)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
     )
 
 
-def snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_stream(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The three snapshot feeds as one stream tagged by programme, office id as ``office``."""
     parts = [
-        read_stream(spark, tables_dir, table).select(
+        read_stream(spark, tables_dir, table, batch_bytes).select(
             F.lit(programme).alias("programme"), F.col(office).alias("office"),
             "date", "reg", "dep", "section_naf", "montant", "nombre", "publie_le",
         )
@@ -66,7 +67,7 @@ def run_available(query: StreamingQuery) -> None:
 # -- payments: weekly totals --------------------------------------------------
 
 
-def payments_stream_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payments_stream_weekly(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Weekly national payment totals per sector, kept up to date as payment lines arrive.
 
     A streaming aggregation (complete mode: late lines always count) publishes
@@ -74,7 +75,7 @@ def payments_stream_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     a file-sink quarantine, which Spark commits exactly once per batch.
     """
     folder = job_folder(spark, tables_dir, "payments_stream_weekly")
-    classified = ingest.classify_payments(read_stream(spark, tables_dir, "fds_payments"))
+    classified = ingest.classify_payments(read_stream(spark, tables_dir, "fds_payments", batch_bytes))
     totals = (
         ingest.payment_facts(classified)
         .where(F.col("sector").isNotNull())
@@ -162,7 +163,7 @@ def emitted_weeks(spark: SparkSession, table: VersionedTable) -> DataFrame | Non
     return spark.read.parquet(*paths)
 
 
-def payments_stream_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payments_stream_late_cutoff(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Weekly totals per sector that close 35 days after the week starts; later lines are counted apart.
 
     Each micro-batch is reduced to (week, sector) partial sums and merged into a
@@ -174,12 +175,12 @@ def payments_stream_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFra
     """
     folder = job_folder(spark, tables_dir, "payments_stream_late_cutoff")
     table = VersionedTable(spark, f"{folder}/weeks")
-    facts = ingest.payment_facts(ingest.classify_payments(read_stream(spark, tables_dir, "fds_payments")))
+    facts = ingest.payment_facts(ingest.classify_payments(read_stream(spark, tables_dir, "fds_payments", batch_bytes)))
     empty = cutoff_parts(ingest.valid_payments(spark.createDataFrame([], RAW_SCHEMAS["fds_payments"])))
 
     def merge(batch: DataFrame, epoch: int) -> None:
         meta = table.meta()
-        if epoch in meta.get("epochs", []):
+        if epoch <= meta.get("epoch", -1):
             return
         state = table.read() if meta else empty
         merged = _merge_cutoff(state, cutoff_parts(batch))
@@ -195,7 +196,7 @@ def payments_stream_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFra
             paths[str(epoch)] = path
         table.publish(
             merged,
-            meta={"epochs": [*meta.get("epochs", []), epoch], "emitted": sorted(emitted | set(newly)), "emitted_paths": paths},
+            meta={"epoch": epoch, "emitted": sorted(emitted | set(newly)), "emitted_paths": paths},
         )
 
     q = (
@@ -219,7 +220,7 @@ def payments_stream_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFra
 # -- snapshots: continuous upsert ---------------------------------------------
 
 
-def snapshot_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_stream_upsert(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Maintain the current-snapshot table as publications of the three programmes arrive.
 
     Each micro-batch is typed, its rejected rows are written to a new quarantine
@@ -229,15 +230,14 @@ def snapshot_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     folder = job_folder(spark, tables_dir, "snapshot_stream_upsert")
     table = current_table(spark, f"{folder}/current")
-    classified = ingest.classify_snapshots(snapshot_stream(spark, tables_dir))
+    classified = ingest.classify_snapshots(snapshot_stream(spark, tables_dir, batch_bytes))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"epoch:{epoch}"
-        if batch_id in table.meta().get("merged", []):
+        if epoch <= table.meta().get("epoch", -1):
             return
         quarantine_path = f"{folder}/quarantine/{epoch}-{uuid.uuid4().hex[:8]}"
         ingest.snapshot_quarantine(batch).write.mode("errorifexists").parquet(quarantine_path)
-        merge_batch(table, ingest.snapshot_facts(batch), batch_id, note=quarantine_path)
+        merge_batch(table, ingest.snapshot_facts(batch), epoch, note=quarantine_path)
 
     q = (
         classified.writeStream.foreachBatch(merge)

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from aidlens.__main__ import main
 from aidlens.jobs import JOBS
 
@@ -17,8 +19,17 @@ def test_cli_writes_result(spark, small_dir):
     assert spark.read.parquet(out).count() == JOBS["payments_national"](spark, small_dir).count()
 
 
+def test_territory_of_the_report(spark, small_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="aidlens-cli-"), "result")
+    assert main(["territory_report", small_dir, "--level", "regional", "--code", "41", "--out", out]) == 0
+    expected = JOBS["territory_report"](spark, small_dir, level="regional", code="41")
+    assert spark.read.parquet(out).exceptAll(expected).count() == 0 and expected.count() > 0
+    for wrong in (["payments_national", small_dir, "--code", "41"], ["territory_report", small_dir, "--level", "regional"]):
+        with pytest.raises(SystemExit):
+            main(wrong)
+
+
 def test_existing_output_folders_are_never_replaced(spark, small_dir):
-    import pytest
     from pyspark.errors import AnalysisException
 
     from aidlens.sources.raw import land_csv_exports

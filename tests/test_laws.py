@@ -7,8 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aidlens.plans import incremental, load, reports, series
-from aidlens.plans.load import stage_payments, stored_payment_facts, stored_payment_quarantine
-from aidlens.plans.snapshots import current_snapshots, current_table, merge_batch, upsert_snapshots
+from aidlens.plans.load import stage_payments, stage_snapshots, stored_payment_facts, stored_payment_quarantine
+from aidlens.plans.snapshots import CURRENT_COLUMNS, current_snapshots, current_table, merge_batch, merge_days
 from aidlens.sources import ingest
 from aidlens.sources.catalog import Catalog
 from aidlens.sources.store import VersionedTable
@@ -116,34 +116,35 @@ def test_incremental_load_follows_an_input_that_changes(spark, odd_dir):
     assert len(written) == writes and later.count() == raw.count()
 
 
-def test_upsert_resumes_and_ignores_a_merged_batch(spark, odd_dir):
-    facts = Catalog(spark, odd_dir).snapshots()
-    table = current_table(spark, fresh_folder())
-    merged = []
+def test_upsert_follows_days_that_grow(spark, odd_dir):
+    raw = Catalog(spark, odd_dir).raw_snapshots()
+    folder = fresh_folder()
+    table, loaded = current_table(spark, fresh_folder()), incremental.DayTable(spark, folder)
 
-    def stop_on_second(batch_id):
-        merged.append(batch_id)
-        if len(merged) == 2:
-            raise Stop(batch_id)
+    def stage(df):
+        return stage_snapshots(ingest.classify_snapshots(df))
 
-    with pytest.raises(Stop):
-        upsert_snapshots(facts, table, after_batch=stop_on_second)
-    upsert_snapshots(facts, current_table(spark, table.path))
-    final = current_table(spark, table.path)
-    expected = current_snapshots(facts)
-    got = final.read().drop("_month")
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    # Merging a batch id already merged changes nothing.
-    assert merge_batch(final, facts, merged[0]) is False
+    def merge(rows):
+        stored = incremental.load_incrementally(rows, "publie_le", stage, "published", folder)
+        return merge_days(table, loaded, stored.schema)
+
+    # At first half of the offices have published, on half of the days.
+    days = sorted(r[0] for r in raw.select(F.to_date("publie_le")).where("publie_le is not null").distinct().collect())
+    assert merge(raw.where((F.col("office") % 2 == 0) & (F.to_date("publie_le") <= F.lit(days[len(days) // 2]))))
+    assert merge(raw)
+    assert same_content(table.read().select(*CURRENT_COLUMNS), current_snapshots(Catalog(spark, odd_dir).snapshots()))
+    # Without a change nothing is merged or written.
+    version = table.current()["version"]
+    assert merge(raw) == [] and current_table(spark, table.path).current()["version"] == version
 
 
-def test_upsert_in_any_split_gives_one_batch_result(spark, odd_dir):
+def test_micro_batches_merge_once_in_any_split(spark, odd_dir):
     facts = Catalog(spark, odd_dir).snapshots()
-    weekly = current_table(spark, fresh_folder())
-    upsert_snapshots(facts, weekly, unit="week")
-    expected = current_snapshots(facts)
-    got = weekly.read().drop("_month")
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    table = current_table(spark, fresh_folder())
+    for epoch in range(3):
+        assert merge_batch(table, facts.where(F.coalesce(F.col("office"), F.lit(0)) % 3 == epoch), epoch)
+    assert same_content(table.read().select(*CURRENT_COLUMNS), current_snapshots(facts))
+    assert merge_batch(current_table(spark, table.path), facts, 2) is False
 
 
 def test_stream_rerun_neither_loses_nor_repeats(spark, odd_dir):

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from aidlens.plans import options
@@ -20,9 +21,19 @@ def test_department_options_follow_file_order(spark, odd_dir):
     assert got == expected
 
 
+def test_first_label_over_several_files(spark, tmp_path):
+    # Two made-up files; the second is larger, so Spark reads it first.
+    folder = tmp_path / "geo_departments.parquet"
+    folder.mkdir()
+    pq.write_table(pa.table({"dep": ["01"], "libelle": ["first"]}), folder / "part-0.parquet")
+    rows = 50_000
+    later = {"dep": ["01"] * rows, "libelle": [f"later {i}" for i in range(rows)]}
+    pq.write_table(pa.table(later), folder / "part-1.parquet")
+    assert [tuple(r) for r in options.department_options(spark, str(tmp_path)).collect()] == [("01", "first", 1)]
+
+
 def test_other_levels_have_no_options(spark, small_dir):
     from aidlens.sources.catalog import Catalog
 
-    cat = Catalog(spark, small_dir)
-    out = options.options(cat.departments(), cat.regions(), "national")
+    out = options.options(Catalog(spark, small_dir), "national")
     assert out.count() == 0 and out.columns == ["value", "label", "position"]

@@ -69,7 +69,7 @@ _by_convention(
 _by_convention(
     snapshots,
     [
-        "snapshot_upsert", "snapshot_corrections", "snapshot_publication_delay", "office_level_increments", "gap_filled_stock", "stock_decreases",
+        "snapshot_upsert", "snapshot_corrections", "snapshot_publication_delay", "office_level_increments", "gap_filled_stock", "office_reporting_gaps", "stock_decreases",
         "latest_stock_by_department", "programme_totals_by_department", "snapshot_series_all_sectors",
         "ranking_method_comparison",
     ],
