@@ -51,6 +51,7 @@ class Quantizer:
 
     def __init__(self, sample: np.ndarray):
         self.centres = fit(sample, LISTS)
+        self.apart = np.sqrt(nearest(self.centres, self.centres))
         left = sample - self.centres[nearest(sample, self.centres).argmin(1)]
         self.cuts = np.linspace(0, sample.shape[1], min(PARTS, sample.shape[1]) + 1).astype(int)
         self.words = [fit(left[:, a:b], CODES) for a, b in zip(self.cuts[:-1], self.cuts[1:], strict=True)]
@@ -94,8 +95,11 @@ def deal(vectors: DataFrame, quantizer: Quantizer, radius: float) -> DataFrame:
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                far = np.sqrt(nearest(unit_vectors(batch.column("vector")), quantizer.centres))
-                row, at = np.nonzero(far <= far.min(1, keepdims=True) + 2 * radius + 1e-9)
+                far = nearest(unit_vectors(batch.column("vector")), quantizer.centres)
+                # The difference of two squared distances, over twice the distance of the
+                # centres, is how far a vector lies from the border between their lists.
+                reach = 2 * radius * quantizer.apart[far.argmin(1)] + 1e-9
+                row, at = np.nonzero(far - far.min(1, keepdims=True) <= reach)
                 taken = [batch.column(name).take(pa.array(row)) for name in ("group", "node", "copies", "vector")]
                 own = pa.array(far.argmin(1)[row] == at)
                 yield pa.RecordBatch.from_arrays([pa.array(at), own, *taken], ["list", "own", "group", "node", "copies", "vector"])
