@@ -1,7 +1,7 @@
 """Hand-worked cases of the series rules: ranking ties, remainder, week anchoring,
 territory filters, increments, labels and the drop of unlabelled rows.
 
-All codes, labels and amounts below are made up for the tests.
+The amounts and sector labels below are made up for the tests; departments and regions are real ones.
 """
 
 import datetime as dt
