@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -61,10 +62,8 @@ def utf8(column: pa.Array) -> list[bytes]:
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``most`` bytes of text, or a single row."""
     for batch in batches:
-        sizes = batch.column(column).cast(pa.large_binary()).to_pylist()
         start = held = 0
-        for row, text in enumerate(sizes):
-            size = len(text or b"")
+        for row, size in enumerate(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()):
             if row > start and held + size > most:
                 yield batch.slice(start, row - start)
                 start, held = row, 0

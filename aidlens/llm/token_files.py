@@ -11,26 +11,27 @@ from __future__ import annotations
 
 import os
 import uuid
-import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from aidlens.llm.texts import read_documents, slices, spaced_parts
+from aidlens.llm.texts import WHITE, read_documents, slices
 from aidlens.session import shared_root
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 BLOCK = 1 << 18  # tokens after which a block is closed at the end of a document
+CUT = "\0"  # put between words
 STRETCH = 64  # bytes of a bitmap between two entries of the rank directory
 
 LEVEL = pa.struct([("bytes", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
-LAYOUT = "part int, block int, doc_ids array<{key}>, sizes array<long>, levels array<struct<bytes: binary, more: binary, ranks: binary>>"
+LAYOUT = "part int, before long, doc_ids array<{key}>, sizes array<long>, levels array<struct<bytes: binary, more: binary, ranks: binary>>"
 
 
 def pack(ids: np.ndarray) -> list[dict[str, bytes]]:
@@ -72,37 +73,62 @@ def unpack(levels: list[dict[str, bytes]]) -> np.ndarray:
     return ids
 
 
-class Encoder(dict):
-    """Ids of text by the tokenizers library, which sees each part between spaces once."""
+class Encoder:
+    """Ids of text by the tokenizers library, which sees each word between spaces once.
+
+    Words are remembered in two generations: when the recent one is full, words that
+    weren't used since the last change are forgotten.
+    """
 
     def __init__(self, vocabulary: bytes, most: int = 300_000):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         from tokenizers import Tokenizer
 
         self.library, self.most = Tokenizer.from_buffer(vocabulary), most
         self.library.no_truncation()
         self.library.no_padding()
+        # Texts with one of these are encoded whole.
+        self.apart = [CUT, *(token.content for token in self.library.get_added_tokens_decoder().values())]
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def learn(self, parts: set[str]) -> None:
-        """Encode parts that aren't known yet."""
-        if len(self) + len(parts) > self.most:
-            self.clear()
-        new = [part for part in parts if part not in self]
-        texts = [part if part[:1] == "\n" else " " + part for part in new]
-        for part, encoded in zip(new, self.library.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self[part] = np.array(encoded.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, four bytes each."""
-        split = [spaced_parts(text) for text in texts]
-        self.learn({part for _, rest in split for part in rest})
-        firsts = self.library.encode_batch_fast([first for first, _ in split], add_special_tokens=False)
+    def ids_of(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, four bytes each; a few at once, as the library's results are large."""
         return [
-            np.array(first.ids, "<u4").tobytes() + b"".join(map(self.__getitem__, rest))
-            for first, (_, rest) in zip(firsts, split, strict=True)
+            np.array(one.ids, "<u4").tobytes()
+            for start in range(0, len(texts), 500)
+            for one in self.library.encode_batch_fast(texts[start : start + 500], add_special_tokens=False)
         ]
 
+    def ids_of_words(self, words: list[str]) -> list[bytes]:
+        """The same for different words, from memory where they are known."""
+        if len(self.recent) > self.most:
+            self.recent, self.older = {}, self.recent
+        found = [self.recent.get(word) or self.older.get(word) for word in words]
+        fresh = iter(self.ids_of([word for word, ids in zip(words, found, strict=True) if ids is None]))
+        found = [next(fresh) if ids is None else ids for ids in found]
+        self.recent.update((word, ids) for word, ids in zip(words, found, strict=True) if len(word) < 64)
+        return found
+
+    def encode(self, texts: pa.Array) -> list[bytes | memoryview]:
+        """The ids of each text of an Arrow column without nulls."""
+        texts = texts.cast(pa.large_string())
+        whole = reduce(pc.or_, [pc.match_substring(texts, name) for name in self.apart])
+        rest = pc.if_else(whole, pa.scalar("", pa.large_string()), texts)
+        # A new token always starts at the last blank before a word.
+        if pc.any(pc.match_substring_regex(rest, f"[ \n](?:[{WHITE}]|\\z)")).as_py():
+            rest = pc.replace_substring_regex(rest, f"([{WHITE}][^{WHITE}])", f"{CUT}\\1")
+        else:
+            rest = pc.replace_substring(pc.replace_substring(rest, "\n", f"{CUT}\n"), " ", f"{CUT} ")
+        parts = pc.split_pattern(rest, CUT)
+        words = parts.flatten().dictionary_encode()
+        ids = pa.array(self.ids_of_words(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        firsts = np.cumsum([0, *pc.list_value_length(parts).to_pylist()])
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[firsts].tolist()
+        joined = memoryview(ids.buffers()[2] or b"")
+        alone = iter(self.ids_of(texts.filter(whole).to_pylist()))
+        return [next(alone) if odd else joined[start:end] for odd, start, end in zip(whole.to_pylist(), ends, ends[1:], strict=False)]
+
 
 @lru_cache(maxsize=1)
 def encoder_of(vocabulary: bytes) -> Encoder:
@@ -124,24 +150,26 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = int(end_id).to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, blocks = encoder_of(vocabulary), TaskContext.get().partitionId(), 0
-        doc_ids, held, size = [], [], 0
+        encoder, part, before = encoder_of(vocabulary), TaskContext.get().partitionId(), 0
+        doc_ids, held, sizes, size = [], [], [], 0
 
         def block() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(held), "<u4")
-            row = {"part": [part], "block": [blocks], "doc_ids": [doc_ids], "sizes": [[len(one) // 4 for one in held]], "levels": [pack(ids)]}
-            types = (pa.int32(), pa.int32(), pa.list_(key_type) if key_type else None, pa.list_(pa.int64()), pa.list_(LEVEL))
+            row = {"part": [part], "before": [before], "doc_ids": [doc_ids], "sizes": [sizes], "levels": [pack(ids)]}
+            types = (pa.int32(), pa.int64(), pa.list_(key_type) if key_type else None, pa.list_(pa.int64()), pa.list_(LEVEL))
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row.values(), types, strict=True)], list(row))
 
-        for batch in slices(batches, most=2 << 20):
-            texts = [text or "" for text in batch.column("text").to_pylist()]
+        for batch in slices(batches):
+            texts = pc.fill_null(batch.column("text"), "")
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
                 doc_ids.append(doc_id)
-                held.append(ids + end)
-                size += len(ids) // 4 + 1
+                held += [ids, end]
+                sizes.append(len(ids) // 4 + 1)
+                size += sizes[-1]
                 if size >= BLOCK:
                     yield block()
-                    doc_ids, held, size, blocks = [], [], 0, blocks + 1
+                    before += size
+                    doc_ids, held, sizes, size = [], [], [], 0
         if held:
             yield block()
 
@@ -168,15 +196,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 columns = [one.column("doc_ids").flatten(), pa.array(starts + one.column("before")[0].as_py()), pa.array(cut, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
-    # One row per file, then the blocks of each file: no task holds the sizes of all blocks.
+    # Blocks know their place in their file; where files start is sent out, one number for each file.
     size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, one: total + one)
-    own = files.select("part", "block", size.alias("size"))
-    parts = own.groupBy("part").agg(F.sum("size").alias("size"))
+    parts = files.groupBy("part").agg(F.max(F.col("before") + size).alias("size"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("part_start"))
-    in_part = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = own.withColumn("in_part", F.coalesce(F.sum("size").over(in_part), F.lit(0))).join(parts, "part")
-    placed = files.join(starts.select("part", "block", (F.col("part_start") + F.col("in_part")).alias("before")), ["part", "block"])
+    placed = files.join(F.broadcast(parts), "part").withColumn("before", F.col("before") + F.col("part_start"))
     key = files.schema["doc_ids"].dataType.elementType.simpleString()
     return placed.select("doc_ids", "sizes", "levels", "before").mapInArrow(decode, f"doc_id {key}, start long, ids binary")
 

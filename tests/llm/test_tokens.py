@@ -21,7 +21,8 @@ def odd_texts() -> list[str]:
     letters = " \n\t  aeiou'sltr.,;éßñ▁\x00\x1c\x85\xa0 日本語😀"
     mixed = ["".join(rng.choice(letters) for _ in range(rng.randrange(1, 80))) for _ in range(1500)]
     close = ["".join(rng.choice("ab ") for _ in range(rng.randrange(1, 40))) for _ in range(500)]
-    return ["", " ", "  ", " \n a", "a <|endoftext|> b<|endoftext|>", "a" * 9000, "ab " * 5000, *mixed, *close]
+    named = [f"a{blanks}<|endoftext|>{blanks}b" for blanks in ("   ", "\n\n ", " \n\n", "\t ", " " * 9)]
+    return [*named, "", " ", "  ", " \n a", "a <|endoftext|> b<|endoftext|>", "a" * 9000, "ab " * 5000, *mixed, *close]
 
 
 @needs_tokenizers
@@ -38,6 +39,21 @@ def test_codec_gives_the_library_s_ids_and_text():
         assert codec.decode(codec.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+@needs_tokenizers
+def test_words_encoded_apart_give_the_library_s_ids():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = os.path.join(FOLDER, token_files.TOKENIZER_FILE)
+    library = Tokenizer.from_file(path)
+    with open(path, "rb") as file:
+        encoder = token_files.Encoder(file.read(), most=300)
+    plain = ["one two\nthree", "one, two", "", "two\tone"]
+    for texts in (plain, odd_texts(), [*plain, *odd_texts()[:40]], plain, []):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
+        assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @needs_tokenizers
 def test_counts_equal_the_library_s():
     import sentencepiece
