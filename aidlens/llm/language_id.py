@@ -97,9 +97,11 @@ class Model:
     def average(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(scores of each language, number of subwords) of each text."""
         buckets, sizes = subwords(texts)
-        total = np.concatenate((np.zeros((1, len(self.langs))), np.cumsum(self.scores[buckets], axis=0)))
-        ends = np.cumsum(sizes)
-        return (total[ends] - total[ends - sizes]) / np.maximum(sizes, 1)[:, None], sizes
+        ends, sums = np.cumsum(sizes), np.zeros((len(sizes), len(self.langs)))
+        for nth, scores in enumerate(np.ascontiguousarray(self.scores.T)):  # one language at a time needs less memory
+            total = np.concatenate(([0.0], np.cumsum(scores[buckets])))
+            sums[:, nth] = total[ends] - total[ends - sizes]
+        return sums / np.maximum(sizes, 1)[:, None], sizes
 
     def fit(self, texts: list[bytes]) -> np.ndarray:
         """Probability of the best language of each text."""
@@ -135,7 +137,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.langs, "und"], object)
-        for batch in slices(batches, most=4 << 20):
+        for batch in slices(batches, most=1 << 20):
             texts = utf8(batch.column("text"))
             letters = np.asarray(batch.column("letters")) if model.langs else np.zeros(len(texts), bool)
             best, score = model.predict(texts) if model.langs else (np.zeros(len(texts), int), np.zeros(len(texts)))
