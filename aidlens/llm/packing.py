@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,8 @@ from aidlens.llm.texts import read_documents
 LENGTHS = (2048, 4096, 8192, 16384)  # permitted sequence lengths
 OVERHEAD = 64  # cost of one more sequence, in tokens
 ATTENTION = 32768  # length at which attention costs as much as everything else
-BLOCK = 50_000  # pieces that are packed together
+BLOCK, BLOCK_TOKENS = 50_000, 1 << 27  # pieces that are packed together, and the tokens after which fewer are
+END = b"\xff"  # ends a text among bytes
 
 
 def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS, overhead: int = OVERHEAD) -> tuple[list[int], list[int], list[int]]:
@@ -57,51 +59,81 @@ def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS, overhead: int =
     return place, offset, [lengths[bisect_left(lengths, filled)] for filled in used]
 
 
-def pack_documents(docs: DataFrame, size: Column, lengths: Sequence[int] = LENGTHS, overhead: int = OVERHEAD) -> DataFrame:
-    """Return the pieces of all rows of ``docs`` and where they stand in training sequences.
+def cut(tokens: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """(row, number in its row, size, tokens) of the pieces of all rows of ``tokens``, which has no nulls.
 
-    ``size`` is the number of tokens of a row; null counts as 0. A document over the longest
-    length is cut into pieces, all but the last of that length; one without tokens is an empty
-    piece. Pieces are packed in blocks of one task each, so no task holds them all. Repeated rows
-    are packed once each; other columns are left out. Columns: doc_id, piece, piece_start,
-    n_tokens, sequence (unique), offset, length (of the sequence).
+    The pieces share the memory of the rows.
+    """
+    if pa.types.is_list(tokens.type) or pa.types.is_large_list(tokens.type):
+        ends = tokens.offsets.to_numpy()
+    else:
+        wide = np.int64 if pa.types.is_large_binary(tokens.type) else np.int32
+        ends = np.frombuffer(tokens.buffers()[1], wide)[tokens.offset : tokens.offset + len(tokens) + 1]
+    counts = np.maximum(-(-np.diff(ends) // longest), 1)
+    row = np.repeat(np.arange(len(tokens)), counts)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    bounds = np.append(ends[row] + nth * longest, ends[-1]).astype(ends.dtype)
+    if pa.types.is_list(tokens.type) or pa.types.is_large_list(tokens.type):
+        pieces = type(tokens).from_arrays(pa.array(bounds), tokens.values)
+    else:
+        pieces = pa.Array.from_buffers(tokens.type, len(row), [None, pa.py_buffer(bounds), tokens.buffers()[2]])
+    return row, nth, np.diff(bounds), pieces
+
+
+def pack_documents(docs: DataFrame, tokens: Column, lengths: Sequence[int] = LENGTHS, overhead: int = OVERHEAD) -> DataFrame:
+    """Return the pieces of all rows of ``docs`` with their tokens and where they stand in training sequences.
+
+    ``tokens`` holds the tokens of a row: an array of ids, or bytes; null counts as none. A
+    sequence is the tokens of its pieces in the order of their offsets. A document over the
+    longest length is cut into pieces, all but the last of that length; one without tokens is an
+    empty piece. Pieces are packed in blocks of one task each, so no task holds them all. Repeated
+    rows are packed once each; other columns are left out. Columns: doc_id, piece, piece_start,
+    n_tokens, sequence (unique), offset, length (of the sequence), tokens.
     """
     longest = max(lengths)
-    rows = docs.select("doc_id", F.coalesce(size, F.lit(0)).cast("long").alias("size"))
-    pieces = rows.select(
-        "doc_id", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(longest).cast("long"))).alias("start")
-    ).select("doc_id", (F.col("start") / longest).cast("int").alias("piece"), "start", F.least(F.col("size") - F.col("start"), F.lit(longest)).alias("size"))
+    rows = docs.select("doc_id", tokens.alias("tokens"))
+    kind = rows.schema["tokens"].dataType.simpleString()
+    rows = rows.withColumn("tokens", F.coalesce("tokens", F.lit(b"") if kind == "binary" else F.array().cast(kind)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
-        held: list[pa.RecordBatch] = []
+        held: list[tuple[pa.Array, np.ndarray, np.ndarray, pa.Array]] = []
 
         def packed() -> Iterator[pa.RecordBatch]:
             nonlocal first
-            table = pa.Table.from_batches(held).combine_chunks()
-            sequence, offset, length = pack(table.column("size").to_pylist(), lengths, overhead)
-            own = [table.column(name) for name in ("doc_id", "piece", "start", "size")]
-            more = [pa.array([first + one for one in sequence], pa.int64()), pa.array(offset, pa.int64()), pa.array([length[one] for one in sequence], pa.int64())]
-            names = ["doc_id", "piece", "piece_start", "n_tokens", "sequence", "offset", "length"]
-            yield from pa.Table.from_arrays([*own, *more], names).to_batches()
+            sequence, offset, length = pack(np.concatenate([size for _, _, size, _ in held]).tolist(), lengths, overhead)
+            sequence, offset, length = np.array(sequence), np.array(offset), np.array(length)
+            done = 0
+            for doc_id, nth, size, pieces in held:
+                own = slice(done, done := done + len(size))
+                numbers = [nth * longest, size, first + sequence[own], offset[own], length[sequence[own]]]
+                columns = [doc_id, pa.array(nth.astype(np.int32)), *(pa.array(one.astype(np.int64)) for one in numbers), pieces]
+                names = ["doc_id", "piece", "piece_start", "n_tokens", "sequence", "offset", "length", "tokens"]
+                yield pa.RecordBatch.from_arrays(columns, names)
             first += len(length)
             held.clear()
 
+        count = filled = 0
         for batch in batches:
-            held.append(batch)
-            if sum(one.num_rows for one in held) >= BLOCK:
+            if not batch.num_rows:
+                continue
+            row, nth, size, pieces = cut(batch.column("tokens"), longest)
+            held.append((batch.column("doc_id").take(pa.array(row)), nth, size, pieces))
+            count, filled = count + len(row), filled + int(size.sum())
+            if count >= BLOCK or filled >= BLOCK_TOKENS:
                 yield from packed()
+                count = filled = 0
         if held:
             yield from packed()
 
     key = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {key}, piece int, piece_start long, n_tokens long, sequence long, offset long, length long"
-    return pieces.mapInArrow(place, schema)
+    schema = f"doc_id {key}, piece int, piece_start long, n_tokens long, sequence long, offset long, length long, tokens {kind}"
+    return rows.mapInArrow(place, schema)
 
 
 def byte_tokens() -> Column:
-    """Tokens of a text for a byte-level model: its UTF-8 bytes and one end."""
-    return F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    """Tokens of a text for a byte-level model: its UTF-8 bytes and one end, a byte that UTF-8 never has."""
+    return F.concat(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), F.lit(END))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,8 +105,27 @@ def test_packing_cuts_long_documents(spark):
     from pyspark.sql import functions as F
 
     docs = spark.createDataFrame([(1, 2500), (2, 0), (3, None), (1, 2500)], "doc_id long, offset long")
-    found = packing.pack_documents(docs, F.col("offset"), lengths=(512, 1000)).collect()
+    tokens = F.expr("transform(array_repeat(0, cast(offset as int)), (x, n) -> n)")
+    found = packing.pack_documents(docs, tokens, lengths=(512, 1000)).collect()
+    assert all(row.tokens == list(range(row.piece_start, row.piece_start + row.n_tokens)) for row in found)
     assert sorted((row.doc_id, row.piece_start, row.n_tokens) for row in found) == sorted(
         [(1, 0, 1000), (1, 1000, 1000), (1, 2000, 500)] * 2 + [(2, 0, 0), (3, 0, 0)]
     )
-    assert packing.pack_documents(docs.limit(0), F.col("offset")).count() == 0
+    assert packing.pack_documents(docs.limit(0), tokens).count() == 0
+
+
+def test_packed_sequences_hold_the_texts(spark):
+    # Made-up texts; ids are missing or repeat, so only the packed bytes tell them apart.
+    texts = ["", "é" * 700, "one text", "one text", "another", None, "z" * 2500]
+    docs = spark.createDataFrame([(None if n % 2 else 1, text) for n, text in enumerate(texts)], "doc_id long, text string")
+    sequences = {}
+    for row in packing.pack_documents(docs.coalesce(1), packing.byte_tokens(), lengths=(512, 1000)).collect():
+        sequences.setdefault((row.sequence, row.length), {})[row.offset] = bytes(row.tokens)
+    filled = []
+    for (_, length), pieces in sequences.items():
+        whole = b"".join(pieces[offset] for offset in sorted(pieces))
+        assert len(whole) <= length
+        assert all(whole[offset:].startswith(piece) for offset, piece in pieces.items())
+        filled += pieces.values()
+    wanted = [(text or "").encode() + b"\xff" for text in texts]
+    assert sorted(filled) == sorted(text[at : at + 1000] for text in wanted for at in range(0, len(text), 1000))
