@@ -17,10 +17,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from aidlens.llm.texts import KEY, read_documents, row_key, slices, utf8
 
-SAMPLE = 4000  # rows to learn from, at most, drawn evenly from all labelled rows
+SAMPLE, LEAST = 4000, 100  # rows to learn from, dealt evenly to the languages, and rows that each language may always give
 SAMPLE_CHARS = 1000  # of each of them, from the start
 BUCKETS, WIDTH = 1 << 15, 16
 LENGTHS = (2, 3, 4)  # bytes of a subword
@@ -114,15 +115,22 @@ class Model:
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
-    """Learn from at most ``sample`` rows of ``docs`` that have a text and a ``lang``.
+    """Learn from rows of ``docs`` that have a text and a ``lang``.
 
-    They are drawn evenly from all such rows, by a hash of id and text.
+    Each language gives an equal part of ``sample`` rows, and at least ``LEAST`` if it has them.
+    They are drawn evenly from all its rows, by a hash of id and text.
     """
     labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    part = min(1.0, 0.9 * sample / max(1, labelled.count()))
-    drawn = labelled.where(F.abs(F.xxhash64("doc_id", "text") % 1_000_000_007) <= part * 1_000_000_007)
-    rows = drawn.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang").limit(sample).collect()
-    rows.sort()
+    counts = labelled.groupBy("lang").count().collect()
+    if not counts:
+        return Model([], [])
+    each = max(LEAST, sample // len(counts))
+    parts = docs.sparkSession.createDataFrame([(row["lang"], min(1.0, each / row["count"])) for row in counts], "lang string, part double")
+    place = F.abs(F.xxhash64("doc_id", "text") % 1_000_000_007)
+    drawn = labelled.withColumn("place", place).join(F.broadcast(parts), "lang").where(F.col("place") <= F.col("part") * 1_000_000_007)
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    rows = drawn.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang", "place").withColumn("nth", nth).where(F.col("nth") <= each)
+    rows = sorted(rows.select("text", "lang").collect())
     return Model([row["text"].encode() for row in rows], [row["lang"] for row in rows])
 
 

@@ -152,6 +152,18 @@ def test_language_of_unseen_texts(spark):
     assert {row.lang_pred for row in language_id.identify(table, language_id.train(table.limit(0))).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned(spark):
+    # Made-up languages; one has 12 of 20,012 rows.
+    rows = spark.range(20012).select(
+        F.col("id").alias("doc_id"),
+        F.concat(F.expr("if(id < 12, 'schein verung gtein ungsch ', 'tako mira suko rami ')"), F.col("id").cast("string")).alias("text"),
+        F.expr("if(id < 12, 'bb', 'aa')").alias("lang"),
+    )
+    model = language_id.train(rows, sample=400)
+    assert model.langs == ["aa", "bb"]
+    assert [model.langs[best] for best in model.predict([b"verung schein", b"mira tako"])[0]] == ["bb", "aa"]
+
+
 def test_scores(spark, docs):
     learns = F.coalesce(F.col("doc_id") % 4 != 1, F.lit(True))
     words = [[*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), "\n"] for _, text, *_ in corpus()]
