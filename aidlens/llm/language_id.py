@@ -2,9 +2,10 @@
 
 A text is the average of the embeddings of its subwords: letter sequences inside words, hashed
 to a fixed number of buckets. A linear softmax over that average gives the language. Both are
-trained by stochastic gradient descent on a bounded sample of labelled rows. Texts that look
-like none of the languages are rejected: the bound is set on texts held back from training, at
-a given share of them that may be lost.
+trained by stochastic gradient descent on a bounded sample of labelled rows. The softmax always
+finds a best language, also for texts in one that it hasn't learned. So texts are rejected by
+how usual their subwords are in the best language: the bound is set on texts held back from
+training, at a given share of them that may be lost.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ SAMPLE, LEAST = 4000, 100  # rows to learn from, dealt evenly to the languages,
 SAMPLE_CHARS = 1000  # of each of them, from the start
 BUCKETS, WIDTH = 1 << 15, 16
 LENGTHS = (2, 3, 4)  # bytes of a subword
-LOST, MARGIN = 0.001, 0.4  # share of good texts below the bound for rejection, before it is lowered to this part
+LOST = 0.001  # share of good texts that may be rejected
+SPREADS = 6.0  # least bound for rejection, in standard deviations; few held-back texts don't show rare ones
+SHORT = 60  # bytes of the pieces that show how short texts vary
 
 LETTER = regex.compile(r"\p{L}")
 
@@ -70,7 +73,9 @@ class Model:
         buckets, sizes = subwords(texts)
         bags = np.split(buckets, np.cumsum(sizes)[:-1]) if texts else []
         wanted = np.searchsorted(self.langs, langs)
-        held = np.arange(len(bags)) % 5 == 4  # kept from training to set the bound for rejection
+        held = np.zeros(len(bags), bool)  # kept from training to set the bound for rejection
+        for lang in range(len(self.langs)):
+            held[np.flatnonzero(wanted == lang)[4::5]] = True
         embeddings = rng.normal(0, 0.1, (BUCKETS, WIDTH))
         weights = np.zeros((WIDTH, len(self.langs)))
         train = np.flatnonzero(~held & (sizes > 0)) if texts else np.empty(0, int)
@@ -85,33 +90,60 @@ class Model:
                 weights -= step / 4 * np.outer(mean, error)
                 np.subtract.at(embeddings, bag, step * back / len(bag) * 4)
         self.scores = embeddings @ weights  # averaging and the linear layer change places
-        self.bound = 0.0
-        if held.any():
-            fit = self.fit([texts[nth] for nth in np.flatnonzero(held)])
-            self.bound = float(np.quantile(fit, LOST)) * MARGIN
+        times = np.zeros((len(self.langs), BUCKETS))
+        for nth in train:
+            np.add.at(times[wanted[nth]], bags[nth], 1)
+        self.usual = np.log((times + 0.1) / (times.sum(1, keepdims=True) + 0.1 * BUCKETS)).astype(np.float32)
+        self.calibrate([texts[nth] for nth in np.flatnonzero(held)])
+
+    def calibrate(self, texts: list[bytes]) -> None:
+        """Set the bound for rejection on texts that the model hasn't learned from."""
+        self.middle = np.full(len(self.langs), -np.inf)  # a language without such texts rejects none
+        self.between, self.within, self.bound = 0.0, 0.0, np.inf
+        if not texts:
+            return
+        best, _, usual, sizes = self.rate(texts)
+        for lang in np.unique(best[sizes > 0]):
+            self.middle[lang] = np.median(usual[(best == lang) & (sizes > 0)])
+        self.between = float(np.mean((usual - self.middle[best])[sizes > 0] ** 2)) if sizes.any() else 0.0
+        pieces = [text[at : at + SHORT] for text in texts for at in range(0, len(text), 5 * SHORT)]
+        own, _, short, few = self.rate(pieces)
+        fine = (few > 0) & np.isfinite(self.middle[own])
+        if fine.any():
+            self.within = float(np.mean((short - self.middle[own])[fine] ** 2 * few[fine]))
+            odd = np.concatenate((self.oddness(best, usual, sizes)[sizes > 0], self.oddness(own, short, few)[fine]))
+            self.bound = max(SPREADS, float(np.quantile(odd, 1 - LOST)))
+
+    def oddness(self, best: np.ndarray, usual: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """How far texts are below the middle of their language, in standard deviations for their length."""
+        return (self.middle[best] - usual) / np.sqrt(self.between + self.within / np.maximum(sizes, 1) + 1e-9)
 
     @staticmethod
     def softmax(values: np.ndarray) -> np.ndarray:
         powers = np.exp(values - values.max(-1, keepdims=True))
         return powers / powers.sum(-1, keepdims=True)
 
-    def average(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """(scores of each language, number of subwords) of each text."""
-        buckets, sizes = subwords(texts)
+    def average(self, buckets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Scores of each language for texts with these subwords."""
         ends, sums = np.cumsum(sizes), np.zeros((len(sizes), len(self.langs)))
         for nth, scores in enumerate(np.ascontiguousarray(self.scores.T)):  # one language at a time needs less memory
             total = np.concatenate(([0.0], np.cumsum(scores[buckets])))
             sums[:, nth] = total[ends] - total[ends - sizes]
-        return sums / np.maximum(sizes, 1)[:, None], sizes
+        return sums / np.maximum(sizes, 1)[:, None]
 
-    def fit(self, texts: list[bytes]) -> np.ndarray:
-        """Probability of the best language of each text."""
-        return self.softmax(self.average(texts)[0]).max(1) if self.langs else np.zeros(len(texts))
+    def rate(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(number of the best language, its probability, mean log share of the subwords in it, number of subwords) of each text."""
+        buckets, sizes = subwords(texts)
+        chances = self.softmax(self.average(buckets, sizes))
+        best = chances.argmax(1)
+        total = np.concatenate(([0.0], np.cumsum(self.usual[np.repeat(best, sizes), buckets], dtype=float)))
+        ends = np.cumsum(sizes)
+        return best, chances.max(1), (total[ends] - total[ends - sizes]) / np.maximum(sizes, 1), sizes
 
-    def predict(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """(number of the best language, its probability) of each text."""
-        chances = self.softmax(self.average(texts)[0])
-        return chances.argmax(1), chances.max(1)
+    def predict(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(number of the best language, its probability, whether the text fits it) of each text."""
+        best, chance, usual, sizes = self.rate(texts)
+        return best, chance, self.oddness(best, usual, sizes) <= self.bound
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
@@ -148,11 +180,12 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         for batch in slices(batches, most=1 << 20):
             texts = utf8(batch.column("text"))
             letters = np.asarray(batch.column("letters")) if model.langs else np.zeros(len(texts), bool)
-            best, score = model.predict(texts) if model.langs else (np.zeros(len(texts), int), np.zeros(len(texts)))
+            none = np.zeros(len(texts), int)
+            best, score, fits = model.predict(texts) if model.langs else (none, none.astype(float), none > 0)
             columns = {
                 "lang_pred": pa.array(names[np.where(letters, best, len(names) - 1)], pa.string()),
                 "score": pa.array(np.where(letters, score, 0.0)),
-                "rejected": pa.array(~letters | (score < model.bound)),
+                "rejected": pa.array(~letters | ~fits),
             }
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column(KEY), *columns.values()], ["doc_id", KEY, *columns])
 
@@ -175,7 +208,7 @@ def in_known_languages(docs: DataFrame) -> DataFrame:
         for start in range(0, len(texts) if model.langs else 0, 500):
             part = [text or "" for text in texts[start : start + 500]]
             letters = np.array([LETTER.search(text) is not None for text in part])
-            known[start : start + 500] = letters & (model.fit([text.encode() for text in part]) >= model.bound)
+            known[start : start + 500] = letters & model.predict([text.encode() for text in part])[2]
         return pd.Series(known)
 
     return docs.where(fits("text"))

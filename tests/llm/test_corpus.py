@@ -152,6 +152,20 @@ def test_language_of_unseen_texts(spark):
     assert {row.lang_pred for row in language_id.identify(table, language_id.train(table.limit(0))).collect()} == {"und"}
 
 
+def test_texts_in_other_languages_are_rejected(spark):
+    rng = random.Random(9)
+    # Made-up languages; the labels teach only the first two.
+    parts = {"aa": ["ta", "ko", "mi", "ra", "su"], "bb": ["sch", "ein", "ung", "ver", "gt"], "cc": ["ploz", "yw", "dja", "hux", "fe"]}
+    text = lambda lang: " ".join("".join(rng.choice(parts[lang]) for _ in range(3)) for _ in range(20))
+    rows = [(n, text(lang), lang) for n, lang in enumerate(["aa", "bb"] * 150)] + [(n, text("cc"), None) for n in range(300, 350)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = [row.doc_id for row in language_id.in_known_languages(table).collect()]
+    assert sum(n < 300 for n in kept) >= 299
+    assert not any(n >= 300 for n in kept)
+    found = language_id.identify(table, language_id.train(table)).collect()
+    assert all(row.rejected for row in found if row.doc_id >= 300)
+
+
 def test_a_rare_language_is_learned(spark):
     # Made-up languages; one has 12 of 20,012 rows.
     rows = spark.range(20012).select(
