@@ -4,7 +4,7 @@ A text is the average of the embeddings of its subwords: letter sequences inside
 to a fixed number of buckets. A linear softmax over that average gives the language. Both are
 trained by stochastic gradient descent on a bounded sample of labelled rows. The softmax always
 finds a best language, also for texts in one that it hasn't learned. So texts are rejected by
-how usual their subwords are in the best language: the bound is set on texts held back from
+how usual their subwords are in the known languages: the bound is set on texts held back from
 training, at a given share of them that may be lost.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from aidlens.llm.texts import KEY, read_documents, row_key, slices, utf8
 
 SAMPLE, LEAST = 4000, 100  # rows to learn from, dealt evenly to the languages, and rows that each language may always give
-SAMPLE_CHARS = 1000  # of each of them, from the start
+SAMPLE_CHARS, PIECES = 1000, 5  # of each of them, in pieces drawn evenly over the text
 BUCKETS, WIDTH = 1 << 15, 16
 LENGTHS = (2, 3, 4)  # bytes of a subword
 LOST = 0.001  # share of good texts that may be rejected
@@ -93,7 +93,8 @@ class Model:
         times = np.zeros((len(self.langs), BUCKETS))
         for nth in train:
             np.add.at(times[wanted[nth]], bags[nth], 1)
-        self.usual = np.log((times + 0.1) / (times.sum(1, keepdims=True) + 0.1 * BUCKETS)).astype(np.float32)
+        # Of the languages the one that uses a subword most counts, so texts that mix known languages stay.
+        self.usual = np.log((times + 0.1) / (times.sum(1, keepdims=True) + 0.1 * BUCKETS)).max(0, initial=-np.inf)
         self.calibrate([texts[nth] for nth in np.flatnonzero(held)])
 
     def calibrate(self, texts: list[bytes]) -> None:
@@ -132,11 +133,11 @@ class Model:
         return sums / np.maximum(sizes, 1)[:, None]
 
     def rate(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(number of the best language, its probability, mean log share of the subwords in it, number of subwords) of each text."""
+        """(number of the best language, its probability, mean log share of its subwords, number of subwords) of each text."""
         buckets, sizes = subwords(texts)
         chances = self.softmax(self.average(buckets, sizes))
         best = chances.argmax(1)
-        total = np.concatenate(([0.0], np.cumsum(self.usual[np.repeat(best, sizes), buckets], dtype=float)))
+        total = np.concatenate(([0.0], np.cumsum(self.usual[buckets])))
         ends = np.cumsum(sizes)
         return best, chances.max(1), (total[ends] - total[ends - sizes]) / np.maximum(sizes, 1), sizes
 
@@ -146,6 +147,13 @@ class Model:
         return best, chance, self.oddness(best, usual, sizes) <= self.bound
 
 
+def spread(text: str = "text") -> Column:
+    """``SAMPLE_CHARS`` characters of a text, in ``PIECES`` pieces from its start to its end; a shorter text is whole."""
+    size, room = SAMPLE_CHARS // PIECES, F.length(text) - SAMPLE_CHARS // PIECES
+    pieces = [F.col(text).substr((room * nth / (PIECES - 1)).cast("int") + 1, F.lit(size)) for nth in range(PIECES)]
+    return F.when(F.length(text) <= SAMPLE_CHARS, F.col(text)).otherwise(F.concat_ws(" ", *pieces))
+
+
 def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn from rows of ``docs`` that have a text and a ``lang``.
 
@@ -161,7 +169,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
     place = F.abs(F.xxhash64("doc_id", "text") % 1_000_000_007)
     drawn = labelled.withColumn("place", place).join(F.broadcast(parts), "lang").where(F.col("place") <= F.col("part") * 1_000_000_007)
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    rows = drawn.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang", "place").withColumn("nth", nth).where(F.col("nth") <= each)
+    rows = drawn.select(spread().alias("text"), "lang", "place").withColumn("nth", nth).where(F.col("nth") <= each)
     rows = sorted(rows.select("text", "lang").collect())
     return Model([row["text"].encode() for row in rows], [row["lang"] for row in rows])
 

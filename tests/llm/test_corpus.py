@@ -166,6 +166,14 @@ def test_texts_in_other_languages_are_rejected(spark):
     assert all(row.rejected for row in found if row.doc_id >= 300)
 
 
+def test_long_texts_are_learned_beyond_their_opening(spark):
+    # Made-up languages behind the same made-up opening.
+    opening = "all rights reserved under this licence " * 40
+    rows = [(n, opening + ("tako mira suko " if n % 2 else "schein verung gtein ") * 300, "aa" if n % 2 else "bb") for n in range(60)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [model.langs[best] for best in model.predict([b"mira tako suko", b"verung schein gtein"])[0]] == ["aa", "bb"]
+
+
 def test_a_rare_language_is_learned(spark):
     # Made-up languages; one has 12 of 20,012 rows.
     rows = spark.range(20012).select(
