@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.llm.components import smallest_reachable
-from aidlens.llm.simhash_dedup import roots_of, whole_shards
+from aidlens.llm.simhash_dedup import roots_of
 from aidlens.llm.steps import stored
 
 COSINE = 0.98
 SAMPLE = 20_000  # distinct vectors, at most, that centres and codewords are fitted to
 LISTS, PARTS, CODES = 64, 8, 32  # coarse lists, subspaces, codewords of each
-BLOCK = 512  # vectors of a list that are searched together
+HELD = 8192  # own vectors of a list that one task holds, about
+BLOCK, PAIRS = 512, 1 << 17  # vectors that search together, and pairs that are compared together
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -108,37 +109,94 @@ def deal(vectors: DataFrame, quantizer: Quantizer, radius: float) -> DataFrame:
     return dealt.withColumn("shard", F.xxhash64("group", "list"))
 
 
+def blocks(dealt: DataFrame) -> DataFrame:
+    """``dealt`` with large lists cut into shards of about ``HELD`` own vectors; all others of the list search each of them."""
+    large = dealt.where("own").groupBy("shard").agg(F.ceil(F.count("*") / HELD).alias("blocks")).where("blocks > 1")
+    counted = dealt.join(F.broadcast(large), "shard", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    return (
+        counted.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("own", F.col("own") & (F.pmod(F.xxhash64(F.lit(1), "node"), "blocks") == F.col("block")))
+        .withColumn("shard", F.xxhash64("shard", "block"))
+        .drop("block", "blocks")
+    )
+
+
+class Block:
+    """Own vectors of a shard, which others search batch by batch."""
+
+    def __init__(self, rows: pa.Table, quantizer: Quantizer, cosine: float, radius: float):
+        rows = rows.combine_chunks()
+        self.quantizer, self.cosine, self.units = quantizer, cosine, unit_vectors(rows.column("vector").chunk(0))
+        self.node, self.copies = rows.column("node").to_numpy(), rows.column("copies").to_numpy()
+        self.centre = quantizer.centres[rows.column("list")[0].as_py()]
+        self.codes, error = quantizer.encode(self.units - self.centre)
+        self.reach = radius + error + 1e-9
+        self.found = np.zeros(len(self.units), np.int64)
+        self.root = roots_of(len(self.units), self.links(self.units, self.found, own=True))
+
+    def links(self, units: np.ndarray, found: np.ndarray, own: bool = False, first: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Links between own vectors that ``units`` make; counts partners in ``found`` and notes one in ``first``."""
+        for at in range(0, len(units), BLOCK):
+            near = self.quantizer.distances(units[at : at + BLOCK] - self.centre, self.codes) <= self.reach
+            query, other = np.nonzero(near)
+            query += at
+            parts = [slice(start, start + PAIRS) for start in range(0, len(query), PAIRS)]
+            exact = [np.einsum("ij,ij->i", units[query[part]], self.units[other[part]]) >= self.cosine for part in parts]
+            fits = np.concatenate([*exact, np.empty(0, bool)])
+            if own:
+                fits &= query != other
+            query, other = query[fits], other[fits]
+            np.add.at(found, query, self.copies[other])
+            if first is None:
+                yield query, other
+            else:
+                first[query] = other
+                yield first[query], other
+
+    def search(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """(a, b, n) of the vectors of other blocks or lists that have partners here."""
+        found, first = np.zeros(rows.num_rows, np.int64), np.zeros(rows.num_rows, np.int64)
+        before = (np.arange(len(self.root)), self.root)
+        self.root = roots_of(len(self.root), chain([before], self.links(unit_vectors(rows.column("vector")), found, first=first)))
+        linked = np.flatnonzero(found)
+        return self.batch(rows.column("node").to_numpy()[linked], self.node[first[linked]], found[linked])
+
+    def own(self) -> pa.RecordBatch:
+        """(a, b, n) of the own vectors, once all others have searched."""
+        return self.batch(self.node, self.node[self.root], self.found)
+
+    @staticmethod
+    def batch(*columns: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["a", "b", "n"])
+
+
 def partners(dealt: DataFrame, quantizer: Quantizer, cosine: float, radius: float) -> DataFrame:
-    """(a, b, n): for each vector the partners found in one list, by number, and one link to the first it reaches there."""
+    """(a, b, n): for each vector the partners found in one block, by number, and one link to a vector it reaches there."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_shards(batches):
-            shards = table.column("shard").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
-            for begin, end in pairwise(cuts):
-                part = table.slice(begin, end - begin).combine_chunks()
-                units, own = unit_vectors(part.column("vector").chunk(0)), np.flatnonzero(part.column("own").to_numpy())
-                if not len(own):
-                    continue
-                copies, node = part.column("copies").to_numpy(), part.column("node").to_numpy()
-                left = units - quantizer.centres[part.column("list")[0].as_py()]
-                codes, error = quantizer.encode(left[own])
-                found = np.zeros(len(units), np.int64)
-
-                def links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-                    for at in range(0, len(units), BLOCK):
-                        near = quantizer.distances(left[at : at + BLOCK], codes) <= radius + error + 1e-9
-                        query, other = np.nonzero(near)
-                        query, other = query + at, own[other]
-                        exact = np.einsum("ij,ij->i", units[query], units[other]) >= cosine
-                        query, other = query[exact & (query != other)], other[exact & (query != other)]
-                        np.add.at(found, query, copies[other])
-                        yield query, other
-
-                root = roots_of(len(units), links())
-                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(node[root]), pa.array(found)], ["a", "b", "n"])
-
-    return dealt.repartition("shard").sortWithinPartitions("shard", "node").mapInArrow(search, "a long, b long, n long")
+        shard, held, block = None, [], None
+
+        def built() -> Block | None:
+            return Block(pa.Table.from_batches(held), quantizer, cosine, radius) if held else None
+
+        for batch in batches:
+            shards, own = batch.column("shard").to_numpy(), np.asarray(batch.column("own"))
+            cuts = np.flatnonzero((np.diff(shards) != 0) | (np.diff(own.astype(np.int8)) != 0)) + 1
+            for begin, end in pairwise([0, *cuts.tolist(), len(shards)] if len(shards) else []):
+                part = batch.slice(begin, end - begin)
+                if shards[begin] != shard:
+                    if block := block or built():
+                        yield block.own()
+                    shard, held, block = shards[begin], [], None
+                if own[begin]:  # they come first
+                    held.append(part)
+                elif block := block or built():
+                    yield block.search(part)
+        if block := block or built():
+            yield block.own()
+
+    sorted_ = blocks(dealt).repartition("shard").sortWithinPartitions("shard", F.desc("own"), "node")
+    return sorted_.mapInArrow(search, "a long, b long, n long")
 
 
 def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPLE) -> DataFrame:

@@ -137,6 +137,22 @@ def test_vectors(spark):
     assert vector_dedup.near_vectors(spark, table.limit(0)).count() == 0
 
 
+def test_dense_lists_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "HELD", 16)
+    rng = np.random.default_rng(2)
+    vectors = np.concatenate((1 + rng.normal(size=(300, 8)) * 0.01, rng.normal(size=(20, 8))))
+    table = spark.createDataFrame([(n, vector.tolist(), 1) for n, vector in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    dealt = table.select(F.lit(5).alias("shard"), (F.col("vec_id") < 300).alias("own"), F.col("vec_id").alias("node"))
+    sizes = [row["n"] for row in vector_dedup.blocks(dealt).groupBy("shard").agg(F.sum(F.col("own").cast("int")).alias("n")).collect()]
+    assert sum(sizes) == 300
+    assert max(sizes) < 40
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    root = groups(len(vectors), lambda a, b: near[a, b])
+    found = {row.vec_id: (row.n_links, row.component_id) for row in vector_dedup.near_vectors(spark, table).collect()}
+    assert found == {n: (near[n].sum() - 1, root[n]) for n in range(len(vectors))}
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(8)
     # Two made-up languages with different syllables.
