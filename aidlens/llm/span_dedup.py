@@ -1,15 +1,14 @@
-"""Removal of repeated passages by relative Lempel-Ziv parsing.
-
-The corpus is its own reference. It is indexed in blocks: neighbouring windows of words that
-share an anchor, a short word sequence chosen by content, make a block, so equal passages are
-cut into equal blocks wherever they stand. Each document is parsed from left to right against
-the blocks of the whole corpus. A block that occurs elsewhere is copied whole, and a run of
-such blocks is one long factor. Where a factor ends, inside a block that only partly occurs
-elsewhere, the windows at that boundary are looked up one by one. What the factors cover is a
+"""Removal of repeated passages by hashes of blocks and windows.
+
+The corpus is cut into blocks: neighbouring windows of words that share an anchor, a short word
+sequence chosen by content, make a block, so equal passages are cut into equal blocks wherever
+they stand. Blocks are counted over the whole corpus by their hash. One that occurs elsewhere is
+a repeat as a whole. Where a repeated passage ends inside a block that only partly occurs
+elsewhere, the windows there are counted one by one. What repeated blocks and windows cover is a
 duplicate span.
 
-Factors are found from hashes of blocks alone. A passage that many documents share is counted
-before it is shuffled, and no pairs of places are made.
+A passage that many documents share is counted before it is shuffled, and no pairs of places
+are made.
 """
 
 from __future__ import annotations
