@@ -1,13 +1,17 @@
 """Incremental loads: new raw rows typed and appended by arrival day, resumable after a stop.
 
 Input rows are taken by the whole calendar day of their arrival time (``recu_le``
-for payments, ``publie_le`` for snapshots). The log keeps, for each loaded day, how
-many rows the input held and the folder that its typed and rejected rows were written to.
-
-- A day that is logged with the same number of rows is skipped: a rerun repeats nothing.
-- A day whose number of rows has changed is written again, whole, to a new folder, which
-  takes the place of the earlier one: a day loaded while half of it had arrived is completed.
+for payments, ``publie_le`` for snapshots). The log keeps, for each loaded day, the state
+of its input rows (their number and a sum of their hashes) and the folder that its typed and
+rejected rows were written to.
+
+- A day that is logged with the same state is skipped: a rerun repeats nothing.
+- A day whose rows have changed is written again, whole, to a new folder, which takes the
+  place of the earlier one. So a day loaded while half of it had arrived is completed, and
+  values that were corrected in place are followed.
 - A day that has left the input since stays loaded.
+- The states are kept for each input file too, with its size and time of change: only new and
+  changed files are read to find out what has changed.
 - A stop before the log entry leaves an orphan folder that nobody reads; the next run
   writes those days again.
 """
@@ -30,9 +34,12 @@ from aidlens.plans.load import (
 from aidlens.session import job_folder
 from aidlens.sources import ingest
 from aidlens.sources.catalog import Catalog
+from aidlens.sources.raw import FILE, read_snapshot_feeds
 from aidlens.sources.store import new_version, read_records
 
-LOG_SCHEMA = "day string, n_rows bigint, version string"
+LOG_SCHEMA = "day string, state string, version string"
+FILE_KEY = ["path", "size", "changed"]
+FILES_SCHEMA = "path string, size bigint, changed bigint, day string, n bigint, hashes decimal(38,0)"
 NO_DAY = "none"  # rows without an arrival time are one "day" of their own
 
 
@@ -41,6 +48,33 @@ def arrival_day(column: str) -> Column:
     return F.coalesce(F.to_date(column).cast("string"), F.lit(NO_DAY))
 
 
+def day_states(raw: DataFrame, arrival: str, folder: str) -> dict[str, str]:
+    """The state of the input rows of each arrival day. One entry per day: bounded by the time span of the input.
+
+    Where rows name their files, the states of files that haven't changed are taken from ``folder``.
+    """
+    spark, texts = raw.sparkSession, {name for name, kind in raw.dtypes if kind == "string"}
+    values = [F.coalesce(name, F.lit("\0")) if name in texts else F.col(name) for name in raw.columns if name != FILE]
+    rows = raw.select("*", arrival_day(arrival).alias("day"), F.xxhash64(*values).cast("decimal(38,0)").alias("hash"))
+    counted = [F.count(F.lit(1)).alias("n"), F.sum("hash").alias("hashes")]
+    if FILE in raw.columns:
+        files = raw.select(f"{FILE}.*").distinct()
+        known = read_records(spark, folder, FILES_SCHEMA)
+        fresh = files if known is None else files.join(known, FILE_KEY, "left_anti")
+        paths = [row.path for row in fresh.collect()]
+        if paths:
+            new = rows.where(F.col(f"{FILE}.path").isin(paths)).groupBy(f"{FILE}.path", f"{FILE}.size", f"{FILE}.changed", "day")
+            new.agg(*counted).coalesce(1).write.mode("append").json(folder)
+        known = read_records(spark, folder, FILES_SCHEMA)
+        if known is None:
+            return {}
+        days = known.join(files, FILE_KEY, "left_semi").dropDuplicates([*FILE_KEY, "day"])
+        states = days.groupBy("day").agg(F.sum("n").alias("n"), F.sum("hashes").alias("hashes"))
+    else:
+        states = rows.groupBy("day").agg(*counted)
+    return {row.day: f"{row.n}:{row.hashes}" for row in states.collect()}
+
+
 class DayTable:
     """Typed rows by arrival day, with the log of the days loaded."""
 
@@ -48,20 +82,20 @@ class DayTable:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def log(self) -> list[tuple[str, int, str]]:
-        """(day, n_rows, version) of every load of a day, oldest load first."""
+    def log(self) -> list[tuple[str, str, str]]:
+        """(day, state, version) of every load of a day, oldest load first."""
         records = read_records(self.spark, f"{self.folder}/_days", LOG_SCHEMA)
         return [] if records is None else sorted(map(tuple, records.collect()), key=lambda entry: entry[2])
 
-    def append(self, rows: DataFrame, arrival: str, counts: dict[str, int], before_log: Callable | None = None) -> None:
-        """Write the days of ``counts`` in one pass, then log them together."""
+    def append(self, rows: DataFrame, arrival: str, states: dict[str, str], before_log: Callable | None = None) -> None:
+        """Write the days of ``states`` in one pass, then log them together."""
         version = new_version()
         # Rebalancing gives a day few files, and splits a day that is much larger than others.
         by_day = rows.withColumn("_day", arrival_day(arrival)).hint("rebalance", "_day")
         by_day.write.mode("errorifexists").partitionBy("_day").parquet(f"{self.folder}/data/{version}")
         if before_log is not None:
-            before_log(sorted(counts))
-        entries = self.spark.createDataFrame([(day, n, version) for day, n in counts.items()], LOG_SCHEMA)
+            before_log(sorted(states))
+        entries = self.spark.createDataFrame([(day, state, version) for day, state in states.items()], LOG_SCHEMA)
         entries.coalesce(1).write.mode("append").json(f"{self.folder}/_days")
 
     def read(self, schema, loads: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -93,15 +127,14 @@ def load_incrementally(
     the days of a batch before they are logged, ``after_batch`` after that.
     """
     table = DayTable(raw.sparkSession, folder)
-    loaded = {day: n for day, n, _ in table.log()}
-    # One row per calendar day: bounded by the time span of the input, not by its size.
-    counts = dict(map(tuple, raw.groupBy(arrival_day(arrival)).count().collect()))
-    pending = sorted(day for day, n in counts.items() if loaded.get(day) != n)
+    loaded = {day: state for day, state, _ in table.log()}
+    states = day_states(raw, arrival, f"{table.folder}/_files")
+    pending = sorted(day for day, state in states.items() if loaded.get(day) != state)
     size = days_per_batch or len(pending) or 1
     for start in range(0, len(pending), size):
         days = pending[start : start + size]
-        rows = raw if len(days) == len(counts) else raw.where(arrival_day(arrival).isin(days))
-        table.append(stage(rows), stored_arrival, {day: counts[day] for day in days}, after_write)
+        rows = raw if len(days) == len(states) else raw.where(arrival_day(arrival).isin(days))
+        table.append(stage(rows), stored_arrival, {day: states[day] for day in days}, after_write)
         if after_batch is not None:
             after_batch(days)
     return table.read(stage(raw).schema)
@@ -113,7 +146,7 @@ def incremental_payments(spark: SparkSession, tables_dir: str, folder: str, **kw
     def stage(df: DataFrame) -> DataFrame:
         return stage_payments(ingest.classify_payments(df, cat.anchor_year))
 
-    return load_incrementally(cat.raw("fds_payments"), "recu_le", stage, "recu_le", folder, **kwargs)
+    return load_incrementally(cat.with_files("fds_payments"), "recu_le", stage, "recu_le", folder, **kwargs)
 
 
 def incremental_snapshots(spark: SparkSession, tables_dir: str, folder: str, **kwargs) -> DataFrame:
@@ -122,7 +155,7 @@ def incremental_snapshots(spark: SparkSession, tables_dir: str, folder: str, **k
     def stage(df: DataFrame) -> DataFrame:
         return stage_snapshots(ingest.classify_snapshots(df))
 
-    return load_incrementally(cat.raw_snapshots(), "publie_le", stage, "published", folder, **kwargs)
+    return load_incrementally(read_snapshot_feeds(cat.with_files), "publie_le", stage, "published", folder, **kwargs)
 
 
 def incremental_payments_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.sources import dimensions, ingest
-from aidlens.sources.raw import read_csv_text, read_snapshot_feeds, read_table
+from aidlens.sources.raw import FILE, read_csv_text, read_snapshot_feeds, read_table
 
 
 class Catalog:
@@ -34,6 +34,12 @@ class Catalog:
             return read_csv_text(self.spark, f"{self.tables_dir.rstrip('/')}/{name}.csv", name)
         return read_table(self.spark, self.tables_dir, name)
 
+    def with_files(self, name: str) -> DataFrame:
+        """A raw table with the column ``FILE``: path, size and time of change of the file that a row comes from."""
+        path, size, changed = F.col("_metadata.file_path"), F.col("_metadata.file_size"), F.col("_metadata.file_modification_time")
+        named = F.struct(path.alias("path"), size.alias("size"), F.unix_micros(changed).alias("changed"))
+        return self.raw(name).select("*", named.alias(FILE))
+
     def file_order(self) -> Column:
         """Sorts the rows of a small raw table as its files hold them."""
         if self.fmt == "csv":  # one file, read in one piece

@@ -54,6 +54,10 @@ FACT_TEXT_COLUMNS = {
 }
 
 
+# Column that ``Catalog.with_files`` adds: the input file of a row, its size and its time of change.
+FILE = "file__"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -91,20 +95,12 @@ def read_snapshot_feeds(read: Callable[[str], DataFrame]) -> DataFrame:
 
     ``read`` returns the raw table of a name (for example ``Catalog.raw``).
     """
-    parts = [
-        read(table).select(
-            F.lit(programme).alias("programme"),
-            F.col(office).alias("office"),
-            "date",
-            "reg",
-            "dep",
-            "section_naf",
-            "montant",
-            "nombre",
-            "publie_le",
-        )
-        for programme, table, office in SNAPSHOT_FEEDS
-    ]
+    common = ["date", "reg", "dep", "section_naf", "montant", "nombre", "publie_le"]
+    parts = []
+    for programme, table, office in SNAPSHOT_FEEDS:
+        raw = read(table)
+        named = [FILE] if FILE in raw.columns else []
+        parts.append(raw.select(F.lit(programme).alias("programme"), F.col(office).alias("office"), *common, *named))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -116,6 +116,30 @@ def test_incremental_load_follows_an_input_that_changes(spark, odd_dir):
     assert len(written) == writes and later.count() == raw.count()
 
 
+def test_loads_follow_values_corrected_in_place(spark, odd_dir):
+    """Amounts of one day change while every day keeps its number of rows."""
+    tables = fresh_folder()
+    folder, written = fresh_folder(), []
+    cat = Catalog(spark, odd_dir)
+    raw = cat.raw("fds_payments")
+    days = sorted(r[0] for r in raw.select(F.to_date("recu_le")).where("recu_le is not null").distinct().collect())
+    late = F.to_date("recu_le") > F.lit(days[len(days) // 2])
+
+    def deliver(rows, mode, keep):
+        # One file for each half of the time, as extracts are delivered; only the second is replaced.
+        rows.where(keep).coalesce(1).write.mode(mode).parquet(f"{tables}/fds_payments.parquet/half={'b' if keep is late else 'a'}")
+
+    deliver(raw, "errorifexists", late)
+    deliver(raw, "errorifexists", ~late | F.col("recu_le").isNull())
+    first = incremental.incremental_payments(spark, tables, folder, after_write=written.append)
+    assert same_content(stored_payment_facts(first), cat.payments())
+    corrected = F.when(F.to_date("recu_le") == F.lit(days[-1]), F.lit("4.5")).otherwise(F.col("montant"))
+    deliver(raw.withColumn("montant", corrected), "overwrite", late)
+    again = incremental.incremental_payments(spark, tables, folder, after_write=written.append)
+    assert written[1:] == [[str(days[-1])]]
+    assert same_content(stored_payment_facts(again), ingest.valid_payments(raw.withColumn("montant", corrected)))
+
+
 def test_upsert_follows_days_that_grow(spark, odd_dir):
     raw = Catalog(spark, odd_dir).raw_snapshots()
     folder = fresh_folder()
