@@ -42,6 +42,12 @@ LOOSE_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Year-month-day with hyphens and zero padding.
 PADDED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# Amounts as people write them: groups of three digits set apart by one (narrow or no-break) space, a decimal comma.
+SPACED_NUMBER = "^-?([0-9]+|[0-9]{1,3}([ \u00a0\u202f][0-9]{3})+)(,[0-9]{1,2})?\\z"
+# Days written day first with slashes, or as eight digits.
+SLASHED_DAY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+COMPACT_DAY = r"^([0-9]{4})([0-9]{2})([0-9]{2})\z"
+
 MONEY_TYPE = "decimal(18,2)"
 
 
@@ -78,3 +84,13 @@ def parse_day(c: Column, padded: bool = False) -> Column:
 def to_cents(c: Column) -> Column:
     """Round a plain-number text half-up to cents as ``decimal(18,2)``; NULL if it does not fit."""
     return c.try_cast(MONEY_TYPE)
+
+
+def plain_number_text(c: Column) -> Column:
+    """Text like ``1 500,00`` rewritten as a plain number (``1500.00``); all other text stays."""
+    return F.when(c.rlike(SPACED_NUMBER), F.replace(F.translate(c, " \u00a0\u202f", ""), F.lit(","), F.lit("."))).otherwise(c)
+
+
+def plain_day_text(c: Column) -> Column:
+    """``31/05/2020`` and ``20200531`` rewritten as ``2020-05-31``; all other text stays."""
+    return F.regexp_replace(F.regexp_replace(c, SLASHED_DAY, "$3-$2-$1"), COMPACT_DAY, "$1-$2-$3")

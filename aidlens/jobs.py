@@ -6,7 +6,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidlens.plans import approx, incremental, load, options, payments, quality, reports, series, snapshots, trends
+from aidlens.plans import (
+    approx,
+    completion,
+    incremental,
+    load,
+    mending,
+    options,
+    panel,
+    payments,
+    quality,
+    refresh,
+    replay,
+    reports,
+    revisions,
+    rounds,
+    series,
+    snapshots,
+    trends,
+    twins,
+)
 from aidlens.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -46,5 +65,13 @@ JOBS: dict[str, Job] = _collect(
               "arrival_lag_percentiles")),
     (trends, ("weekly_anomalies", "sector_trend_slope", "weekly_payment_forecast", "department_clustering")),
     (incremental, ("incremental_payments_load", "incremental_snapshot_load")),
+    (replay, ("payments_quarantine_replay",)),
+    (refresh, ("territory_report_refresh",)),
+    (revisions, ("report_revisions",)),
+    (completion, ("recent_weeks_completed",)),
+    (mending, ("repaired_facts",)),
+    (panel, ("monthly_aid_panel", "department_growth_breakdown")),
+    (rounds, ("payment_rounds",)),
+    (twins, ("office_twins",)),
     (streaming, ("payments_stream_weekly", "payments_stream_late_cutoff", "snapshot_stream_upsert")),
 )

@@ -22,6 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from aidlens.plans.load import (
     stage_payments,
@@ -76,11 +77,15 @@ def day_states(raw: DataFrame, arrival: str, folder: str) -> dict[str, str]:
 
 
 class DayTable:
-    """Typed rows by arrival day, with the log of the days loaded."""
+    """Typed rows by arrival day, with the log of the days loaded.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Each day gets files of its own, or, for small tables, all days of a load share them (``by_day=False``).
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, by_day: bool = True):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.by_day = by_day
 
     def log(self) -> list[tuple[str, str, str]]:
         """(day, state, version) of every load of a day, oldest load first."""
@@ -90,22 +95,50 @@ class DayTable:
     def append(self, rows: DataFrame, arrival: str, states: dict[str, str], before_log: Callable | None = None) -> None:
         """Write the days of ``states`` in one pass, then log them together."""
         version = new_version()
+        dated = rows.withColumn("_day", arrival_day(arrival))
         # Rebalancing gives a day few files, and splits a day that is much larger than others.
-        by_day = rows.withColumn("_day", arrival_day(arrival)).hint("rebalance", "_day")
-        by_day.write.mode("errorifexists").partitionBy("_day").parquet(f"{self.folder}/data/{version}")
+        writer = dated.hint("rebalance", "_day").write.partitionBy("_day") if self.by_day else dated.hint("rebalance").write
+        writer.mode("errorifexists").parquet(f"{self.folder}/data/_load={version}")
         if before_log is not None:
             before_log(sorted(states))
         entries = self.spark.createDataFrame([(day, state, version) for day, state in states.items()], LOG_SCHEMA)
         entries.coalesce(1).write.mode("append").json(f"{self.folder}/_days")
 
-    def read(self, schema, loads: list[tuple[str, str]] | None = None) -> DataFrame:
+    def current(self) -> dict[str, str]:
+        """The version of the newest load of each day."""
+        return {day: version for day, _, version in self.log()}
+
+    def read(self, schema: StructType, loads: dict[str, str] | list[tuple[str, str]] | None = None) -> DataFrame:
         """Rows of the newest load of every day, or of the given (day, version) loads."""
-        if loads is None:
-            loads = list({day: version for day, _, version in self.log()}.items())
-        if not loads:
+        loads = self.current() if loads is None else loads
+        pairs = list(loads.items() if isinstance(loads, dict) else loads)
+        if not pairs:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.folder}/data/{version}/_day={day}" for day, version in sorted(loads)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        versions = F.col("_load").isin(sorted({version for _, version in pairs}))
+        wanted = F.concat_ws("/", "_load", "_day").isin([f"{version}/{day}" for day, version in pairs])
+        placed = StructType([*schema.fields, StructField("_load", StringType()), StructField("_day", StringType())])
+        rows = self.spark.read.schema(placed).parquet(f"{self.folder}/data")
+        return rows.where(versions & wanted).select(*schema.fieldNames())
+
+
+def derive_days(
+    loaded: DayTable,
+    schema: StructType,
+    target: DayTable,
+    derive: Callable[[DataFrame], DataFrame],
+    arrival: str,
+    before_log: Callable[[list[str]], None] | None = None,
+) -> None:
+    """Bring ``target`` up to date with ``loaded``: what ``derive`` makes of each day's rows, once for each load.
+
+    ``derive`` gets the rows of all days that were loaded since, in the layout ``schema``, and
+    keeps their arrival time in the column ``arrival``. The load that a day was derived from is
+    its logged state: a day that was loaded again is derived again, and a stop repeats nothing.
+    """
+    done = {day: state for day, state, _ in target.log()}
+    pending = {day: version for day, version in loaded.current().items() if done.get(day) != version}
+    if pending:
+        target.append(derive(loaded.read(schema, pending)), arrival, pending, before_log)
 
 
 def load_incrementally(
@@ -115,6 +148,7 @@ def load_incrementally(
     stored_arrival: str,
     folder: str,
     days_per_batch: int | None = None,
+    until: str | None = None,
     after_write: Callable[[list[str]], None] | None = None,
     after_batch: Callable[[list[str]], None] | None = None,
 ) -> DataFrame:
@@ -123,13 +157,14 @@ def load_incrementally(
     ``stage`` turns raw rows into the stored layout, where the arrival time is called
     ``stored_arrival``. All open days are written in one pass over the input, or, with
     ``days_per_batch``, oldest first in passes of so many days, each logged when it is
-    written: a long backlog then resumes where it stopped. ``after_write`` is called with
+    written: a long backlog then resumes where it stopped. With ``until``, later days (and rows
+    without an arrival time) stay open. ``after_write`` is called with
     the days of a batch before they are logged, ``after_batch`` after that.
     """
     table = DayTable(raw.sparkSession, folder)
     loaded = {day: state for day, state, _ in table.log()}
     states = day_states(raw, arrival, f"{table.folder}/_files")
-    pending = sorted(day for day, state in states.items() if loaded.get(day) != state)
+    pending = sorted(day for day, state in states.items() if loaded.get(day) != state and (until is None or day <= until))
     size = days_per_batch or len(pending) or 1
     for start in range(0, len(pending), size):
         days = pending[start : start + size]

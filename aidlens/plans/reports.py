@@ -90,25 +90,30 @@ def territory_cells(facts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return keyed.groupBy(*by, "reg", "dep", "period", "sector").agg(F.sum("amount").alias("amount"))
 
 
-def all_territories(
-    payments: DataFrame, snapshots: DataFrame, departments: DataFrame, sector_dim: DataFrame
-) -> DataFrame:
-    """The report of every territory: (level, code, programme, period, sector, sector_label, value)."""
-    pay_cells = territory_cells(payments)
-    pay = payment_series(route_to_territories(pay_cells, departments), sector_dim, by=("level", "code"))
+def report_series(payments: DataFrame, snapshots: DataFrame, sector_dim: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The report from cells that are already routed to (level, code); ``by`` adds grouping columns to both."""
+    pay = payment_series(payments, sector_dim, by=(*by, "level", "code"))
     pay = pay.select(
-        "level", "code", F.lit("payments").alias("programme"), "period", "sector", "sector_label",
+        *by, "level", "code", F.lit("payments").alias("programme"), "period", "sector", "sector_label",
         F.col("amount").alias("value"),
     )
-    snap_cells = territory_cells(snapshots, by=("programme",))
-    snap = snapshot_series(route_to_territories(snap_cells, departments), sector_dim, by=("programme", "level", "code"))
+    snap = snapshot_series(snapshots, sector_dim, by=(*by, "programme", "level", "code"))
     unlabelled_dropped = (F.col("level") == "departemental") & F.col("programme").isin(*DROP_UNLABELLED_AT_DEPARTMENT)
     snap = snap.where(~unlabelled_dropped | F.col("sector_label").isNotNull()).select(
-        "level", "code", "programme", "period", "sector", "sector_label", F.col("delta").alias("value")
+        *by, "level", "code", "programme", "period", "sector", "sector_label", F.col("delta").alias("value")
     )
     return pay.unionByName(snap)
 
 
+def all_territories(
+    payments: DataFrame, snapshots: DataFrame, departments: DataFrame, sector_dim: DataFrame, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """The report of every territory: (by..., level, code, programme, period, sector, sector_label, value)."""
+    pay_cells = route_to_territories(territory_cells(payments, by=by), departments)
+    snap_cells = route_to_territories(territory_cells(snapshots, by=(*by, "programme")), departments)
+    return report_series(pay_cells, snap_cells, sector_dim, by)
+
+
 def remainder_share(report: DataFrame) -> DataFrame:
     """Per (level, code, programme): how much of the drawn value the remainder row ``Z`` holds.
 

@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 _LOCAL_ROOTS: dict[str, str] = {}
 
 # Version of the on-disk layout of written tables; a new layout gets new folders.
-LAYOUT = "v7"
+LAYOUT = "v8"
 
 
 def local_session(
