@@ -15,7 +15,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,8 +29,6 @@ LOST = 0.001  # share of good texts that may be rejected
 SPREADS = 6.0  # least bound for rejection, in standard deviations; few held-back texts don't show rare ones
 SHORT = 60  # bytes of the pieces that show how short texts vary
 
-LETTER = regex.compile(r"\p{L}")
-
 # Letters keep their value in lower case, bytes of other letters than A-Z too; all else is a gap.
 LETTERS = np.zeros(256, np.uint8)
 LETTERS[ord("a") : ord("z") + 1] = LETTERS[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
@@ -160,7 +157,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
     Each language gives an equal part of ``sample`` rows, and at least ``LEAST`` if it has them.
     They are drawn evenly from all its rows, by a hash of id and text.
     """
-    labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    labelled = docs.select("doc_id", "text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return Model([], [])
@@ -206,20 +203,20 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 def in_known_languages(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` in a language that their own labels teach; all columns stay.
 
-    Texts without a letter go, and so do those that fit no language well.
+    Texts without a letter go, and so do those that fit no language well. If no row has both a text
+    and a label, there is nothing to judge by: all texts with a letter stay.
     """
     model = train(docs)
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if not model.langs:
+        return docs.where(letters)
 
     @F.pandas_udf("boolean")
     def fits(texts: pd.Series) -> pd.Series:
-        known = np.zeros(len(texts), bool)
-        for start in range(0, len(texts) if model.langs else 0, 500):
-            part = [text or "" for text in texts[start : start + 500]]
-            letters = np.array([LETTER.search(text) is not None for text in part])
-            known[start : start + 500] = letters & model.predict([text.encode() for text in part])[2]
-        return pd.Series(known)
-
-    return docs.where(fits("text"))
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        return pd.Series([fit for part in slices(iter([batch]), most=1 << 20) for fit in model.predict(utf8(part.column("text")))[2]], dtype=bool)
+
+    return docs.where(letters).where(fits("text"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
