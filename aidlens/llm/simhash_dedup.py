@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.llm.components import smallest_reachable
@@ -23,6 +23,7 @@ from aidlens.llm.texts import KEY, read_documents, row_key, slices, utf8
 
 SHINGLE, BITS = 3, 3  # words in a shingle; most bits in which linked fingerprints differ
 SEED = 42
+CROWDED = 500_000  # fingerprints with the same bits in a band that one task searches
 
 
 def simhash(text: bytes, shingle: int = SHINGLE) -> int:
@@ -128,15 +129,45 @@ def whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def tree_links(fingerprint: DataFrame, bits: int) -> DataFrame:
+def bands_of(width: int, parts: int) -> list[tuple[int, int]]:
+    """(first bit, bit after the last) of ``parts`` bands of about equal width."""
+    ends = [width * nth // parts for nth in range(parts + 1)]
+    return list(zip(ends[:-1], ends[1:], strict=True))
+
+
+def in_shards(fingerprint: DataFrame, bits: int, crowded: int) -> DataFrame:
+    """(fingerprint, shard), so that any two within ``bits`` bits of each other share a shard.
+
+    They are equal in one of ``bits`` + 1 bands. Where more than ``crowded`` fingerprints have the
+    same bits in a band, the same holds for the rest of their bits: these are cut into bands again.
+    """
+    bands = bands_of(64, bits + 1)
+
+    def cut(value: Column, low: int, high: int) -> Column:
+        return F.shiftrightunsigned(value, low).bitwiseAND((1 << (high - low)) - 1)
+
+    shards = [F.struct(F.lit(nth).alias("band"), F.xxhash64(F.lit(nth), cut(F.col("fingerprint"), *band)).alias("shard")) for nth, band in enumerate(bands)]
+    dealt = fingerprint.select("fingerprint", F.inline(F.array(*shards)))
+    full = dealt.groupBy("shard").count().where(F.col("count") > crowded).select("shard")
+    if full.isEmpty():
+        return dealt.drop("band")
+    finer = F.lit(None).cast("array<bigint>")
+    for nth, (low, high) in enumerate(bands):
+        # The other bits in a row: those above the band, then those below it.
+        above = F.shiftrightunsigned("fingerprint", high) if high < 64 else F.lit(0).cast("long")
+        rest = above.bitwiseOR(F.shiftleft(cut(F.col("fingerprint"), 0, low), 64 - high)) if low else above
+        parts = [F.xxhash64("shard", F.lit(part), cut(rest, *band)) for part, band in enumerate(bands_of(64 - high + low, bits + 1))]
+        finer = F.when(F.col("band") == nth, F.array(*parts)).otherwise(finer)
+    again = dealt.join(full, "shard", "left_semi").select("fingerprint", F.explode(finer).alias("shard"))
+    return dealt.join(full, "shard", "left_anti").select("fingerprint", "shard").unionByName(again)
+
+
+def tree_links(fingerprint: DataFrame, bits: int, crowded: int = CROWDED) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``bits`` bits of each other.
 
-    Two such fingerprints are equal in one of ``bits`` + 1 bands, so both are in that band's
-    shard. Instead of all pairs, each fingerprint of a shard gives one link, to the first of
-    those it reaches there.
+    Two such fingerprints share a shard. Instead of all pairs, each fingerprint of a shard gives
+    one link, to the first of those it reaches there.
     """
-    bands = bits + 1
-    ends = [64 * nth // bands for nth in range(bands + 1)]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_shards(batches):
@@ -146,11 +177,7 @@ def tree_links(fingerprint: DataFrame, bits: int) -> DataFrame:
             columns = [pa.array(prints[at].view(np.int64)) for at in (linked, root[linked])]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
-    shards = [
-        F.xxhash64(F.lit(nth), F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << (high - low)) - 1))
-        for nth, (low, high) in enumerate(zip(ends[:-1], ends[1:], strict=True))
-    ]
-    dealt = fingerprint.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
+    dealt = in_shards(fingerprint, bits, crowded)
     return dealt.repartition("shard").sortWithinPartitions("shard", "fingerprint").mapInArrow(link, "a long, b long")
 
 
