@@ -1,24 +1,27 @@
-"""Language-model scores of texts by a probabilistic suffix tree.
-
-The model reads a text symbol by symbol (the bytes of its words, a blank between words, an end)
-and predicts each from the longest context that the tree holds. Contexts have variable length:
-one is kept if it is frequent and if what follows it differs clearly from what follows the
-context that is one symbol shorter. Its next-symbol distribution is smoothed with that of the
-next shorter context in the tree. That spells words out; the model mixes it with the smoothed
-share of the whole word, in which, as in the unigram score, any unseen word counts as seen once.
-
-Sequences of all texts are counted in Spark. The tree that tasks score with is bounded: a
-context needs a fixed share of all symbols, so there can't be more of them than that share
-allows. Frequent words, whose number is bounded in the same way, are looked up in the task, all
-others by a join.
+"""Language-model scores of texts by a probabilistic suffix tree over words.
+
+Each word is predicted from the words before it, as many as the tree holds as a context. A context
+stays in the tree if it occurs often enough and if what follows it differs from what follows
+the context that is one word shorter: by how much better it predicts its own followers, each of
+them left out of the count. Its distribution is discounted, and the rest goes to the shorter
+context; the shortest is the share of the word in all tokens, with one token for all words never
+seen. So the probabilities after any context add up to one.
+
+The tree grows with the corpus and is never in one place. Texts are cut into slices. For each
+depth of the tree, a slice asks for its different word sequences; questions are dealt to buckets by
+context, so that a bucket sees all that follows a context, counts it, decides whether it stays, and
+answers each slice. Contexts that make up a large share of the corpus always stay, and their
+followers are dealt to all buckets. The next depth only asks where the context was seen twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,147 +29,169 @@ from aidlens.llm.span_dedup import WordHashes
 from aidlens.llm.steps import written
 from aidlens.llm.texts import KEY, read_documents, row_key, slices, utf8
 
-DEPTH = 5  # symbols of the longest context
-CONTEXTS = 200_000  # a context of the tree has at least this fraction of all symbols behind it
-FOLLOWERS = 4_000_000  # the same for a context with one symbol after it
-DIVERGENCE = 30.0  # least log-likelihood that a context gains over the shorter one, in nats
-WEIGHT = 8.0  # symbols that the shorter context's distribution counts for in smoothing
-FREQUENT = 1 << 21  # a frequent word makes up at least this fraction of all tokens
-SPELLED = 0.3  # weight of the tree in the mixture with whole words
-END, BLANK = b"\n", b" "
-END_WORD = 0  # stands for the end of a text among word hashes
-
-WORD, SEQUENCE = 0, 1
-
-
-def symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(sequences of DEPTH + 1 symbols, which of them count, number of them by text) for texts in a row."""
-    lines = [END * DEPTH + BLANK.join(text.lower().split()) + END for text in texts]
-    flat = np.frombuffer(b"".join(lines), np.uint8)
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    grams = np.zeros(len(flat), np.uint64)
-    for back in range(DEPTH, -1, -1):
-        grams <<= np.uint64(8)
-        grams[back:] |= flat[: len(flat) - back]
-    starts = np.cumsum(sizes) - sizes
-    counted = np.ones(len(flat), bool)
-    counted[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
-    return grams, counted, sizes
-
-
-def word_hashes(hashes: WordHashes, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the tokens of texts in a row, without their ends, and the number of them by text."""
-    words, sizes = hashes.of([text.lower() for text in texts])
-    return words.view(np.int64), sizes
-
-
-def count(docs: DataFrame) -> DataFrame:
-    """(kind, item, n): how often each word and each sequence of symbols occurs in all texts."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in slices(batches, most=4 << 20):
-            texts = utf8(batch.column("text"))
-            words, _ = word_hashes(hashes, texts)
-            grams, counted, _ = symbols(texts)
-            for kind, items in ((WORD, words), (SEQUENCE, grams[counted].view(np.int64))):
-                item, n = np.unique(items, return_counts=True)
-                if kind == WORD:
-                    item, n = np.append(item, END_WORD), np.append(n, len(texts))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(item), kind, np.int8)), pa.array(item), pa.array(n)], ["kind", "item", "n"])
-
-    return docs.select("text").mapInArrow(tally, "kind byte, item long, n long").groupBy("kind", "item").agg(F.sum("n").alias("n"))
-
-
-def tree(sequences: DataFrame, total: int) -> DataFrame:
-    """(depth, item, n, whole) of the contexts that stay in the tree and the symbols after them.
-
-    ``item`` is a context with the next symbol as its last byte, ``n`` counts it and ``whole``
-    counts the context.
-    """
-
-    def last(depth: int | Column) -> Column:
-        return F.expr("shiftleft(1L, 8 * (depth + 1)) - 1") if isinstance(depth, Column) else F.lit((1 << 8 * (depth + 1)) - 1)
-
-    depths = F.array(*[F.struct(F.lit(d).alias("depth"), F.col("item").bitwiseAND(last(d)).alias("item")) for d in range(DEPTH + 1)])
-    follows = sequences.select(F.explode(depths).alias("one"), "n").groupBy("one.depth", "one.item").agg(F.sum("n").alias("n"))
-    context = F.shiftright("item", 8).alias("context")
-    wholes = follows.groupBy("depth", context).agg(F.sum("n").alias("whole")).where(F.col("whole") >= total / CONTEXTS)
-    known = follows.select("depth", "item", "n", context).join(wholes, ["depth", "context"])
-    shorter = known.select(
-        (F.col("depth") + 1).alias("depth"), F.col("item").alias("rest"), F.col("n").alias("rest_n"), F.col("whole").alias("rest_whole")
-    )
-    rest = F.col("item").bitwiseAND(F.expr("shiftleft(1L, 8 * depth) - 1")).alias("rest")
-    gain = F.col("n") * F.ln(F.col("n") / F.col("whole") / (F.col("rest_n") / F.col("rest_whole")))
-    kept = (
-        known.select("*", rest).join(shorter, ["depth", "rest"]).groupBy("depth", "context").agg(F.sum(gain).alias("gain")).where(F.col("gain") >= DIVERGENCE)
-    )
-    root = known.where("depth = 0").select("depth", "item", "n", "whole")
-    grown = known.join(kept, ["depth", "context"]).where(F.col("n") >= total / FOLLOWERS).select("depth", "item", "n", "whole")
-    return root.union(grown)
-
-
-class SuffixTree:
-    """The tree in sorted arrays; it gives log10 probabilities of sequences of symbols."""
-
-    SLOTS = 21
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        self.levels = []
-        for item, n, whole in levels:
-            order = np.argsort(item)
-            item, n, whole = item[order].astype(np.uint64), n[order].astype(float), whole[order].astype(float)
-            context, first = np.unique(item >> np.uint64(8), return_index=True)
-            self.levels.append((item, n, context, whole[first]))
-        self.keys = np.full(1 << self.SLOTS, (1 << 64) - 1, np.uint64)
-        self.values = np.zeros(1 << self.SLOTS)
+DEPTH = 2  # words of the longest context
+LEAST = 2  # times that a context occurs
+DISCOUNT = 0.75  # taken from the count of each follower
+DIVERGENCE = 1.0  # least log-likelihood that a context gains over the shorter one, in nats
+SLICE = 4 << 20  # bytes of text in a slice
+BUCKET = 3_000_000  # tokens of the corpus for each bucket
+LARGE = 1000  # contexts with more than this fraction of all tokens are spread over the buckets
+END = 0  # stands for the end of a text among word hashes
+
+QUESTIONS = "bucket int, large boolean, slice long, keys binary, times binary, chances binary"
+ANSWERS = "depth int, bucket int, large boolean, slice long, counts binary, fans binary, total long, seen long, fan array<struct<context: long, n: long>>"
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit hashes of 64-bit values."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ (values >> np.uint64(32))
+
+
+class Questions:
+    """The different word sequences of a slice at one depth, in the order in which they are asked and answered."""
+
+    def __init__(self, keys: np.ndarray, contexts: np.ndarray, large: np.ndarray, buckets: int):
+        unique, first, self.which = np.unique(keys, return_index=True, return_inverse=True)
+        large = large[first]
+        # A small context has all its followers in one bucket; those of a large one go to all buckets.
+        bucket = (np.where(large, mixed(unique), mixed(contexts[first])) >> np.uint64(20)) % np.uint64(buckets)
+        self.bucket = bucket.astype(np.int64) + large * buckets
+        order = np.argsort(self.bucket, kind="stable")
+        self.keys, self.first, self.bucket = unique[order], first[order], self.bucket[order]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.which = place[self.which]
+        self.buckets = buckets
+
+    def rows(self, slice_: int, learns: np.ndarray, chance: np.ndarray) -> pa.RecordBatch:
+        """One row for each bucket: the keys, how often texts to learn from have them, and their chance in the shorter context."""
+        times = np.bincount(self.which, learns, len(self.keys)).astype(np.uint32)
+        chance = chance[self.first].astype(np.float32)
+        found, starts = np.unique(self.bucket, return_index=True)
+        spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(self.bucket)], strict=True))
+        columns = [pa.array((found % self.buckets).astype(np.int32)), pa.array(found >= self.buckets), pa.array(np.full(len(found), slice_))]
+        columns += [pa.array([values[a:b].tobytes() for a, b in spans], pa.binary()) for values in (self.keys, times, chance)]
+        return pa.RecordBatch.from_arrays(columns, [name.split()[0] for name in QUESTIONS.split(", ")])
+
+
+class Slice:
+    """The tokens of some texts in a row, and what is known of them so far."""
+
+    def __init__(self, row: dict, buckets: int):
+        self.slice, self.buckets = row["slice"], buckets
+        self.words = np.frombuffer(row["vocabulary"], np.uint64)[np.frombuffer(row["tokens"], np.uint32)]
+        self.sizes = np.array(row["sizes"])
+        self.learns = np.repeat(np.array(row["learns"], float), self.sizes)
+        self.nth = np.arange(len(self.words)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+
+    def walk(self, answers: dict[int, list[dict]], facts: dict) -> Questions | None:
+        """Go down the tree as far as there are answers; return the questions for the next depth, None below the last.
+
+        Leaves ``known`` (how often each token was learned) and ``chance`` (its probability).
+        """
+        every = np.zeros(len(self.words), bool)
+        asked = Questions(self.words, self.words, every, self.buckets)
+        self.chance, self.live = np.ones(len(self.words)), np.arange(len(self.words))
+        if 0 not in answers:
+            return asked
+        counts, _ = self.read(answers[0])
+        self.known = times = counts[asked.which]
+        self.chance = (times + 1) / facts["scale"]
+        grams = self.words
+        for depth in range(1, DEPTH + 1):
+            # Tokens whose context was seen often enough: it ends at the token before.
+            live = np.flatnonzero(self.nth >= depth)
+            live = live[times[live - 1] >= LEAST]
+            contexts, whole = grams[live - 1], times[live - 1]
+            keys = (mixed(contexts) & np.uint64(0xFFFFFFFF00000000)) | (mixed(self.words[live]) >> np.uint64(32))
+            asked, self.live = Questions(keys, contexts, whole > facts["large"], self.buckets), live
+            if depth not in answers:
+                return asked
+            counts, fans = self.read(answers[depth])
+            count, fan = counts[asked.which], fans[asked.which]
+            for context, n in facts["fans"].get(depth, {}).items():
+                fan[(fan < 0) & (keys >> np.uint64(32) == context)] = n
+            shorter = self.chance[live]
+            longer = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * fan * shorter) / whole
+            self.chance[live] = np.where(fan > 0, longer, shorter)
+            grams, times = np.zeros(len(self.words), np.uint64), np.zeros(len(self.words), np.int64)
+            grams[live], times[live] = keys, count
+        return None
 
     @staticmethod
-    def find(sorted_: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(place, whether it is there) of each wanted value."""
-        if not len(sorted_):
-            return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-        place = np.minimum(np.searchsorted(sorted_, wanted), len(sorted_) - 1)
-        return place, sorted_[place] == wanted
-
-    def probability(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of the last symbol of each sequence after the others."""
-        chance = np.full(len(grams), 1 / 256)
-        for depth, (items, n, contexts, wholes) in enumerate(self.levels):
-            item = grams & np.uint64((1 << 8 * (depth + 1)) - 1)
-            place, known = self.find(contexts, item >> np.uint64(8))
-            follower, seen = self.find(items, item)
-            if known.any():
-                times = np.where(seen, n[follower], 0.0)
-                chance = np.where(known, (times + WEIGHT * chance) / (wholes[place] + WEIGHT), chance)
-        return np.log10(chance)
-
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        """As ``probability``; recent sequences are kept in a table of fixed size."""
-        slot = (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.SLOTS)
-        scores, missed = self.values[slot], np.flatnonzero(self.keys[slot] != grams)
-        if len(missed):
-            new = np.unique(grams[missed])
-            found = self.probability(new)
-            scores[missed] = found[np.searchsorted(new, grams[missed])]
-            slot = (new * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.SLOTS)
-            self.keys[slot] = new
-            self.values[slot] = found[np.searchsorted(new, self.keys[slot])]
-        return scores
-
-
-def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sums of consecutive stretches of ``values``."""
-    ends = np.cumsum(sizes)
-    total = np.concatenate(([0.0], np.cumsum(values)))
-    return total[ends] - total[ends - sizes]
-
-
-def spelled(scores: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """log10 probability of each word with the blank or end after it, and of the end of a text without words."""
-    last = grams & np.uint64(255)
-    stops = np.flatnonzero((scores < 0) & ((last == END[0]) | (last == BLANK[0])))
-    return np.diff(np.concatenate(([0.0], np.cumsum(scores)[stops])))
+    def read(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        """(counts, followers of the context) in the order of the questions."""
+        rows = sorted(rows, key=lambda row: (row["large"], row["bucket"]))
+        return tuple(np.frombuffer(b"".join(row[name] for row in rows), np.int32).astype(np.int64) for name in ("counts", "fans"))
+
+
+def cut(docs: DataFrame, key: str) -> DataFrame:
+    """Texts of ``docs`` in slices, as places in a list of the slice's word hashes."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, number = WordHashes(), TaskContext.get().partitionId() << 32
+        for batch in slices(batches, most=SLICE):
+            words, sizes = hashes.of([text.lower() for text in utf8(batch.column("text"))])
+            words = np.insert(words, np.cumsum(sizes), np.uint64(END))
+            vocabulary, tokens = np.unique(words, return_inverse=True)
+            lists = [batch.column("doc_id"), batch.column(KEY), batch.column("learns"), pa.array(sizes + 1)]
+            rows = [pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), column) for column in lists]
+            binary = [pa.array([values.tobytes()], pa.binary()) for values in (vocabulary, tokens.astype(np.uint32))]
+            columns = [pa.array([number]), pa.array([len(words)]), *rows, *binary]
+            yield pa.RecordBatch.from_arrays(columns, ["slice", "n", "doc_ids", "keys", "learns", "sizes", "vocabulary", "tokens"])
+            number += 1
+
+    schema = f"slice long, n long, doc_ids array<{key}>, keys array<struct<a: long, b: long>>, learns array<boolean>, sizes array<long>, vocabulary binary, tokens binary"
+    return docs.mapInArrow(read, schema)
+
+
+def answer(questions: DataFrame, depth: int) -> DataFrame:
+    """Count the word sequences of all slices by bucket and answer each slice.
+
+    ``counts`` holds how often each sequence was learned, ``fans`` how many different words follow
+    its context: 0 if the context doesn't stay, -1 if it is a large one, whose followers are in
+    ``fan`` by bucket. ``total`` and ``seen`` count the bucket's tokens and different sequences once.
+    """
+
+    def decide(keys: np.ndarray, counts: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """The number of followers of each sequence's context, 0 where it doesn't stay."""
+        _, which = np.unique(keys >> np.uint64(32), return_inverse=True)
+        fan, whole = np.bincount(which, counts > 0), np.bincount(which, counts)
+        others = np.maximum(whole[which] - 1, 1)
+        without = (np.maximum(counts - 1 - DISCOUNT, 0) + DISCOUNT * fan[which] * chance) / others
+        gain = np.bincount(which, counts * np.log(np.maximum(without, 1e-300) / chance))
+        return np.where((gain > DIVERGENCE) & (whole >= LEAST), fan, 0)[which]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream = (row for batch in batches for row in batch.to_pylist())
+        for (bucket, large), group in groupby(stream, key=lambda row: (row["bucket"], row["large"])):
+            rows = list(group)
+            keys = np.concatenate([np.frombuffer(row["keys"], np.uint64) for row in rows])
+            keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
+            counts = np.bincount(which, np.concatenate([np.frombuffer(row["times"], np.uint32) for row in rows]), len(keys)).astype(np.int64)
+            fans, fan = np.zeros(len(keys), np.int64), []
+            if depth and large:
+                fans -= 1
+                contexts, n = np.unique(keys[counts > 0] >> np.uint64(32), return_counts=True)
+                fan = [{"context": context, "n": number} for context, number in zip(contexts.tolist(), n.tolist(), strict=True)]
+            elif depth:
+                fans = decide(keys, counts, np.concatenate([np.frombuffer(row["chances"], np.float32) for row in rows])[first].astype(float))
+            ends = np.cumsum([len(row["keys"]) // 8 for row in rows])
+            total, seen = int(counts.sum()), int(np.count_nonzero(counts))
+            for nth, (row, part) in enumerate(zip(rows, np.split(which, ends[:-1]), strict=True)):
+                facts = {"total": 0, "seen": 0, "fan": []} if nth else {"total": total, "seen": seen, "fan": fan}
+                yield {"depth": depth, "bucket": bucket, "large": large, "slice": row["slice"], "counts": counts[part].astype(np.int32).tobytes(),
+                       "fans": fans[part].astype(np.int32).tobytes(), **facts}
+
+    arrow = questions.sparkSession.createDataFrame([], ANSWERS).toArrow().schema
+
+    def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in count(batches):
+            yield pa.RecordBatch.from_pylist([row], arrow)
+
+    return questions.repartition("bucket").sortWithinPartitions("bucket", "large", "slice").mapInArrow(batched, ANSWERS)
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, learns: Column) -> DataFrame:
@@ -174,85 +199,61 @@ def score_texts(spark: SparkSession, docs: DataFrame, learns: Column) -> DataFra
 
     The model learns from the rows for which ``learns`` holds. Tokens are words between white
     space, A-Z in lower case, then one end for each text; a null text is an empty one and has an
-    end only. Other columns are left out. Columns: doc_id, row_key__, n_tokens, n_known (tokens
-    seen in training), train_tokens, base_score (smoothed unigrams), score (suffix tree); both
-    scores are log10 probabilities. Without training rows every token is unknown.
+    end only. Repeated rows stay; other columns are left out. Columns: doc_id, row_key__,
+    n_tokens, n_known (tokens seen in training), train_tokens, base_score (smoothed unigrams), score
+    (suffix tree); both scores are log10 probabilities. Without training rows every token is unknown.
     """
-    keyed = docs.select("doc_id", row_key().alias(KEY), "text", learns.alias("learns"))
-    counts = written(spark, count(keyed.where("learns")))
-    words, sequences = counts.where(F.col("kind") == WORD), counts.where(F.col("kind") == SEQUENCE)
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total = sequences.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    scale = float(tokens + distinct + 1)
-    # Both tables are bounded by the shares that their rows must have.
-    often = words.where(F.col("n") >= max(1, tokens / FREQUENT)).select("item", "n").toArrow()
-    nodes = tree(sequences, total).toArrow()
-    item, n = often.column("item").to_numpy(), often.column("n").to_numpy()
-    order = np.argsort(item)
-    depth, columns = nodes.column("depth").to_numpy(), [nodes.column(name).to_numpy() for name in ("item", "n", "whole")]
-    model = spark.sparkContext.broadcast(
-        (item[order], n[order], [tuple(column[depth == level] for column in columns) for level in range(DEPTH + 1)])
-    )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item, n, levels = model.value
-        suffixes, hashes = SuffixTree(levels), WordHashes()
-        end, known = SuffixTree.find(item, np.array([END_WORD]))
-        end_n = float(n[end[0]]) if known[0] else 0.0
-        end_log = np.log10((end_n + 1) / scale)
-        for batch in slices(batches, most=4 << 20):
-            texts = utf8(batch.column("text"))
-            found, sizes = word_hashes(hashes, texts)
-            place, often = SuffixTree.find(item, found)
-            logs = np.where(often, np.log10(n[place] + 1.0), 0.0) if len(n) else np.zeros(len(found))
-            rare = np.concatenate(([0], np.cumsum(~often)))[np.concatenate(([0], np.cumsum(sizes)))]
-            grams, counted, _ = symbols(texts)
-            chance = spelled(np.where(counted, suffixes.score(grams), 0.0), grams)
-            # The end after a last word is a token of its own: its share is taken out of the mixture.
-            chance[np.cumsum(np.maximum(sizes, 1)) - 1] -= end_log
-            chance = chance[np.repeat(sizes > 0, np.maximum(sizes, 1))]
-            scores = np.where(often, np.log10((1 - SPELLED) * 10**logs / scale + SPELLED * 10**chance), 0.0)
-            rest = [pa.array(found[~often]), pa.array(chance[~often].astype(np.float32))]
-            columns = {
-                "n_tokens": pa.array(sizes + 1),
-                "often": pa.array(sums(often, sizes).astype(np.int64) + (end_n > 0)),
-                "logs": pa.array(sums(logs, sizes) + np.log10(end_n + 1)),
-                "score": pa.array(sums(scores, sizes) + end_log),
-                "rare": pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.StructArray.from_arrays(rest, ["item", "chance"])),
-            }
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column(KEY), *columns.values()], ["doc_id", KEY, *columns])
-
-    schema = f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, {KEY} struct<a: long, b: long>, n_tokens long, often long, logs double, score double, rare array<struct<item: long, chance: float>>"
-    scored = written(spark, keyed.drop("learns").mapInArrow(score, schema))
-    # Repeated rows share a key, so their words are looked up once.
-    rows = scored.groupBy("doc_id", KEY, "n_tokens", "often", "logs", "score").agg(F.count("*").alias("copies"))
-    whole = (F.coalesce("n", F.lit(0)) + 1.0) / scale
-    seldom = (
-        scored.select(f"{KEY}.a", f"{KEY}.b", F.inline("rare"))
-        .join(words.where(F.col("n") < max(1, tokens / FREQUENT)).select("item", "n"), "item", "left")
-        .groupBy(F.struct("a", "b").alias(KEY))
-        .agg(
-            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("more_logs"),
-            F.count("n").alias("more"),
-            F.sum(F.log10((1 - SPELLED) * whole + SPELLED * F.pow(F.lit(10.0), F.col("chance").cast("double")))).alias("more_score"),
-        )
-    )
-    return (
-        rows.join(seldom, KEY, "left")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(
-            "doc_id",
-            KEY,
-            "n_tokens",
-            (F.col("often") + F.coalesce(F.col("more") / F.col("copies"), F.lit(0))).cast("long").alias("n_known"),
-            F.lit(tokens).cast("long").alias("train_tokens"),
-            (
-                F.col("logs")
-                + F.coalesce(F.col("more_logs") / F.col("copies"), F.lit(0.0))
-                - F.col("n_tokens") * F.log10(F.lit(scale))
-            ).alias("base_score"),
-            (F.col("score") + F.coalesce(F.col("more_score") / F.col("copies"), F.lit(0.0))).alias("score"),
-        )
+    key = docs.select("doc_id").schema[0].dataType.simpleString()
+    keyed = docs.select("doc_id", row_key().alias(KEY), "text", F.coalesce(learns, F.lit(False)).alias("learns"))
+    parts = written(spark, cut(keyed, key))
+    buckets = 1 + (parts.agg(F.sum("n")).first()[0] or 0) // BUCKET
+    facts: dict = {"fans": {}, "tokens": 0, "scale": 1.0}
+    answers: DataFrame | None = None
+
+    def beside_answers(use: Callable[[Slice, dict[int, list[dict]], dict], pa.Table], schema: str) -> DataFrame:
+        """Apply ``use`` to each slice with the answers to its questions."""
+
+        def apply(part: pa.Table, found: pa.Table) -> pa.Table:
+            by_depth: dict[int, list[dict]] = {}
+            for row in found.to_pylist():
+                by_depth.setdefault(row["depth"], []).append(row)
+            row = part.select(["slice", "sizes", "learns", "vocabulary", "tokens"]).to_pylist()[0]
+            return use(Slice(row, buckets), by_depth, part)
+
+        given = answers.select("slice", "depth", "bucket", "large", "counts", "fans")
+        return parts.groupBy("slice").cogroup(given.groupBy("slice")).applyInArrow(apply, schema)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                part = Slice(row, buckets)
+                yield part.walk({}, facts).rows(part.slice, part.learns, part.chance)
+
+    def ask(part: Slice, found: dict[int, list[dict]], _: pa.Table) -> pa.Table:
+        asked = part.walk(found, facts)
+        return pa.Table.from_batches([asked.rows(part.slice, part.learns[part.live], part.chance[part.live])])
+
+    def score(part: Slice, found: dict[int, list[dict]], row: pa.Table) -> pa.Table:
+        part.walk(found, facts)
+        starts = np.cumsum(part.sizes) - part.sizes
+        sums = [np.add.reduceat(values, starts) for values in (part.known > 0, np.log10((part.known + 1) / facts["scale"]), np.log10(part.chance))]
+        lists = [row.column(name).combine_chunks().flatten() for name in ("doc_ids", "keys")]
+        columns = [*lists, pa.array(part.sizes), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
+        return pa.Table.from_arrays(columns, names=["doc_id", KEY, "n_tokens", "n_known", "base_score", "score"])
+
+    for depth in range(DEPTH + 1):
+        asked = beside_answers(ask, QUESTIONS) if depth else parts.select("slice", "sizes", "learns", "vocabulary", "tokens").mapInArrow(first, QUESTIONS)
+        given = written(spark, answer(asked, depth))
+        if depth:  # at most ``LARGE`` contexts
+            rows = given.select(F.inline("fan")).groupBy("context").agg(F.sum("n")).collect()
+            facts["fans"][depth] = {np.uint64(context): n for context, n in rows}
+        else:
+            tokens, distinct = given.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
+            facts |= {"tokens": tokens, "scale": float(tokens + distinct + 1), "large": tokens / LARGE}
+        answers = given if answers is None else answers.unionByName(given)
+    schema = f"doc_id {key}, {KEY} struct<a: long, b: long>, n_tokens long, n_known long, base_score double, score double"
+    return beside_answers(score, schema).select(
+        "doc_id", KEY, "n_tokens", "n_known", F.lit(facts["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 

@@ -6,10 +6,12 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.llm import chunk_dedup, language_id, simhash_dedup, span_dedup, suffix_tree_lm, vector_dedup
@@ -213,13 +215,72 @@ def test_scores(spark, docs):
         for (number, *_), own in zip(corpus(), words, strict=True)
     )
     assert sorted((str(row.doc_id), row.n_tokens, row.n_known, round(row.base_score, 3)) for row in found) == wanted
-    least = math.log10(1 - suffix_tree_lm.SPELLED)  # what mixing can cost a token at most
-    assert all(row.score >= row.base_score + row.n_tokens * least - 0.01 for row in found)
-    assert all(row.score < 0 for row in found)
     assert suffix_tree_lm.score_texts(spark, docs.limit(0), learns).count() == 0
 
 
-def test_held_out_texts_score_better_than_with_unigrams(spark, data_root):
-    found = suffix_tree_lm.document_scores(spark, f"{data_root}/sf0.01").where("held_out")
-    score, base = found.agg(F.sum("score"), F.sum("base_score")).first()
-    assert score > base
+def tree_scores(learned: list[list[str]], texts: list[list[str]]) -> list[float]:
+    """log10 probabilities of texts by a suffix tree in plain dictionaries; every text ends with an end."""
+    lm = suffix_tree_lm
+    times = Counter(tuple(text[at : at + n]) for text in learned for n in range(1, lm.DEPTH + 2) for at in range(len(text) - n + 1))
+    followers = defaultdict(list)
+    for gram in times:
+        followers[gram[:-1]].append(gram[-1])
+    tokens, distinct = sum(map(len, learned)), len(followers[()])
+
+    @cache
+    def stays(context: tuple) -> bool:
+        n, fan = times[context], len(followers[context])
+        if n < lm.LEAST or n > tokens / lm.LARGE:
+            return n >= lm.LEAST
+        gain = 0.0
+        for word in followers[context]:
+            count, shorter = times[*context, word], chance(context[1:], word)
+            gain += count * math.log((max(count - 1 - lm.DISCOUNT, 0) + lm.DISCOUNT * fan * shorter) / (n - 1) / shorter)
+        return gain > lm.DIVERGENCE
+
+    @cache
+    def chance(context: tuple, word: str) -> float:
+        if not context:
+            return (times[(word,)] + 1) / (tokens + distinct + 1)
+        shorter = chance(context[1:], word)
+        if not stays(context):
+            return shorter
+        return (max(times[*context, word] - lm.DISCOUNT, 0) + lm.DISCOUNT * len(followers[context]) * shorter) / times[context]
+
+    return [sum(math.log10(chance(tuple(text[max(0, at - lm.DEPTH) : at]), word)) for at, word in enumerate(text)) for text in texts]
+
+
+@pytest.mark.parametrize("large", [1000, 10**9, 20])
+def test_tree_scores(spark, monkeypatch, large):
+    rng = random.Random(5)
+    words = [f"w{nth}" for nth in range(60)]
+    follow = {word: rng.sample(words, 3) for word in words}
+
+    def text() -> list[str]:
+        said = [rng.choice(words)]
+        while rng.random() < 0.97:
+            said.append(rng.choice(follow[said[-1]]) if rng.random() < 0.8 else words[int(rng.expovariate(0.1)) % 60])
+        return said
+
+    texts = [text() for _ in range(300)]
+    frame = spark.createDataFrame([(nth, " ".join(said)) for nth, said in enumerate(texts)], "doc_id long, text string").repartition(5)
+    monkeypatch.setattr(suffix_tree_lm, "LARGE", large)
+    monkeypatch.setattr(suffix_tree_lm, "BUCKET", 2000)
+    found = {row.doc_id: row.score for row in suffix_tree_lm.score_texts(spark, frame, F.col("doc_id") < 200).collect()}
+    ended = [[*said, "\n"] for said in texts]
+    wanted = tree_scores(ended[:200], ended)
+    assert [found[nth] for nth in range(300)] == pytest.approx(wanted, rel=1e-4)
+
+
+def test_order_of_words_matters(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    held_out = F.col("doc_id") % 7 == 2
+    shuffled = F.concat_ws(" ", F.shuffle(F.split("text", r"[\x20\x09-\x0D]+"), F.lit(1)))
+
+    def per_token(texts: DataFrame) -> tuple[float, float]:
+        found = suffix_tree_lm.score_texts(spark, texts, ~held_out).where(held_out)
+        score, base, n = found.agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+        return score / n, base / n
+
+    (score, base), (mixed, _) = per_token(docs), per_token(docs.withColumn("text", F.when(held_out, shuffled).otherwise(F.col("text"))))
+    assert score > base + 0.2 and score > mixed + 0.3
