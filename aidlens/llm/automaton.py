@@ -173,22 +173,33 @@ class TokenPaths:
 
     def __init__(self, ids: dict, rules: MergeRules):
         self.ids, self.rules = ids, rules
-        self.reach: dict = {}  # length of the longest label by its first three symbols
-        for label in ids:
-            self.reach[label[:3]] = max(self.reach.get(label[:3], 0), len(label))
+        # The lengths that labels can have after their first six or four symbols, longest first.
+        self.long, self.short = self.lengths(6, range(6, 1 << 30)), self.lengths(4, range(4, 6))
+
+    def lengths(self, first: int, sizes: range) -> dict:
+        """Lengths within ``sizes`` of the labels with the same ``first`` symbols, and of all shorter labels these start with."""
+        found: dict = {}
+        for label in self.ids:
+            if len(label) >= first:
+                found.setdefault(label[:first], set()).add(len(label))
+        return {
+            start: tuple(sorted({*(size for size in known if size in sizes), *(n for n in range(1, first) if start[:n] in self.ids)}, reverse=True))
+            for start, known in found.items()
+        }
 
     def encode(self, text) -> list[int]:
         """The tokens of a text whose single symbols all are tokens."""
         whole = self.ids.get(text)
         if whole is not None and whole in self.rules.made:
             return [whole]
-        ids, known, reach, end = self.ids, self.rules.known, self.reach, len(text)
+        ids, known, long, short, end = self.ids, self.rules.known, self.long, self.short, len(text)
         tokens: list[int] = []
         stops, closed, before = [0], set(), START
         while (at := stops[-1]) < end:
-            for stop in range(min(at + reach.get(text[at : at + 3], 2), end), at, -1):
+            for length in long.get(text[at : at + 6]) or short.get(text[at : at + 4]) or (3, 2, 1):
+                stop = at + length
                 token = ids.get(text[at:stop])
-                if token is None or stop in closed:
+                if token is None or stop > end or stop in closed:
                     continue
                 if before != START:
                     allowed = known.get((before, token))

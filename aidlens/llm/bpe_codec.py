@@ -32,6 +32,9 @@ WORDS = regex.compile(
 )
 
 
+MARKS = frozenset(".,;:!?")
+
+
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the vocabulary file: printable ones for themselves."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -42,7 +45,7 @@ def byte_letters() -> dict[str, int]:
 class Codec:
     """Encoder and decoder of one vocabulary; ids are little-endian unsigned 32-bit integers."""
 
-    def __init__(self, vocabulary: bytes, most_words: int = 200_000):
+    def __init__(self, vocabulary: bytes, most_words: int = 250_000):
         spec = json.loads(vocabulary)
         letters, ids = byte_letters(), spec["model"]["vocab"]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -57,7 +60,7 @@ class Codec:
         self.labels |= {number: text.encode() for text, number in self.special.items()}
         names = sorted(self.special, key=len, reverse=True)
         self.special_texts = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
-        self.words, self.recent = KnownWords(self, most_words), {}
+        self.words = KnownWords(self, most_words)
 
     def encode_part(self, text: str) -> bytes:
         """The ids of a text that starts where a word starts."""
@@ -67,21 +70,14 @@ class Codec:
                 ids.append(self.special[part])
                 continue
             for word in WORDS.findall(part):
-                found = self.recent.get(word)
-                if found is None:
-                    found = self.paths.encode(word.encode())
-                    if len(word) < 32:
-                        self.recent[word] = found
-                ids += found
+                ids += self.paths.encode(word.encode())
         return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
         first, rest = spaced_parts(text)
         if len(self.words) > self.words.most:
-            self.words.clear()
-        if len(self.recent) > 80_000:
-            self.recent.clear()
+            self.words.age()
         return self.encode_part(first) + b"".join(map(self.words.__getitem__, rest))
 
     def decode(self, ids: bytes) -> str:
@@ -91,14 +87,29 @@ class Codec:
 
 
 class KnownWords(dict):
-    """Ids of the parts of texts, encoded once. Long parts aren't kept."""
+    """Ids of the parts of texts, encoded once. Long parts aren't kept.
+
+    Parts are remembered in two generations, so those in use outlast a change.
+    """
 
     def __init__(self, codec: Codec, most: int):
         super().__init__()
-        self.codec, self.most = codec, most
+        self.codec, self.most, self.older = codec, most, {}
+
+    def age(self) -> None:
+        """Forget the parts that weren't used since the last change."""
+        self.older = dict(self)
+        self.clear()
 
     def __missing__(self, part: str) -> bytes:
-        ids = self.codec.encode_part(part if part[:1] == "\n" else " " + part)
+        ids = self.older.pop(part, None)
+        if ids is None:
+            if part.isalpha():  # a single word
+                ids = array("I", self.codec.paths.encode(b" " + part.encode())).tobytes()
+            elif part[-1:] in MARKS and part[:-1].isalpha():  # a word and one mark, which are two
+                ids = self[part[:-1]] + self.codec.encode_part(part[-1])
+            else:
+                ids = self.codec.encode_part(part if part[:1] == "\n" else " " + part)
         if len(part) < 64:
             self[part] = ids
         return ids

@@ -89,6 +89,9 @@ class Encoder:
         self.library.no_padding()
         # Texts with one of these are encoded whole.
         self.apart = [CUT, *(token.content for token in self.library.get_added_tokens_decoder().values())]
+        names = self.library.get_vocab()
+        self.lengths = np.zeros(max(names.values(), default=0) + 1, np.int64)  # bytes of each token; its name has a letter for each
+        self.lengths[list(names.values())] = list(map(len, names))
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -100,12 +103,30 @@ class Encoder:
             for one in self.library.encode_batch_fast(texts[start : start + 500], add_special_tokens=False)
         ]
 
+    def ids_in_a_row(self, words: list[str]) -> list[bytes]:
+        """The ids of words that start with a blank. They are encoded as one text, which costs far less than each alone.
+
+        No token reaches over such a blank, so the lengths of tokens and words tell whose they are.
+        """
+        found: list[bytes] = []
+        for start in range(0, len(words), 5000):
+            part = words[start : start + 5000]
+            ids = np.array(self.library.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            stops = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(word.encode()) for word in part])) + 1
+            row = ids.tobytes()
+            found += [row[4 * a : 4 * b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True)]
+        return found
+
     def ids_of_words(self, words: list[str]) -> list[bytes]:
         """The same for different words, from memory where they are known."""
         if len(self.recent) > self.most:
             self.recent, self.older = {}, self.recent
         found = [self.recent.get(word) or self.older.get(word) for word in words]
-        fresh = iter(self.ids_of([word for word, ids in zip(words, found, strict=True) if ids is None]))
+        new = [word for word, ids in zip(words, found, strict=True) if ids is None]
+        spaced = [word[:1] in (" ", "\n") for word in new]
+        row = iter(self.ids_in_a_row([word for word, blank in zip(new, spaced, strict=True) if blank]))
+        alone = iter(self.ids_of([word for word, blank in zip(new, spaced, strict=True) if not blank]))
+        fresh = (next(row if blank else alone) for blank in spaced)
         found = [next(fresh) if ids is None else ids for ids in found]
         self.recent.update((word, ids) for word, ids in zip(words, found, strict=True) if len(word) < 64)
         return found
