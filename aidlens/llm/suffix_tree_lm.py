@@ -17,6 +17,7 @@ followers are dealt to all buckets. The next depth only asks where the context w
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -36,6 +37,7 @@ DIVERGENCE = 1.0  # least log-likelihood that a context gains over the shorter o
 SLICE = 4 << 20  # bytes of text in a slice
 BUCKET = 3_000_000  # tokens of the corpus for each bucket
 LARGE = 1000  # contexts with more than this fraction of all tokens are spread over the buckets
+TURNS = 2  # parts in which a depth's questions are asked, so that they take less disk at once
 END = 0  # stands for the end of a text among word hashes
 
 QUESTIONS = "bucket int, large boolean, slice long, keys binary, times binary, chances binary"
@@ -49,11 +51,33 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: first all their lowest bytes, then the next ones, and so on."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little") * size, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def places(which: np.ndarray, size: int) -> np.ndarray:
+    """A place of each of ``size`` numbers in ``which``."""
+    found = np.zeros(size, np.int64)
+    found[which] = np.arange(len(which))
+    return found
+
+
 class Questions:
-    """The different word sequences of a slice at one depth, in the order in which they are asked and answered."""
+    """The different word sequences of a slice at one depth, in the order in which they are asked and answered.
+
+    ``which`` tells for each token its place in ``unique``.
+    """
 
-    def __init__(self, keys: np.ndarray, contexts: np.ndarray, large: np.ndarray, buckets: int):
-        unique, first, self.which = np.unique(keys, return_index=True, return_inverse=True)
+    def __init__(self, unique: np.ndarray, which: np.ndarray, contexts: np.ndarray, large: np.ndarray, buckets: int):
+        self.which, first = which, places(which, len(unique))
         large = large[first]
         # A small context has all its followers in one bucket; those of a large one go to all buckets.
         bucket = (np.where(large, mixed(unique), mixed(contexts[first])) >> np.uint64(20)) % np.uint64(buckets)
@@ -65,14 +89,16 @@ class Questions:
         self.which = place[self.which]
         self.buckets = buckets
 
-    def rows(self, slice_: int, learns: np.ndarray, chance: np.ndarray) -> pa.RecordBatch:
-        """One row for each bucket: the keys, how often texts to learn from have them, and their chance in the shorter context."""
+    def rows(self, slice_: int, learns: np.ndarray, chance: np.ndarray, turn: int) -> pa.RecordBatch:
+        """One row for each bucket of this turn: the keys, how often texts to learn from have them, and their chance in the shorter context."""
         times = np.bincount(self.which, learns, len(self.keys)).astype(np.uint32)
         chance = chance[self.first].astype(np.float32)
         found, starts = np.unique(self.bucket, return_index=True)
         spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(self.bucket)], strict=True))
+        now = found % self.buckets % TURNS == turn
+        found, spans = found[now], [span for span, due in zip(spans, now, strict=True) if due]
         columns = [pa.array((found % self.buckets).astype(np.int32)), pa.array(found >= self.buckets), pa.array(np.full(len(found), slice_))]
-        columns += [pa.array([values[a:b].tobytes() for a, b in spans], pa.binary()) for values in (self.keys, times, chance)]
+        columns += [pa.array([packed(values[a:b]) for a, b in spans], pa.binary()) for values in (self.keys, times, chance)]
         return pa.RecordBatch.from_arrays(columns, [name.split()[0] for name in QUESTIONS.split(", ")])
 
 
@@ -81,7 +107,8 @@ class Slice:
 
     def __init__(self, row: dict, buckets: int):
         self.slice, self.buckets = row["slice"], buckets
-        self.words = np.frombuffer(row["vocabulary"], np.uint64)[np.frombuffer(row["tokens"], np.uint32)]
+        self.vocabulary, self.tokens = unpacked(row["vocabulary"], np.uint64), unpacked(row["tokens"], np.uint32)
+        self.words = self.vocabulary[self.tokens]
         self.sizes = np.array(row["sizes"])
         self.learns = np.repeat(np.array(row["learns"], float), self.sizes)
         self.nth = np.arange(len(self.words)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
@@ -92,7 +119,7 @@ class Slice:
         Leaves ``known`` (how often each token was learned) and ``chance`` (its probability).
         """
         every = np.zeros(len(self.words), bool)
-        asked = Questions(self.words, self.words, every, self.buckets)
+        asked = Questions(self.vocabulary, self.tokens, self.words, every, self.buckets)
         self.chance, self.live = np.ones(len(self.words)), np.arange(len(self.words))
         if 0 not in answers:
             return asked
@@ -106,7 +133,7 @@ class Slice:
             live = live[times[live - 1] >= LEAST]
             contexts, whole = grams[live - 1], times[live - 1]
             keys = (mixed(contexts) & np.uint64(0xFFFFFFFF00000000)) | (mixed(self.words[live]) >> np.uint64(32))
-            asked, self.live = Questions(keys, contexts, whole > facts["large"], self.buckets), live
+            asked, self.live = Questions(*np.unique(keys, return_inverse=True), contexts, whole > facts["large"], self.buckets), live
             if depth not in answers:
                 return asked
             counts, fans = self.read(answers[depth])
@@ -124,7 +151,8 @@ class Slice:
     def read(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
         """(counts, followers of the context) in the order of the questions."""
         rows = sorted(rows, key=lambda row: (row["large"], row["bucket"]))
-        return tuple(np.frombuffer(b"".join(row[name] for row in rows), np.int32).astype(np.int64) for name in ("counts", "fans"))
+        none = np.empty(0, np.int64)
+        return tuple(np.concatenate([none, *(unpacked(row[name], np.int32) for row in rows)]) for name in ("counts", "fans"))
 
 
 def cut(docs: DataFrame, key: str) -> DataFrame:
@@ -138,7 +166,7 @@ def cut(docs: DataFrame, key: str) -> DataFrame:
             vocabulary, tokens = np.unique(words, return_inverse=True)
             lists = [batch.column("doc_id"), batch.column(KEY), batch.column("learns"), pa.array(sizes + 1)]
             rows = [pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), column) for column in lists]
-            binary = [pa.array([values.tobytes()], pa.binary()) for values in (vocabulary, tokens.astype(np.uint32))]
+            binary = [pa.array([packed(values)], pa.binary()) for values in (vocabulary, tokens.astype(np.uint32))]
             columns = [pa.array([number]), pa.array([len(words)]), *rows, *binary]
             yield pa.RecordBatch.from_arrays(columns, ["slice", "n", "doc_ids", "keys", "learns", "sizes", "vocabulary", "tokens"])
             number += 1
@@ -168,22 +196,22 @@ def answer(questions: DataFrame, depth: int) -> DataFrame:
         stream = (row for batch in batches for row in batch.to_pylist())
         for (bucket, large), group in groupby(stream, key=lambda row: (row["bucket"], row["large"])):
             rows = list(group)
-            keys = np.concatenate([np.frombuffer(row["keys"], np.uint64) for row in rows])
-            keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
-            counts = np.bincount(which, np.concatenate([np.frombuffer(row["times"], np.uint32) for row in rows]), len(keys)).astype(np.int64)
+            asked = [unpacked(row["keys"], np.uint64) for row in rows]
+            keys, which = np.unique(np.concatenate(asked), return_inverse=True)
+            counts = np.bincount(which, np.concatenate([unpacked(row["times"], np.uint32) for row in rows]), len(keys)).astype(np.int64)
             fans, fan = np.zeros(len(keys), np.int64), []
             if depth and large:
                 fans -= 1
                 contexts, n = np.unique(keys[counts > 0] >> np.uint64(32), return_counts=True)
                 fan = [{"context": context, "n": number} for context, number in zip(contexts.tolist(), n.tolist(), strict=True)]
             elif depth:
-                fans = decide(keys, counts, np.concatenate([np.frombuffer(row["chances"], np.float32) for row in rows])[first].astype(float))
-            ends = np.cumsum([len(row["keys"]) // 8 for row in rows])
+                fans = decide(keys, counts, np.concatenate([unpacked(row["chances"], np.float32) for row in rows])[places(which, len(keys))].astype(float))
+            ends = np.cumsum(list(map(len, asked)))
             total, seen = int(counts.sum()), int(np.count_nonzero(counts))
             for nth, (row, part) in enumerate(zip(rows, np.split(which, ends[:-1]), strict=True)):
                 facts = {"total": 0, "seen": 0, "fan": []} if nth else {"total": total, "seen": seen, "fan": fan}
-                yield {"depth": depth, "bucket": bucket, "large": large, "slice": row["slice"], "counts": counts[part].astype(np.int32).tobytes(),
-                       "fans": fans[part].astype(np.int32).tobytes(), **facts}
+                yield {"depth": depth, "bucket": bucket, "large": large, "slice": row["slice"], "counts": packed(counts[part].astype(np.int32)),
+                       "fans": packed(fans[part].astype(np.int32)), **facts}
 
     arrow = questions.sparkSession.createDataFrame([], ANSWERS).toArrow().schema
 
@@ -223,15 +251,21 @@ def score_texts(spark: SparkSession, docs: DataFrame, learns: Column) -> DataFra
         given = answers.select("slice", "depth", "bucket", "large", "counts", "fans")
         return parts.groupBy("slice").cogroup(given.groupBy("slice")).applyInArrow(apply, schema)
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                part = Slice(row, buckets)
-                yield part.walk({}, facts).rows(part.slice, part.learns, part.chance)
+    def first(turn: int) -> DataFrame:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    part = Slice(row, buckets)
+                    yield part.walk({}, facts).rows(part.slice, part.learns, part.chance, turn)
+
+        return parts.select("slice", "sizes", "learns", "vocabulary", "tokens").mapInArrow(ask, QUESTIONS)
+
+    def further(turn: int) -> DataFrame:
+        def ask(part: Slice, found: dict[int, list[dict]], _: pa.Table) -> pa.Table:
+            asked = part.walk(found, facts)
+            return pa.Table.from_batches([asked.rows(part.slice, part.learns[part.live], part.chance[part.live], turn)])
 
-    def ask(part: Slice, found: dict[int, list[dict]], _: pa.Table) -> pa.Table:
-        asked = part.walk(found, facts)
-        return pa.Table.from_batches([asked.rows(part.slice, part.learns[part.live], part.chance[part.live])])
+        return beside_answers(ask, QUESTIONS)
 
     def score(part: Slice, found: dict[int, list[dict]], row: pa.Table) -> pa.Table:
         part.walk(found, facts)
@@ -242,8 +276,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, learns: Column) -> DataFra
         return pa.Table.from_arrays(columns, names=["doc_id", KEY, "n_tokens", "n_known", "base_score", "score"])
 
     for depth in range(DEPTH + 1):
-        asked = beside_answers(ask, QUESTIONS) if depth else parts.select("slice", "sizes", "learns", "vocabulary", "tokens").mapInArrow(first, QUESTIONS)
-        given = written(spark, answer(asked, depth))
+        turns = [written(spark, answer(further(turn) if depth else first(turn), depth)) for turn in range(TURNS)]
+        given = reduce(DataFrame.unionByName, turns)
         if depth:  # at most ``LARGE`` contexts
             rows = given.select(F.inline("fan")).groupBy("context").agg(F.sum("n")).collect()
             facts["fans"][depth] = {np.uint64(context): n for context, n in rows}
