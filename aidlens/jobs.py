@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aidlens.plans import (
     approx,
     completion,
+    history,
     incremental,
     load,
     mending,
@@ -17,8 +18,10 @@ from aidlens.plans import (
     payments,
     quality,
     refresh,
+    release,
     replay,
     reports,
+    reversals,
     revisions,
     rounds,
     series,
@@ -73,5 +76,8 @@ JOBS: dict[str, Job] = _collect(
     (panel, ("monthly_aid_panel", "department_growth_breakdown")),
     (rounds, ("payment_rounds",)),
     (twins, ("office_twins",)),
+    (history, ("snapshot_history",)),
+    (reversals, ("payments_net_of_reversals",)),
+    (release, ("open_data_release",)),
     (streaming, ("payments_stream_weekly", "payments_stream_late_cutoff", "snapshot_stream_upsert")),
 )

@@ -80,15 +80,15 @@ def current_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, ("programme", "_month"))
 
 
-def _with_key(facts: DataFrame) -> DataFrame:
+def with_key(facts: DataFrame) -> DataFrame:
     """Rows that have a key, with the month of their snapshot date."""
     keyed = facts.where(F.col("period").isNotNull() & F.col("sector").isNotNull())
     return keyed.withColumn("_month", F.trunc("period", "month"))
 
 
-def _touched(facts: DataFrame) -> list[tuple]:
+def months_touched(facts: DataFrame) -> list[tuple]:
     """The (programme, month) partitions that ``facts`` belong to: bounded by the time span."""
-    return [tuple(row) for row in _with_key(facts).select("programme", "_month").distinct().collect()]
+    return [tuple(row) for row in with_key(facts).select("programme", "_month").distinct().collect()]
 
 
 def merge_batch(table: PartitionedTable, batch_facts: DataFrame, epoch: int, note: str | None = None) -> bool:
@@ -101,11 +101,11 @@ def merge_batch(table: PartitionedTable, batch_facts: DataFrame, epoch: int, not
     """
     if epoch <= table.meta().get("epoch", -1):
         return False
-    touched = _touched(batch_facts)
+    touched = months_touched(batch_facts)
     incoming = current_snapshots(batch_facts)
     if table.current() is not None:
         incoming = _reduce(table.read_partitions(touched).drop("_month").unionByName(incoming), F.sum("n_versions"))
-    table.replace_partitions(_with_key(incoming), touched, meta={"epoch": epoch, "note": note})
+    table.replace_partitions(with_key(incoming), touched, meta={"epoch": epoch, "note": note})
     return True
 
 
@@ -123,15 +123,15 @@ def merge_days(table: PartitionedTable, loaded: DayTable, schema: StructType) ->
     if not days:
         return []
     # Earlier loads of these days too: a row that has left its day must leave the table.
-    touched = _touched(stored_snapshot_facts(loaded.read(schema, [(day, at) for day, _, at in log if day in days])))
-    facts = _with_key(stored_snapshot_facts(loaded.read(schema)))
+    touched = months_touched(stored_snapshot_facts(loaded.read(schema, [(day, at) for day, _, at in log if day in days])))
+    facts = with_key(stored_snapshot_facts(loaded.read(schema)))
     wanted = F.lit(False)
     for programme in sorted({programme for programme, _ in touched}):
         months = sorted(month for name, month in touched if name == programme)
         # The plain range of dates lets the scan skip row groups.
         dates = (F.col("period") >= F.lit(months[0])) & (F.col("period") <= F.last_day(F.lit(months[-1])))
         wanted = wanted | ((F.col("programme") == programme) & dates & F.col("_month").isin(months))
-    rows = _with_key(current_snapshots(facts.where(wanted)))
+    rows = with_key(current_snapshots(facts.where(wanted)))
     table.replace_partitions(rows, touched, meta={"merged_until": log[-1][2]})
     return touched
 
