@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,28 +73,22 @@ def places(which: np.ndarray, size: int) -> np.ndarray:
 class Questions:
     """The different word sequences of a slice at one depth, in the order in which they are asked and answered.
 
-    ``which`` tells for each token its place in ``unique``.
+    ``which`` tells for each token its place in ``unique``, ``bucket`` its bucket.
     """
 
-    def __init__(self, unique: np.ndarray, which: np.ndarray, contexts: np.ndarray, large: np.ndarray, buckets: int):
-        self.which, first = which, places(which, len(unique))
-        large = large[first]
-        # A small context has all its followers in one bucket; those of a large one go to all buckets.
-        bucket = (np.where(large, mixed(unique), mixed(contexts[first])) >> np.uint64(20)) % np.uint64(buckets)
-        self.bucket = bucket.astype(np.int64) + large * buckets
-        order = np.argsort(self.bucket, kind="stable")
-        self.keys, self.first, self.bucket = unique[order], first[order], self.bucket[order]
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        self.which = place[self.which]
-        self.buckets = buckets
+    def __init__(self, unique: np.ndarray, which: np.ndarray, bucket: np.ndarray, buckets: int):
+        first = places(which, len(unique))
+        order = np.argsort(bucket[first], kind="stable")
+        self.keys, self.first = unique[order], first[order]
+        self.bucket, self.buckets = bucket[self.first], buckets
+        self.which = places(order, len(order))[which]
 
     def rows(self, slice_: int, learns: np.ndarray, chance: np.ndarray, turn: int) -> pa.RecordBatch:
         """One row for each bucket of this turn: the keys, how often texts to learn from have them, and their chance in the shorter context."""
         times = np.bincount(self.which, learns, len(self.keys)).astype(np.uint32)
         chance = chance[self.first].astype(np.float32)
         found, starts = np.unique(self.bucket, return_index=True)
-        spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(self.bucket)], strict=True))
+        spans = list(pairwise([*starts.tolist(), len(self.bucket)]))
         now = found % self.buckets % TURNS == turn
         found, spans = found[now], [span for span, due in zip(spans, now, strict=True) if due]
         columns = [pa.array((found % self.buckets).astype(np.int32)), pa.array(found >= self.buckets), pa.array(np.full(len(found), slice_))]
@@ -113,13 +107,23 @@ class Slice:
         self.learns = np.repeat(np.array(row["learns"], float), self.sizes)
         self.nth = np.arange(len(self.words)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
 
-    def walk(self, answers: dict[int, list[dict]], facts: dict) -> Questions | None:
+    def deal(self, keys: np.ndarray, contexts: np.ndarray, large: np.ndarray) -> np.ndarray:
+        """The bucket of each word sequence; buckets of large contexts come after the others.
+
+        A small context has all its followers in one bucket; those of a large one go to all buckets.
+        """
+        bucket = (mixed(np.where(large, keys, contexts)) >> np.uint64(20)) % np.uint64(self.buckets)
+        # The smallest type that holds all buckets: 16 bits are sorted much faster.
+        return (bucket.astype(np.int64) + large * self.buckets).astype(np.min_scalar_type(2 * self.buckets))
+
+    def walk(self, answers: dict[int, list[dict]], facts: dict, turn: int = 0) -> Questions | None:
         """Go down the tree as far as there are answers; return the questions for the next depth, None below the last.
 
+        Below the first depth these are only the questions of ``turn``, about the tokens ``live``.
         Leaves ``known`` (how often each token was learned) and ``chance`` (its probability).
         """
-        every = np.zeros(len(self.words), bool)
-        asked = Questions(self.vocabulary, self.tokens, self.words, every, self.buckets)
+        bucket = self.deal(self.vocabulary, self.vocabulary, np.zeros(len(self.vocabulary), bool))
+        asked = Questions(self.vocabulary, self.tokens, bucket[self.tokens], self.buckets)
         self.chance, self.live = np.ones(len(self.words)), np.arange(len(self.words))
         if 0 not in answers:
             return asked
@@ -133,13 +137,18 @@ class Slice:
             live = live[times[live - 1] >= LEAST]
             contexts, whole = grams[live - 1], times[live - 1]
             keys = (mixed(contexts) & np.uint64(0xFFFFFFFF00000000)) | (mixed(self.words[live]) >> np.uint64(32))
-            asked, self.live = Questions(*np.unique(keys, return_inverse=True), contexts, whole > facts["large"], self.buckets), live
+            bucket = self.deal(keys, contexts, whole > facts["large"])
+            if depth not in answers:
+                due = bucket % self.buckets % TURNS == turn
+                live, keys, bucket = live[due], keys[due], bucket[due]
+            asked, self.live = Questions(*np.unique(keys, return_inverse=True), bucket, self.buckets), live
             if depth not in answers:
                 return asked
             counts, fans = self.read(answers[depth])
             count, fan = counts[asked.which], fans[asked.which]
-            for context, n in facts["fans"].get(depth, {}).items():
-                fan[(fan < 0) & (keys >> np.uint64(32) == context)] = n
+            spread = np.flatnonzero(fan < 0)
+            large, which = np.unique(keys[spread] >> np.uint64(32), return_inverse=True)
+            fan[spread] = np.array([facts["fans"][depth].get(context, -1) for context in large.tolist()], fan.dtype)[which]
             shorter = self.chance[live]
             longer = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * fan * shorter) / whole
             self.chance[live] = np.where(fan > 0, longer, shorter)
@@ -262,7 +271,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, learns: Column) -> DataFra
 
     def further(turn: int) -> DataFrame:
         def ask(part: Slice, found: dict[int, list[dict]], _: pa.Table) -> pa.Table:
-            asked = part.walk(found, facts)
+            asked = part.walk(found, facts, turn)
             return pa.Table.from_batches([asked.rows(part.slice, part.learns[part.live], part.chance[part.live], turn)])
 
         return beside_answers(ask, QUESTIONS)
@@ -280,7 +289,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, learns: Column) -> DataFra
         given = reduce(DataFrame.unionByName, turns)
         if depth:  # at most ``LARGE`` contexts
             rows = given.select(F.inline("fan")).groupBy("context").agg(F.sum("n")).collect()
-            facts["fans"][depth] = {np.uint64(context): n for context, n in rows}
+            facts["fans"][depth] = dict(map(tuple, rows))
         else:
             tokens, distinct = given.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
             facts |= {"tokens": tokens, "scale": float(tokens + distinct + 1), "large": tokens / LARGE}

@@ -216,6 +216,8 @@ def test_scores(spark, docs):
     )
     assert sorted((str(row.doc_id), row.n_tokens, row.n_known, round(row.base_score, 3)) for row in found) == wanted
     assert suffix_tree_lm.score_texts(spark, docs.limit(0), learns).count() == 0
+    no_contexts = suffix_tree_lm.score_texts(spark, spark.createDataFrame([(1, "one"), (2, None)], "doc_id long, text string"), F.lit(True))
+    assert sorted((row.doc_id, row.n_tokens, row.n_known) for row in no_contexts.collect()) == [(1, 2, 2), (2, 1, 1)]
 
 
 def tree_scores(learned: list[list[str]], texts: list[list[str]]) -> list[float]:
