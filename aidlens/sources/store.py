@@ -21,7 +21,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -113,6 +113,16 @@ class VersionedTable:
         return row[0].asDict() if row else None
 
 
+def partition_name(*values: Column) -> Column:
+    """One text for a partition's values: each with its length in front, ``-`` for NULL, so no two partitions share it."""
+    return F.concat(*[F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values])
+
+
+def _name_of(values: list[str | None]) -> str:
+    """``partition_name`` of known values."""
+    return "".join("-" if v is None else f"{len(v)}:{v}" for v in values)
+
+
 class PartitionedTable(VersionedTable):
     """A versioned table whose partitions can be replaced one by one.
 
@@ -164,13 +174,9 @@ class PartitionedTable(VersionedTable):
                 by_version.setdefault(version, []).append(json.loads(key))
         out = None
         for version, values in sorted(by_version.items()):
-            cond = F.lit(False)
-            for vals in values:
-                one = F.lit(True)
-                for col, v in zip(self.partition_by, vals):
-                    one = one & (F.col(col).isNull() if v is None else F.col(col).cast("string") == F.lit(v))
-                cond = cond | one
-            part = self.spark.read.schema(schema).parquet(f"{self.path}/versions/{version}").where(cond)
+            # One list instead of a chain of conditions, which Spark can't take for hundreds of partitions.
+            wanted_here = partition_name(*[F.col(c).cast("string") for c in self.partition_by]).isin([_name_of(v) for v in values])
+            part = self.spark.read.schema(schema).parquet(f"{self.path}/versions/{version}").where(wanted_here)
             part = part.select(*schema.fieldNames())
             out = part if out is None else out.unionByName(part)
         if out is None:

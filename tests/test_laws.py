@@ -11,7 +11,7 @@ from aidlens.plans.load import stage_payments, stage_snapshots, stored_payment_f
 from aidlens.plans.snapshots import CURRENT_COLUMNS, current_snapshots, current_table, merge_batch, merge_days
 from aidlens.sources import ingest
 from aidlens.sources.catalog import Catalog
-from aidlens.sources.store import VersionedTable
+from aidlens.sources.store import PartitionedTable, VersionedTable
 
 
 def fresh_folder():
@@ -65,6 +65,17 @@ def test_versioned_table_reads_latest_commit_only(spark):
     assert VersionedTable(spark, table.path).read().count() == 5
 
 
+def test_partitioned_table_reads_thousands_of_partitions(spark):
+    table = PartitionedTable(spark, fresh_folder(), ("a", "b"))
+    rows = [("1", None, 1), (None, "1", 2), ("1:1", "é", 3), ("1", "1:é", 4), ("x", "y", 5)]
+    many = [("empty", str(n)) for n in range(3000)]
+    table.replace_partitions(spark.createDataFrame(rows, "a string, b string, x int"), [row[:2] for row in rows] + many)
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(rows, key=str)
+    table.replace_partitions(spark.createDataFrame([("x", "y", 6)], "a string, b string, x int"), [("x", "y"), ("1", None)])
+    assert sorted(row.x for row in table.read().collect()) == [2, 3, 4, 6]
+    assert [row.x for row in table.read_partitions([(None, "1"), ("1", None)]).collect()] == [2]
+
+
 class Stop(Exception):
     pass
 
@@ -202,7 +213,7 @@ def test_refresh_stopped_midway_then_rerun_gives_the_same_tables(spark, small_di
 
 def test_late_cutoff_emits_each_closed_week_once(spark, odd_dir):
     from aidlens.session import job_folder
-    from aidlens.sources.store import VersionedTable
+    from aidlens.sources.store import PartitionedTable, VersionedTable
     from aidlens.streaming import jobs
 
     result = jobs.payments_stream_late_cutoff(spark, odd_dir)
