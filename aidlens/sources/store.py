@@ -19,6 +19,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +40,23 @@ def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame | Non
         return None
 
 
+@contextmanager
+def unsorted_partitions(spark: SparkSession, files: int = 16) -> Iterator[None]:
+    """Tasks write up to ``files`` partitions side by side, instead of holding all their rows to sort them first.
+
+    A number that the session has set itself is kept.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    if int(spark.conf.get(name)) > 0:
+        yield
+        return
+    spark.conf.set(name, str(files))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def new_version() -> str:
     """A version id that sorts by creation time."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -66,12 +85,16 @@ class VersionedTable:
         return self._current
 
     def publish(self, df: DataFrame, partition_by: tuple[str, ...] = (), meta: dict | None = None) -> str:
-        """Write ``df`` as a new version, then commit it with ``meta``. Returns the version id."""
+        """Write ``df`` as a new version, then commit it with ``meta``. Returns the version id.
+
+        ``partition_by`` names columns of few values, such as a status.
+        """
         version = new_version()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/versions/{version}")
+        with unsorted_partitions(df.sparkSession):
+            writer.parquet(f"{self.path}/versions/{version}")
         record = (version, json.dumps(df.schema.jsonValue()), ",".join(partition_by), json.dumps(meta or {}))
         commit = self.spark.createDataFrame(
             [record], "version string, table_schema string, partition_by string, meta string"

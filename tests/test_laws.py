@@ -3,7 +3,7 @@
 import tempfile
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from aidlens.plans import incremental, load, reports, series
@@ -76,6 +76,22 @@ def test_partitioned_table_reads_thousands_of_partitions(spark):
     assert [row.x for row in table.read_partitions([(None, "1"), ("1", None)]).collect()] == [2]
 
 
+@pytest.mark.parametrize("own, used", [("0", "16"), ("3", "3")])
+def test_payments_are_split_by_status_without_a_sort(spark, small_dir, monkeypatch, own, used):
+    session, name, seen = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters", []
+    session.conf.set(name, own)
+    write = DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **kwargs):
+        seen.append(session.conf.get(name))
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    table = load.load_payments(Catalog(session, small_dir).classified_payments(), VersionedTable(session, fresh_folder()))
+    assert seen == [used] and session.conf.get(name) == own
+    assert same_content(stored_payment_facts(table.read()), Catalog(session, small_dir).payments())
+
+
 class Stop(Exception):
     pass
 
