@@ -76,22 +76,39 @@ def test_partitioned_table_reads_thousands_of_partitions(spark):
     assert [row.x for row in table.read_partitions([(None, "1"), ("1", None)]).collect()] == [2]
 
 
-@pytest.mark.parametrize("own, used", [("0", "16"), ("3", "3")])
-def test_payments_are_split_by_status_without_a_sort(spark, small_dir, monkeypatch, own, used):
-    session, name, seen = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters", []
-    session.conf.set(name, own)
-    write = DataFrameWriter.parquet
+CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@pytest.fixture
+def writers(spark, monkeypatch):
+    """A session of its own, and the number of concurrent writers that each Parquet write in it had."""
+    session, seen, write = spark.newSession(), [], DataFrameWriter.parquet
 
     def watched(writer, path, *args, **kwargs):
-        seen.append(session.conf.get(name))
+        seen.append(session.conf.get(CONCURRENT_WRITERS))
         write(writer, path, *args, **kwargs)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return session, seen
+
+
+@pytest.mark.parametrize("own, used", [("0", "16"), ("3", "3")])
+def test_payments_are_split_by_status_without_a_sort(writers, small_dir, own, used):
+    session, seen = writers
+    session.conf.set(CONCURRENT_WRITERS, own)
     table = load.load_payments(Catalog(session, small_dir).classified_payments(), VersionedTable(session, fresh_folder()))
-    assert seen == [used] and session.conf.get(name) == own
+    assert seen == [used] and session.conf.get(CONCURRENT_WRITERS) == own
     assert same_content(stored_payment_facts(table.read()), Catalog(session, small_dir).payments())
 
 
+def test_no_step_of_the_refresh_sorts_what_it_writes(writers, small_dir):
+    session, seen = writers
+    session.conf.set(CONCURRENT_WRITERS, "0")
+    steps = []
+    reports.dashboard_refresh(session, small_dir, after_step=steps.append)
+    assert len(steps) == 7 and seen == ["16"] * 7
+
+
 class Stop(Exception):
     pass
 
