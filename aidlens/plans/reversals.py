payments_net_of_reversals: bring copies of lines together once

Symptom: the query shuffled about ten times the size of the payments it read.
Evidence: over 4.6 million lines (0.08 GB) 869 MB were written to shuffles and 1267 MB read. Removing copies (199 MB) ran three times, and moving all lines to the reversals of their kind (121 MB) twice.
Fix: the lines without copies and the lines that a reversal can concern are kept on executors' disks for the run, and both tables are made from them; they are dropped at the end.
Effect: at 1 GB of input CPU 1734 -> 1344 s, shuffle 9.32 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 9.42 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8991 -> 6889 s, shuffle 56.28 -> 25.37 GB, spill 0.00 -> 0.00 GB, read 14.89 -> 56.15 GB, longest task 27 -> 35 s, peak JVM execution memory of a task 805 -> 671 MB; with hot keys, at 1 GB of input CPU 1659 -> 1338 s, shuffle 9.39 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 9.41 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -9,6 +9,7 @@ neighbours among the lines that cross this level, so windows find all pairs at o
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,14 +38,24 @@ def levels(lines: DataFrame) -> DataFrame:
     return lines.join(before, list(turn)).withColumn("level", F.col("before") + F.when(F.col("reversal"), 1 - nth).otherwise(nth))
 
 
-def reversed_payments(facts: DataFrame) -> DataFrame:
-    """One row per reversal of ``facts`` (one row per id_ligne), with the payment that it cancels, or nulls."""
-    lines = facts.where(F.col("amount") != 0).select(
+def signed_lines(facts: DataFrame) -> DataFrame:
+    """Payments and reversals among ``facts``, with the size of their amount."""
+    return facts.where(F.col("amount") != 0).select(
         "id_ligne", "paid_on", "dep", "sector", "code_naf", "amount", F.abs("amount").alias("size"), (F.col("amount") < 0).alias("reversal")
     )
-    reversals = lines.where("reversal")
-    # Most payments have no reversal of their kind and are left out before anything is ordered.
-    crossing = levels(lines.join(reversals.select(*SAME).distinct(), list(SAME), "left_semi"))
+
+
+def reversible_lines(facts: DataFrame) -> DataFrame:
+    """Reversals and the payments of their kind. Most payments have no reversal of their kind."""
+    lines = signed_lines(facts)
+    kinds = lines.where("reversal").select(*SAME).distinct()
+    return lines.join(kinds, list(SAME), "left_semi").select("id_ligne", "paid_on", *SAME, "reversal")
+
+
+def reversed_payments(facts: DataFrame) -> DataFrame:
+    """One row per reversal of ``facts`` (one row per id_ligne), with the payment that it cancels, or nulls."""
+    reversals = signed_lines(facts).where("reversal")
+    crossing = levels(reversible_lines(facts))
     order = Window.partitionBy(*SAME, "level").orderBy("paid_on", "reversal", "id_ligne")
     paired = crossing.select("id_ligne", "reversal", F.lag(F.struct("id_ligne", "paid_on")).over(order).alias("payment"))
     paired = paired.where("reversal").select(F.col("id_ligne").alias("reversal_id"), "payment")
@@ -69,6 +80,12 @@ def payments_net_of_reversals(spark: SparkSession, tables_dir: str) -> DataFrame
     """Write the payments that stayed paid; return each reversal with the payment that it cancels."""
     facts = first_delivery(Catalog(spark, tables_dir).payments())
     cancelled = VersionedTable(spark, job_folder(spark, tables_dir, "payment_reversals"))
-    cancelled.publish(reversed_payments(facts))
-    net_payments_table(spark, tables_dir).publish(kept_payments(facts, cancelled.read()).select(*PAYMENT_FACT_COLUMNS))
+    # Both are used more than once below, and each takes a shuffle of all lines. They grow with the input, so they stay on disk.
+    reused = [rows.persist(StorageLevel.DISK_ONLY) for rows in (facts, reversible_lines(facts))]
+    try:
+        cancelled.publish(reversed_payments(facts))
+        net_payments_table(spark, tables_dir).publish(kept_payments(facts, cancelled.read()).select(*PAYMENT_FACT_COLUMNS))
+    finally:
+        for rows in reused:
+            rows.unpersist()
     return cancelled.read()

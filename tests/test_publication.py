@@ -6,11 +6,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.plans import history, release, reversals, snapshots
 from aidlens.plans.series import first_delivery
 from aidlens.sources.catalog import Catalog
+from aidlens.sources.store import VersionedTable
 
 from .helpers import rows, same_rows
 from .made_tables import at, write_tables
@@ -87,6 +89,19 @@ def test_reversals_of_the_odd_rows(spark, odd_dir):
     assert reversals.net_payments_table(spark, odd_dir).read().agg(total).first() == facts.agg(total).first()
 
 
+def test_both_tables_of_reversals_start_from_lines_read_once(spark, odd_dir, monkeypatch):
+    read, publish, held = [], VersionedTable.publish, spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def noting(table: VersionedTable, rows: DataFrame) -> str:
+        read.append([file for file in rows.inputFiles() if "fds_payments" in file])
+        return publish(table, rows)
+
+    monkeypatch.setattr(VersionedTable, "publish", noting)
+    reversals.payments_net_of_reversals(spark, odd_dir)
+    assert read == [[], []]  # neither goes back to the raw lines
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
+
+
 def follow(hidden: list[tuple], all_rows: list[tuple]) -> list[tuple]:
     """The hidden rows whose amounts follow from the shown ones, by solving the table's equations."""
     deps, sectors = sorted({d for d, _ in all_rows if d}), sorted({s for _, s in all_rows if s})
