office_twin_reports: move only shared reports, under short ids

Symptom: finding twin offices shuffled many times the size of the snapshots it read.
Evidence: over 0.02 GB of tables 452 MB were written to shuffles and 724 MB read. Each of 1.6 million reports travelled with the 64-character digest of its office's set, shared with another office or not (117 MB in one shuffle), and the lists of reports were shuffled again to group equal sets.
Fix: a set is known by its first office, whose list stays where it was made; holders of a report are counted by a window instead of a join, and only shared reports are ranked.
Effect: at 1 GB of input CPU 1414 -> 1192 s, shuffle 5.19 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 5696 -> 4563 s, shuffle 33.52 -> 15.66 GB, spill 1.02 -> 1.21 GB, read 5.29 -> 5.29 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 706 -> 705 MB; with hot keys, at 1 GB of input CPU 1232 -> 940 s, shuffle 4.44 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 310 -> 302 MB.

@@ -30,28 +30,30 @@ def twin_reports(current: DataFrame, similarity: float = SIMILARITY) -> DataFram
     # An office has at most one report per date and sector: its set is bounded by the calendar.
     offices = reports.groupBy("programme", "office").agg(F.array_sort(F.collect_set("report")).alias("reports"))
     offices = offices.withColumn("same", F.sha2(F.to_json("reports"), 256))
-    first = offices.groupBy("programme", "same").agg(F.min("office").alias("head"), F.count("*").alias("copies"), F.any_value("reports").alias("reports"))
-    members = offices.select("programme", "same", "office")
-    heads = first.select("programme", "head", "same", "reports", F.size("reports").alias("n"))
-    elements = heads.select("programme", "head", "same", "n", F.explode("reports").alias("report"))
-    rarity = elements.groupBy("programme", "report").agg(F.count("*").alias("holders")).where("holders > 1")
-    # An element that nobody else has can't bring a pair together, but takes its place in the order.
-    order = Window.partitionBy("programme", "same").orderBy(F.coalesce("holders", F.lit(1)), "report")
-    ranked = elements.join(rarity, ["programme", "report"], "left").withColumn("nth", F.row_number().over(order))
-    leading = ranked.where(F.col("nth") <= F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).where("holders > 1")
-    one, other = leading.select("programme", "report", "same", "n"), leading.select("programme", "report", F.col("same").alias("same2"), F.col("n").alias("n2"))
-    near = (F.col("same") < F.col("same2")) & (F.least("n", "n2") >= F.greatest("n", "n2") * similarity - 1e-9)
-    met = one.join(other, ["programme", "report"]).where(near).select("programme", "same", "same2").distinct()
-    sets = heads.select("programme", "same", "reports")
-    compared = met.join(sets, ["programme", "same"]).join(
-        sets.select("programme", F.col("same").alias("same2"), F.col("reports").alias("reports2")), ["programme", "same2"]
+    n = F.size("reports").alias("n")
+    members = offices.select("programme", "same", "office", n)
+    first = members.groupBy("programme", "same").agg(F.min("office").alias("office"), F.count("*").alias("copies"), F.max("n").alias("n"))
+    # The first office of each set stands for it. Its list of reports stays where it was made; only ids travel to it.
+    heads = offices.join(first.select("programme", "office"), ["programme", "office"])
+    elements = heads.select("programme", "office", n, F.explode("reports").alias("report"))
+    shared = elements.withColumn("holders", F.count("*").over(Window.partitionBy("programme", "report"))).where("holders > 1")
+    # Counted from the most common element down, so that elements that nobody else has, the rarest, needn't be there.
+    order = Window.partitionBy("programme", "office").orderBy(F.desc("holders"), F.desc("report"))
+    ranked = shared.withColumn("nth", F.row_number().over(order))
+    leading = ranked.where(F.col("nth") >= F.ceil(F.col("n") * similarity - 1e-9))
+    one, other = leading.select("programme", "report", "office", "n"), leading.select("programme", "report", F.col("office").alias("twin"), F.col("n").alias("n2"))
+    near = (F.col("office") < F.col("twin")) & (F.least("n", "n2") >= F.greatest("n", "n2") * similarity - 1e-9)
+    # Merged, not broadcast: both sides grow with the number of offices.
+    met = one.hint("merge").join(other, ["programme", "report"]).where(near).select("programme", "office", "twin").distinct()
+    compared = met.join(offices.select("programme", "office", "same", "reports"), ["programme", "office"]).join(
+        offices.select("programme", F.col("office").alias("twin"), F.col("same").alias("same2"), F.col("reports").alias("reports2")), ["programme", "twin"]
     )
     common, total = F.size(F.array_intersect("reports", "reports2")), F.size("reports") + F.size("reports2")
     pairs = compared.select("programme", "same", "same2", common.alias("n_common"), (common / (total - common)).alias("similarity"))
-    alike = first.where("copies > 1").select("programme", "same", F.col("same").alias("same2"), F.size("reports").alias("n_common"), F.lit(1.0).alias("similarity"))
+    alike = first.where("copies > 1").select("programme", "same", F.col("same").alias("same2"), F.col("n").alias("n_common"), F.lit(1.0).alias("similarity"))
     pairs = pairs.where(F.col("similarity") >= similarity).unionByName(alike)
     twins = members.select("programme", F.col("same").alias("same2"), F.col("office").alias("twin"))
-    found = pairs.join(members, ["programme", "same"]).join(twins, ["programme", "same2"])
+    found = pairs.join(members.drop("n"), ["programme", "same"]).join(twins, ["programme", "same2"])
     return found.where((F.col("same") != F.col("same2")) | (F.col("office") < F.col("twin"))).select(
         "programme", F.least("office", "twin").alias("office"), F.greatest("office", "twin").alias("twin"),
         F.col("n_common").cast("long").alias("n_common"), "similarity",

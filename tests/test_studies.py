@@ -118,3 +118,20 @@ def test_twins_equal_comparing_all_pairs(spark):
                 wanted += [(name, a, b, len(one & other), len(one & other) / len(one | other)) for name in ("loans", "grants")]
     assert len(wanted) > 50
     assert rows(twins.twin_reports(frame).collect()) == rows(wanted)
+
+
+def test_twins_with_repeated_rows_and_null_keys(spark):
+    day = dt.date(2020, 5, 1)
+    reports = [(day, None, 1), (None, "C", 2), (day, "D", 3), (day, "E", 4), (day, "F", 5)]
+    lines = [("loans", office, *report) for office in (1, 2) for report in reports] * 2
+    lines += [("loans", 3, *report) for report in reports[:4]] + [(None, office, *report) for office in (1, 2) for report in reports]
+    frame = spark.createDataFrame(lines, "programme string, office long, period date, sector string, amount int")
+    assert rows(twins.twin_reports(frame).collect()) == rows([("loans", 1, 2, 5, 1.0), ("loans", 1, 3, 4, 0.8), ("loans", 2, 3, 4, 0.8)])
+
+
+def test_only_shared_reports_are_ranked_and_sets_are_known_by_an_id(spark):
+    frame = spark.createDataFrame([("loans", 1, None, "C", 2)], "programme string, office long, period date, sector string, amount int")
+    plan = twins.twin_reports(frame)._jdf.queryExecution().executedPlan().toString()
+    ranked = [line for line in plan.splitlines() if "row_number()" in line]
+    assert ranked and not any("same#" in line for line in ranked)
+    assert "LeftOuter" not in plan
